@@ -1,0 +1,61 @@
+"""Bounded-memory frequency sketches.
+
+``heavy_hitters`` keeps a Misra-Gries summary of at most ``k`` counters in
+each task.  Every Arrow batch is first counted exactly (vectorised), then
+merged into the task's summary; when the summary exceeds ``k`` counters the
+(k+1)-th largest count is subtracted from all and non-positive ones are
+dropped.  Each estimate undercounts by at most ``N_task / (k + 1)``, so
+summing the task summaries by term undercounts by at most ``N / (k + 1)``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+_TOTAL = "\u0000total"
+
+
+def _merge(summary: pd.Series, batch: pd.Series, k: int) -> pd.Series:
+    merged = summary.add(batch, fill_value=0)
+    if len(merged) > k:
+        cut = merged.nlargest(k + 1).iloc[-1]
+        merged = merged - cut
+        merged = merged[merged > 0]
+    return merged
+
+
+def _summarise(k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        total = 0
+        for pdf in batches:
+            total += len(pdf)
+            if len(pdf):
+                summary = _merge(summary, pdf["term"].value_counts(), k)
+        out = pd.DataFrame({"term": summary.index.astype(str), "count": summary.values.astype("int64")})
+        yield pd.concat([out, pd.DataFrame({"term": [_TOTAL], "count": [total]})], ignore_index=True)
+
+    return run
+
+
+def heavy_hitters(terms: DataFrame, support: float, error: float, col: str = "term") -> DataFrame:
+    """Terms whose share of all occurrences may exceed ``support``.
+
+    Guarantees, with ``N`` the number of rows of ``terms``: every term with
+    true count above ``support * N`` is reported; each reported
+    ``estimated_count`` is within ``error * N`` below the true count; no
+    reported term has a true count below ``(support - error) * N``.
+    """
+    k = int(1.0 / error) + 1
+    partial = terms.select(F.col(col).alias("term")).mapInPandas(_summarise(k), "term string, count long")
+    summed = partial.groupBy("term").agg(F.sum("count").alias("count"))
+    total = F.max(F.when(F.col("term") == _TOTAL, F.col("count"))).over(Window.partitionBy(F.lit(0)))
+    # The summed summaries hold at most (tasks x k) rows, so a single-group
+    # window to attach N runs over a bounded table.
+    flagged = summed.withColumn("_n", total)
+    return flagged.filter((F.col("term") != _TOTAL) & (F.col("count") >= (support - error) * F.col("_n")) & (F.col("count") > 0)).select(
+        "term", F.col("count").cast("double").alias("estimated_count"))
