@@ -12,7 +12,7 @@ def _c(col) -> Column:
 
 def to_number(col) -> Column:
     """Text to double; malformed text (including '') becomes null."""
-    return _try_double(F.trim(_c(col)))
+    return _try_double(strip_space(col))
 
 
 def _try_double(col: Column) -> Column:
@@ -23,7 +23,7 @@ def _try_double(col: Column) -> Column:
 
 def clean_currency(col) -> Column:
     """Delete every ``$`` and ``,`` then read a plain decimal number."""
-    return _try_double(F.trim(F.regexp_replace(_c(col), r"[$,]", "")))
+    return _try_double(strip_space(F.regexp_replace(_c(col), r"[$,]", "")))
 
 
 def clean_cents(col) -> Column:
@@ -38,3 +38,8 @@ def extract_number(col) -> Column:
     ``$1,129.00`` is 1129 and ``$85.00 per night`` is 85."""
     found = F.regexp_extract(_c(col), r"([0-9][0-9,]*(\.[0-9]+)?)", 1)
     return F.when(found != "", F.regexp_replace(found, ",", "").try_cast("double"))
+
+
+def strip_space(col) -> Column:
+    """Remove leading and trailing white space (tabs and newlines too)."""
+    return F.regexp_replace(_c(col), r"^\s+|\s+$", "")

@@ -24,6 +24,7 @@ from rentlens.plans.recipes import (
     tag_columns,
     AMENITY_TAGS,
 )
+from rentlens.sources.tables import LATEST_LISTINGS_SQL as _LATEST
 from rentlens.sources.tables import listings, read_table
 
 
@@ -177,3 +178,209 @@ def fitted_cleaning_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     wanted += [("population_2020", "sd"), ("density", "sd"), ("rank_2020", "mean"), ("rank_2020", "sd"), ("amenities_n", "mean"), ("amenities_n", "sd")]
     rows = [(c, s, fitted.get(c, s)) for c, s in wanted]
     return spark.createDataFrame(rows, "column_name string, statistic string, value double")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+# Each states what the job above computes, for tests to compare against.
+
+
+def _sql_fee(c: str) -> str:
+    body = f"regexp_replace(regexp_replace({c}, '[$,]', '', 'g'), '^\\s+|\\s+$', '', 'g')"
+    return f"CASE WHEN regexp_full_match({body}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN CAST({body} AS DOUBLE) END"
+
+
+_SQL_PRICE = "CAST(nullif(replace(regexp_extract(price, '([0-9][0-9,]*(\\.[0-9]+)?)', 1), ',', ''), '') AS DOUBLE)"
+_SQL_DEPOSIT = "CAST(nullif(regexp_replace(security_deposit, '[^0-9]', '', 'g'), '') AS DOUBLE) / 100"
+_SQL_KEY = "lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
+_SQL_ROOMS = """
+rooms AS (
+  SELECT id,
+    CAST(accommodates AS DOUBLE) AS accommodates,
+    CAST(availability_30 AS DOUBLE) AS availability_30,
+    CAST(availability_60 AS DOUBLE) AS availability_60,
+    CAST(CASE WHEN bathrooms > 10 THEN 10 ELSE bathrooms END AS DOUBLE) AS bathrooms,
+    CAST(CASE WHEN bedrooms > 10 THEN 10 ELSE bedrooms END AS DOUBLE) AS bedrooms,
+    CAST(CASE WHEN beds > 16 THEN 16 ELSE beds END AS DOUBLE) AS beds,
+    CAST(host_listings_count AS DOUBLE) AS host_listings_count
+  FROM latest),
+med AS (
+  SELECT quantile_cont(accommodates, 0.5) AS accommodates, quantile_cont(availability_30, 0.5) AS availability_30,
+    quantile_cont(availability_60, 0.5) AS availability_60, quantile_cont(bathrooms, 0.5) AS bathrooms,
+    quantile_cont(bedrooms, 0.5) AS bedrooms, quantile_cont(beds, 0.5) AS beds,
+    quantile_cont(host_listings_count, 0.5) AS host_listings_count
+  FROM rooms),
+filled AS (
+  SELECT r.id,
+    coalesce(r.accommodates, m.accommodates) AS accommodates, coalesce(r.availability_30, m.availability_30) AS availability_30,
+    coalesce(r.availability_60, m.availability_60) AS availability_60, coalesce(r.bathrooms, m.bathrooms) AS bathrooms,
+    coalesce(r.bedrooms, m.bedrooms) AS bedrooms, coalesce(r.beds, m.beds) AS beds,
+    coalesce(r.host_listings_count, m.host_listings_count) AS host_listings_count
+  FROM rooms r, med m)"""
+_SQL_PRICES = """
+prices AS (
+  SELECT l.id, coalesce(""" + _SQL_PRICE + """, 0) AS price, f.accommodates,
+    l.minimum_nights, l.maximum_nights, """ + _sql_fee("monthly_price") + """ AS monthly_raw
+  FROM latest l JOIN filled f USING (id)),
+ppp AS (
+  SELECT *, CASE WHEN accommodates <> 0 THEN round_even(round_even(price * 100, 0) / accommodates, 0) / 100 END AS price_per_person
+  FROM prices)"""
+
+CLEAN_MONEY_COLUMNS_SQL = f"""
+WITH {_LATEST}
+SELECT id, {_SQL_PRICE} AS price, {_sql_fee('cleaning_fee')} AS cleaning_fee, {_sql_fee('extra_people')} AS extra_people,
+  {_sql_fee('weekly_price')} AS weekly_price, {_sql_fee('monthly_price')} AS monthly_price, {_SQL_DEPOSIT} AS security_deposit
+FROM latest
+"""
+
+CATEGORICAL_BUCKETS_SQL = f"""
+WITH {_LATEST}
+SELECT id,
+  CASE WHEN host_acceptance_rate IS NULL THEN 'MISSING' WHEN host_acceptance_rate = '100%' THEN 'ALL' ELSE 'SOME' END AS host_acceptance_rate,
+  CASE WHEN host_response_rate IS NULL THEN 'MISSING' WHEN host_response_rate = '100%' THEN 'ALL' ELSE 'SOME' END AS host_response_rate,
+  CASE WHEN host_response_time IS NULL THEN 'MISSING'
+       WHEN host_response_time IN ('within an hour', 'within a few hours', 'within a day') THEN 'Quick' ELSE 'Late' END AS host_response_time,
+  CASE WHEN {_sql_fee('extra_people')} > 0 THEN 'YES' WHEN {_sql_fee('extra_people')} <= 0 THEN 'NO' END AS charges_for_extra,
+  CASE WHEN guests_included > 0 THEN 'YES' WHEN guests_included <= 0 THEN 'NO' END AS guests_included,
+  coalesce(host_is_superhost, false) AS host_is_superhost,
+  coalesce(host_identity_verified, false) AS host_identity_verified,
+  CASE WHEN cancellation_policy = 'super_strict_30' THEN 'strict' ELSE cancellation_policy END AS cancellation_group,
+  CASE WHEN coalesce(property_type, 'Apartment') IN ('Apartment', 'Serviced apartment', 'Loft') THEN 'apartment'
+       WHEN property_type IN ('Bed & Breakfast', 'Boutique hotel', 'Hostel') THEN 'hotel'
+       WHEN property_type IN ('Townhouse', 'Condominium') THEN 'condo'
+       WHEN property_type IN ('Bungalow', 'House') THEN 'house' ELSE 'other' END AS property_type
+FROM latest
+"""
+
+ROOM_FEATURES_SQL = f"""
+WITH {_LATEST}, {_SQL_ROOMS}
+SELECT id, accommodates, availability_30, availability_60, bathrooms, bedrooms, beds, host_listings_count FROM filled
+"""
+
+PRICE_FEATURES_SQL = f"""
+WITH {_LATEST}, {_SQL_ROOMS}, {_SQL_PRICES}
+SELECT id, price, price_per_person,
+  CAST(minimum_nights AS DOUBLE) * price AS minimum_price,
+  CAST(maximum_nights AS DOUBLE) * price AS maximum_price,
+  coalesce(monthly_raw, 30 * price) AS monthly_price,
+  30 * price - coalesce(monthly_raw, 30 * price) AS monthly_discount
+FROM ppp
+"""
+
+DATE_FEATURES_SQL = f"""
+WITH {_LATEST},
+days AS (
+  SELECT id, CAST(date_diff('day', DATE '1970-01-01', host_since) AS DOUBLE) AS hs,
+    CAST(date_diff('day', DATE '1970-01-01', first_review) AS DOUBLE) AS fr, first_review
+  FROM latest),
+m AS (SELECT avg(hs) AS hs, avg(fr) AS fr FROM days)
+SELECT d.id, coalesce(d.hs, m.hs) AS host_since_days, d.fr - m.fr AS months_diff_scale,
+  strftime(d.first_review, '%Y-%m') AS first_review_month,
+  CAST(12 * (2023 - year(d.first_review)) + (4 - month(d.first_review)) AS INTEGER) AS months_diff
+FROM days d, m
+"""
+
+CITY_ENRICHMENT_SQL = f"""
+WITH {_LATEST}, {_SQL_ROOMS}, {_SQL_PRICES},
+c AS (SELECT {_SQL_KEY.format(c='city')} AS city_key, * FROM cities),
+j AS (
+  SELECT p.id, {_SQL_KEY.format(c='l.city_name')} AS city_key, p.price_per_person,
+    c.rank_2020, c.population_2020, c.population_2010, c.density,
+    c.one_adult_no_kids_living_wage AS w1, c.two_adults_both_working_no_kids_living_wage AS w2
+  FROM latest l JOIN ppp p USING (id) LEFT JOIN c ON {_SQL_KEY.format(c='l.city_name')} = c.city_key),
+m AS (
+  SELECT avg(population_2010) AS p10, avg(population_2020) AS p20, avg(density) AS d, avg(w1) AS w1, avg(w2) AS w2,
+    avg(rank_2020) AS r, stddev_samp(rank_2020) AS rs
+  FROM j),
+f AS (
+  SELECT j.*, coalesce(j.population_2020, m.p20) AS fp20, coalesce(j.population_2010, m.p10) AS fp10,
+    coalesce(j.density, m.d) AS fd, coalesce(j.w1, m.w1) AS fw1, coalesce(j.w2, m.w2) AS fw2, m.r, m.rs
+  FROM j, m),
+s AS (SELECT avg(fp20) AS mp, stddev_samp(fp20) AS sp, avg(fd) AS md, stddev_samp(fd) AS sd FROM f)
+SELECT id, city_key, (fp20 - mp) / sp AS population_2020, fp10 AS population_2010, fp20 - fp10 AS pop_change,
+  (fd - md) / sd AS density, coalesce((rank_2020 - r) / rs, 2) AS rank_2020,
+  fw1 AS one_adult_no_kids_living_wage, fw2 AS two_adults_both_working_no_kids_living_wage,
+  CASE WHEN w1 IS NULL OR price_per_person IS NULL THEN 'Missing' WHEN w1 > price_per_person THEN 'High' ELSE 'Low' END AS fare_high
+FROM f, s
+"""
+
+_SQL_TAGS = """
+norm AS (
+  SELECT id, amenities,
+    lower(regexp_replace(regexp_replace(amenities, '[ \\-_{}()]', '', 'g'), '[^\\p{L}\\p{Nd}]', ' ', 'g')) AS norm
+  FROM latest),
+toks AS (
+  SELECT id, amenities, norm,
+    CASE WHEN norm = '' THEN []
+         WHEN suffix(norm, ' ') THEN list_slice(string_split(norm, ' '), 1, len(string_split(norm, ' ')) - 1)
+         ELSE string_split(norm, ' ') END AS tokens
+  FROM norm)"""
+
+AMENITY_TAG_FEATURES_SQL = f"""
+WITH {_LATEST}, {_SQL_TAGS}
+SELECT id,
+  CAST(CASE WHEN amenities = '{{}}' THEN 0 ELSE length(amenities) - length(replace(amenities, ',', '')) + 1 END AS INTEGER) AS amenities_count,
+  CAST(length(norm) AS INTEGER) AS amenities_n,
+  {", ".join(f"CAST(coalesce(len(list_filter(tokens, lambda t: t = '{'' if t == 'V1' else t}')), 0) AS INTEGER) AS {t}" for t in AMENITY_TAGS)}
+FROM toks
+"""
+
+AMENITY_TAG_COUNTS_SQL = f"""
+WITH {_LATEST}, {_SQL_TAGS},
+flat AS (SELECT id, unnest(tokens) AS tag FROM toks)
+SELECT id, tag, CAST(count(*) AS INTEGER) AS n FROM flat GROUP BY id, tag
+"""
+
+FACTOR_LEVELS_SQL = f"""
+WITH {_LATEST}, {_SQL_ROOMS}, b AS ({CATEGORICAL_BUCKETS_SQL.replace('WITH ' + _LATEST, '')}),
+vals AS (
+  SELECT 'bed_type' AS column_name, bed_type AS level, NULL::DOUBLE AS num FROM latest
+  UNION ALL SELECT 'room_type', room_type, NULL FROM latest
+  UNION ALL SELECT 'cancellation_policy', cancellation_policy, NULL FROM latest
+  UNION ALL SELECT 'instant_bookable', CAST(instant_bookable AS VARCHAR), NULL FROM latest
+  UNION ALL SELECT 'host_acceptance_rate', host_acceptance_rate, NULL FROM b
+  UNION ALL SELECT 'host_response_rate', host_response_rate, NULL FROM b
+  UNION ALL SELECT 'host_response_time', host_response_time, NULL FROM b
+  UNION ALL SELECT 'charges_for_extra', charges_for_extra, NULL FROM b
+  UNION ALL SELECT 'guests_included', guests_included, NULL FROM b
+  UNION ALL SELECT 'host_is_superhost', CAST(host_is_superhost AS VARCHAR), NULL FROM b
+  UNION ALL SELECT 'property_type', property_type, NULL FROM b
+  UNION ALL SELECT 'city_key', {_SQL_KEY.format(c='city_name')}, NULL FROM latest
+  UNION ALL SELECT 'bathrooms', NULL, bathrooms FROM filled
+  UNION ALL SELECT 'bedrooms', NULL, bedrooms FROM filled
+  UNION ALL SELECT 'beds', NULL, beds FROM filled),
+lv AS (
+  SELECT DISTINCT column_name,
+    coalesce(level, CASE WHEN num = floor(num) THEN CAST(CAST(num AS BIGINT) AS VARCHAR) ELSE CAST(num AS VARCHAR) END) AS level, num
+  FROM vals WHERE level IS NOT NULL OR num IS NOT NULL)
+SELECT column_name, level, CAST(row_number() OVER (PARTITION BY column_name ORDER BY num, level) AS INTEGER) AS level_index FROM lv
+"""
+
+FITTED_CLEANING_STATISTICS_SQL = f"""
+WITH {_LATEST}, {_SQL_ROOMS}, {_SQL_TAGS},
+c AS (SELECT {_SQL_KEY.format(c='city')} AS city_key, * FROM cities),
+j AS (SELECT c.* FROM latest l LEFT JOIN c ON {_SQL_KEY.format(c='l.city_name')} = c.city_key),
+m AS (SELECT avg(population_2020) AS p20, avg(density) AS d FROM j),
+f AS (SELECT coalesce(population_2020, m.p20) AS fp20, coalesce(density, m.d) AS fd FROM j, m)
+SELECT 'accommodates' AS column_name, 'median' AS statistic, accommodates AS value FROM med
+UNION ALL SELECT 'availability_30', 'median', availability_30 FROM med
+UNION ALL SELECT 'availability_60', 'median', availability_60 FROM med
+UNION ALL SELECT 'host_listings_count', 'median', host_listings_count FROM med
+UNION ALL SELECT 'bathrooms', 'median', bathrooms FROM med
+UNION ALL SELECT 'bedrooms', 'median', bedrooms FROM med
+UNION ALL SELECT 'beds', 'median', beds FROM med
+UNION ALL SELECT 'security_deposit', 'mean', avg({_SQL_DEPOSIT}) FROM latest
+UNION ALL SELECT 'host_since', 'mean', avg(date_diff('day', DATE '1970-01-01', host_since)) FROM latest
+UNION ALL SELECT 'first_review', 'mean', avg(date_diff('day', DATE '1970-01-01', first_review)) FROM latest
+UNION ALL SELECT 'population_2010', 'mean', avg(population_2010) FROM j
+UNION ALL SELECT 'population_2020', 'mean', avg(population_2020) FROM j
+UNION ALL SELECT 'density', 'mean', avg(density) FROM j
+UNION ALL SELECT 'one_adult_no_kids_living_wage', 'mean', avg(one_adult_no_kids_living_wage) FROM j
+UNION ALL SELECT 'two_adults_both_working_no_kids_living_wage', 'mean', avg(two_adults_both_working_no_kids_living_wage) FROM j
+UNION ALL SELECT 'population_2020', 'sd', stddev_samp(fp20) FROM f
+UNION ALL SELECT 'density', 'sd', stddev_samp(fd) FROM f
+UNION ALL SELECT 'rank_2020', 'mean', avg(rank_2020) FROM j
+UNION ALL SELECT 'rank_2020', 'sd', stddev_samp(rank_2020) FROM j
+UNION ALL SELECT 'amenities_n', 'mean', avg(length(norm)) FROM norm
+UNION ALL SELECT 'amenities_n', 'sd', stddev_samp(length(norm)) FROM norm
+"""

@@ -16,6 +16,17 @@ from pyspark.sql import functions as F
 from rentlens.sources.schemas import LABEL, SCHEMAS
 
 
+# DuckDB form of the latest-snapshot view, shared by the reference SQL of
+# the jobs: rows sharing id and last_scraped are identical, so any one wins.
+LATEST_LISTINGS_SQL = (
+    "latest AS (SELECT * FROM listings "
+    "QUALIFY row_number() OVER (PARTITION BY id ORDER BY last_scraped DESC) = 1)"
+)
+LABELLED_LISTINGS_SQL = LATEST_LISTINGS_SQL + (
+    ", labelled AS (SELECT * FROM latest WHERE perfect_rating_score IN ('YES', 'NO'))"
+)
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
