@@ -12,6 +12,8 @@ from rentlens.plans.recipes import AMENITY_TAGS, EXCLUDED_COUNTRIES, bucket_colu
 from rentlens.session import work_path
 from rentlens.sources import curate
 from rentlens.sources.schemas import LABEL, LISTING_COLUMNS, SCORING_COLUMNS
+from rentlens.sources.tables import LABELLED_LISTINGS_SQL as _LABELLED
+from rentlens.sources.tables import LATEST_LISTINGS_SQL as _LATEST
 from rentlens.sources.tables import labelled_listings, listings, read_table, scoring_listings
 
 NUMERIC_PROFILE_COLUMNS = ["accommodates", "bathrooms", "bedrooms", "beds", "guests_included", "minimum_nights",
@@ -190,3 +192,146 @@ def majority_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
     return agg.select(
         predicted.alias("predicted"), F.col("n").cast("long").alias("rows"),
         (F.greatest(F.col("yes"), F.col("n") - F.col("yes")) / F.col("n")).alias("accuracy"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_SQL_KEY = "lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
+_SQL_PRICE = "CAST(nullif(replace(regexp_extract(price, '([0-9][0-9,]*(\\.[0-9]+)?)', 1), ',', ''), '') AS DOUBLE)"
+
+
+def _sql_snapshot_counts(table: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, count(*) AS rows, count(DISTINCT id) AS distinct_ids, "
+        f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS exact_repeats, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT id, last_scraped FROM {table})) - count(DISTINCT id) AS superseded "
+        f"FROM {table}"
+    )
+
+
+SNAPSHOT_AUDIT_SQL = _sql_snapshot_counts("listings") + "\nUNION ALL\n" + _sql_snapshot_counts("scoring_listings")
+
+NULL_AUDIT_SQL = f"WITH {_LATEST}\n" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) - count({c}) AS null_count, count(*) > count({c}) AS has_null FROM latest"
+    for c in LISTING_COLUMNS
+)
+
+MISSING_VALUE_ROWS_SQL = f"WITH {_LATEST}\n" + "\nUNION ALL ".join(
+    f"SELECT id, '{c}' AS column_name FROM latest WHERE {c} IS NULL" for c in IMPUTED_COLUMNS
+)
+
+CLASS_COUNTS_SQL = f"""
+WITH {_LATEST}
+SELECT perfect_rating_score, count(*) AS rows FROM latest WHERE perfect_rating_score IS NOT NULL GROUP BY 1
+"""
+
+EXCLUDE_COUNTRIES_SQL = f"""
+WITH {_LATEST}
+SELECT id, country_code FROM latest
+WHERE NOT coalesce(contains(country_code, 'UY') OR contains(country_code, 'MX'), false)
+"""
+
+PROFILE_NUMERIC_SQL = f"WITH {_LATEST}\n" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(min({c}) AS DOUBLE) AS min_value, quantile_cont({c}, 0.25) AS q1, "
+    f"quantile_cont({c}, 0.5) AS median, avg({c}) AS mean_value, quantile_cont({c}, 0.75) AS q3, "
+    f"CAST(max({c}) AS DOUBLE) AS max_value, count(*) - count({c}) AS null_count FROM latest"
+    for c in NUMERIC_PROFILE_COLUMNS
+)
+
+PROFILE_CATEGORICAL_SQL = f"WITH {_LATEST}\n" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS level, count(*) AS rows FROM latest GROUP BY 2"
+    for c in CATEGORICAL_PROFILE_COLUMNS
+)
+
+PRICE_PROFILE_BY_ROOM_TYPE_SQL = f"""
+WITH {_LATEST}, p AS (SELECT room_type, {_SQL_PRICE} AS p FROM latest)
+SELECT room_type, count(*) AS listings, count(p) AS priced, min(p) AS min_price, quantile_cont(p, 0.25) AS q1,
+  quantile_cont(p, 0.5) AS median, quantile_cont(p, 0.75) AS q3, max(p) AS max_price, avg(p) AS mean_price
+FROM p GROUP BY room_type
+"""
+
+CLASS_BALANCE_BY_CITY_SQL = f"""
+WITH {_LABELLED},
+k AS (SELECT DISTINCT {_SQL_KEY.format(c='city')} AS city_key FROM cities),
+g AS (
+  SELECT {_SQL_KEY.format(c='city_name')} AS city_key, count(*) AS listings,
+    count(*) FILTER (WHERE perfect_rating_score = 'YES') AS yes_rows,
+    count(*) FILTER (WHERE perfect_rating_score = 'NO') AS no_rows
+  FROM labelled GROUP BY 1)
+SELECT g.city_key, listings, yes_rows, no_rows, yes_rows / listings AS yes_share, k.city_key IS NOT NULL AS in_cities
+FROM g LEFT JOIN k ON g.city_key = k.city_key
+"""
+
+CITY_MATCH_COVERAGE_SQL = f"""
+WITH {_LATEST},
+k AS (SELECT DISTINCT {_SQL_KEY.format(c='city')} AS city_key FROM cities),
+g AS (SELECT city_name, {_SQL_KEY.format(c='city_name')} AS city_key, count(*) AS listings FROM latest GROUP BY 1, 2)
+SELECT g.city_name, g.city_key, k.city_key IS NOT NULL AS matched, listings
+FROM g LEFT JOIN k ON g.city_key = k.city_key
+"""
+
+LEVEL_BALANCE_BY_LABEL_SQL = f"""
+WITH {_LABELLED},
+b AS (
+  SELECT perfect_rating_score,
+    CASE WHEN host_acceptance_rate IS NULL THEN 'MISSING' WHEN host_acceptance_rate = '100%' THEN 'ALL' ELSE 'SOME' END AS host_acceptance_rate,
+    CASE WHEN host_response_rate IS NULL THEN 'MISSING' WHEN host_response_rate = '100%' THEN 'ALL' ELSE 'SOME' END AS host_response_rate,
+    CASE WHEN host_response_time IS NULL THEN 'MISSING'
+         WHEN host_response_time IN ('within an hour', 'within a few hours', 'within a day') THEN 'Quick' ELSE 'Late' END AS host_response_time,
+    CASE WHEN xp > 0 THEN 'YES' WHEN xp <= 0 THEN 'NO' END AS charges_for_extra,
+    CASE WHEN guests_included > 0 THEN 'YES' WHEN guests_included <= 0 THEN 'NO' END AS guests_included,
+    CAST(coalesce(host_is_superhost, false) AS VARCHAR) AS host_is_superhost,
+    CASE WHEN coalesce(property_type, 'Apartment') IN ('Apartment', 'Serviced apartment', 'Loft') THEN 'apartment'
+         WHEN property_type IN ('Bed & Breakfast', 'Boutique hotel', 'Hostel') THEN 'hotel'
+         WHEN property_type IN ('Townhouse', 'Condominium') THEN 'condo'
+         WHEN property_type IN ('Bungalow', 'House') THEN 'house' ELSE 'other' END AS property_type,
+    CASE WHEN cancellation_policy = 'super_strict_30' THEN 'strict' ELSE cancellation_policy END AS cancellation_group,
+    room_type, bed_type
+  FROM (SELECT *, CASE WHEN regexp_full_match(regexp_replace(regexp_replace(extra_people, '[$,]', '', 'g'), '^\\s+|\\s+$', '', 'g'),
+                   '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
+                   THEN CAST(regexp_replace(regexp_replace(extra_people, '[$,]', '', 'g'), '^\\s+|\\s+$', '', 'g') AS DOUBLE) END AS xp
+        FROM labelled))
+""" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS level, perfect_rating_score, count(*) AS rows FROM b GROUP BY 2, 3"
+    for c in LEVEL_BALANCE_COLUMNS
+)
+
+AMENITY_LABEL_LIFT_SQL = f"""
+WITH {_LABELLED},
+norm AS (
+  SELECT perfect_rating_score,
+    lower(regexp_replace(regexp_replace(amenities, '[ \\-_{{}}()]', '', 'g'), '[^\\p{{L}}\\p{{Nd}}]', ' ', 'g')) AS norm
+  FROM labelled),
+toks AS (
+  SELECT perfect_rating_score,
+    CASE WHEN norm = '' THEN []
+         WHEN suffix(norm, ' ') THEN list_slice(string_split(norm, ' '), 1, len(string_split(norm, ' ')) - 1)
+         ELSE string_split(norm, ' ') END AS tokens
+  FROM norm),
+flags AS (
+  SELECT CASE WHEN perfect_rating_score = 'YES' THEN 1.0 ELSE 0.0 END AS y,
+    {", ".join(f"coalesce(list_contains(tokens, '{'' if t == 'V1' else t}'), false) AS {t}" for t in AMENITY_TAGS)}
+  FROM toks)
+""" + "\nUNION ALL ".join(
+    f"SELECT '{t}' AS tag, count(*) FILTER (WHERE {t}) AS with_tag, avg(y) FILTER (WHERE {t}) AS yes_share_with, "
+    f"avg(y) FILTER (WHERE NOT {t}) AS yes_share_without FROM flags"
+    for t in AMENITY_TAGS
+)
+
+MAJORITY_BASELINE_SQL = f"""
+WITH {_LABELLED},
+c AS (SELECT count(*) FILTER (WHERE perfect_rating_score = 'YES') AS yes, count(*) AS n FROM labelled)
+SELECT CASE WHEN yes > n - yes THEN 'YES' ELSE 'NO' END AS predicted, n AS rows, greatest(yes, n - yes) / n AS accuracy FROM c
+"""
+
+LOAD_LISTINGS_SQL = f"WITH {_LATEST}\nSELECT * FROM latest"
+
+LOAD_SCORING_LISTINGS_SQL = (
+    "SELECT * FROM scoring_listings "
+    "QUALIFY row_number() OVER (PARTITION BY id ORDER BY last_scraped DESC) = 1"
+)
+
+LOAD_CITIES_SQL = f"SELECT {_SQL_KEY.format(c='city')} AS city_key, * FROM cities"
+
+LOAD_LEXICON_SQL = "SELECT DISTINCT lexicon, sentiment, lower(word) AS word FROM lexicon"

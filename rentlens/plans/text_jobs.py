@@ -10,6 +10,7 @@ from rentlens.operators import text as X
 from rentlens.operators.relational import fold_key
 from rentlens.operators.sketches import heavy_hitters
 from rentlens.sources.schemas import LABEL
+from rentlens.sources.tables import LATEST_LISTINGS_SQL as _LATEST
 from rentlens.sources.tables import listings, read_table
 
 
@@ -134,3 +135,114 @@ def approx_distinct_terms_by_city(spark: SparkSession, base_dir: str, rsd: float
         F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).cast("long").alias("listings"),
         F.approx_count_distinct("term", rsd).cast("double").alias("distinct_terms_estimate"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+
+# Spark lower-cases with the full Unicode mapping (dotted capital I becomes
+# "i" plus a combining dot); DuckDB uses the simple one, so the SQL spells
+# that mapping out.
+_SQL_LOWER = "lower(replace({c}, '\u0130', 'i\u0307'))"
+
+
+def _sql_tokens(field: str) -> str:
+    """CTEs ``kept_<field>(id, term, pos)``: the field's tokens in order,
+    stop words removed."""
+    return f"""
+raw_{field} AS (
+  SELECT id, string_split_regex(regexp_replace({_SQL_LOWER.format(c=field)}, '[^\\p{{L}}\\p{{M}}\\s]', '', 'g'), '\\s+') AS arr
+  FROM latest),
+tok_{field} AS (SELECT id, unnest(arr) AS term, unnest(range(len(arr))) AS pos FROM raw_{field}),
+kept_{field} AS (
+  SELECT id, term, pos FROM tok_{field}
+  WHERE term <> '' AND term NOT IN (SELECT lower(word) FROM stop_words)),
+vocab_{field} AS (SELECT term, count(*) AS term_count, count(DISTINCT id) AS doc_count FROM kept_{field} GROUP BY term),
+top_{field} AS (
+  SELECT term, term_count, doc_count,
+    CAST(row_number() OVER (ORDER BY term_count DESC, term) AS INTEGER) AS term_rank
+  FROM vocab_{field} QUALIFY term_rank <= 500)"""
+
+
+_SQL_DICT = """
+dict AS (SELECT DISTINCT lexicon, sentiment AS category, lower(word) AS word FROM lexicon)"""
+
+DESCRIPTION_TOKENS_SQL = f"""
+WITH {_LATEST}, {_sql_tokens('description')}
+SELECT l.id, coalesce(list(k.term ORDER BY k.pos) FILTER (WHERE k.term IS NOT NULL), []) AS tokens
+FROM latest l LEFT JOIN kept_description k USING (id) GROUP BY l.id
+"""
+
+DESCRIPTION_VOCABULARY_SQL = f"WITH {_LATEST}, {_sql_tokens('description')}\nSELECT * FROM vocab_description"
+HOUSE_RULES_VOCABULARY_SQL = f"WITH {_LATEST}, {_sql_tokens('house_rules')}\nSELECT * FROM vocab_house_rules"
+DESCRIPTION_TOP_TERMS_SQL = f"WITH {_LATEST}, {_sql_tokens('description')}\nSELECT * FROM top_description"
+
+
+def _sql_term_matrix(field: str) -> str:
+    return f"""
+WITH {_LATEST}, {_sql_tokens(field)}
+SELECT id, term, CAST(count(*) AS INTEGER) AS n FROM kept_{field} JOIN top_{field} USING (term) GROUP BY id, term
+"""
+
+
+DESCRIPTION_TERM_MATRIX_SQL = _sql_term_matrix("description")
+HOUSE_RULES_TERM_MATRIX_SQL = _sql_term_matrix("house_rules")
+
+_SQL_SENTIMENT = f"""
+{_sql_tokens('description')}, {_SQL_DICT},
+pw AS (SELECT DISTINCT word FROM dict WHERE lexicon = 'polarity' AND category = 'positive'),
+nw AS (SELECT DISTINCT word FROM dict WHERE lexicon = 'polarity' AND category = 'negative'),
+hits AS (
+  SELECT k.id, count(pw.word) AS pos, count(nw.word) AS neg
+  FROM kept_description k JOIN top_description t ON t.term = k.term
+  LEFT JOIN pw ON pw.word = k.term LEFT JOIN nw ON nw.word = k.term
+  GROUP BY k.id),
+scores AS (
+  SELECT l.id, l.perfect_rating_score, CAST(coalesce(h.pos, 0) AS INTEGER) AS positive_desc,
+    CAST(coalesce(h.neg, 0) AS INTEGER) AS negative_desc, CAST(coalesce(h.pos, 0) - coalesce(h.neg, 0) AS INTEGER) AS desc_score
+  FROM latest l LEFT JOIN hits h USING (id))"""
+
+DESCRIPTION_SENTIMENT_SQL = f"""
+WITH {_LATEST}, {_SQL_SENTIMENT}
+SELECT id, positive_desc, negative_desc, desc_score FROM scores
+"""
+
+SENTIMENT_BY_LABEL_SQL = f"""
+WITH {_LATEST}, {_SQL_SENTIMENT}
+SELECT perfect_rating_score, count(*) AS listings, avg(desc_score) AS mean_desc_score, avg(positive_desc) AS mean_positive,
+  avg(negative_desc) AS mean_negative, avg(CASE WHEN desc_score > 0 THEN 1.0 ELSE 0.0 END) AS share_positive
+FROM scores WHERE perfect_rating_score IN ('YES', 'NO') GROUP BY 1
+"""
+
+EMOTION_DICTIONARY_SQL = f"""
+WITH {_SQL_DICT}
+SELECT category, word FROM dict
+WHERE lexicon = 'emotion' AND category IN ({", ".join(f"'{c}'" for c in X.EMOTION_CATEGORIES)})
+GROUP BY category, word
+"""
+
+_SQL_EMOTIONS = f"""
+{_sql_tokens('house_rules')}, {_SQL_DICT},
+cats AS (SELECT unnest([{", ".join(f"'{c}'" for c in X.EMOTION_CATEGORIES)}]) AS category),
+hits AS (
+  SELECT k.id, d.category, count(*) AS n
+  FROM kept_house_rules k JOIN top_house_rules USING (term)
+  JOIN dict d ON d.lexicon = 'emotion' AND d.word = k.term
+  GROUP BY k.id, d.category),
+grid AS (
+  SELECT l.id, l.perfect_rating_score, c.category, CAST(coalesce(h.n, 0) AS INTEGER) AS n
+  FROM latest l CROSS JOIN cats c LEFT JOIN hits h ON h.id = l.id AND h.category = c.category)"""
+
+HOUSE_RULES_EMOTIONS_SQL = f"""
+WITH {_LATEST}, {_SQL_EMOTIONS}
+SELECT id, {", ".join(f"CAST(sum(n) FILTER (WHERE category = '{c}') AS INTEGER) AS {c}" for c in X.EMOTION_CATEGORIES)}
+FROM grid GROUP BY id
+"""
+
+EMOTION_BY_LABEL_SQL = f"""
+WITH {_LATEST}, {_SQL_EMOTIONS}
+SELECT perfect_rating_score, category, count(*) AS listings, avg(n) AS mean_count,
+  avg(CASE WHEN n > 0 THEN 1.0 ELSE 0.0 END) AS share_any
+FROM grid WHERE perfect_rating_score IN ('YES', 'NO') GROUP BY 1, 2
+"""
