@@ -86,6 +86,12 @@ class DesignEncoder:
                 out.append(f)
         return out
 
+    def slots(self) -> list[str]:
+        """Positional column names of the design (``_d0``, ``_d1``, ...).
+        Display names may differ only in case, which Spark would not tell
+        apart, so tables carry these and ``names()`` labels the output."""
+        return [f"_d{i}" for i in range(len(self.names()))]
+
     def columns(self, df: DataFrame) -> list[Column]:
         """Design columns in ``names()`` order (unnamed)."""
         out = []
@@ -100,6 +106,89 @@ class DesignEncoder:
                 out.append(F.col(f).cast("double"))
         return out
 
+    def slot_of_level(self, f: str) -> dict[str, int]:
+        """One-hot slot of each level: level j >= 1 takes slot j - 1 and the
+        first level takes the last slot, which the encoder drops."""
+        levels = self.factors[f]
+        return {lv: (j - 1 if j else len(levels) - 1) for j, lv in enumerate(levels)}
+
+    def index_column(self, df: DataFrame, f: str) -> Column:
+        """Slot of the factor's level as a double; null for null or unseen
+        values."""
+        slots = self.slot_of_level(f)
+        lookup = F.create_map(*[x for lv, j in slots.items() for x in (F.lit(lv), F.lit(float(j)))])
+        return F.element_at(lookup, level_text(df, f)).alias(f"_i_{f}")
+
+    def indexed(self, df: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
+        """``keep``, numbers as doubles and each factor as its one-hot slot
+        (plain columns, cheap to checkpoint).  Incomplete rows stay; drop
+        them with ``complete_rows`` after materialising, since a null filter
+        under many derived columns makes Catalyst's constraint inference
+        grow combinatorially."""
+        facs = [f for f in self.factor_order if f in self.factors]
+        return df.select(*keep, *[F.col(f).cast("double").alias(f"_n_{f}") for f in self.numeric],
+                         *[self.index_column(df, f) for f in facs])
+
+    def complete_rows(self, indexed: DataFrame) -> DataFrame:
+        facs = [f for f in self.factor_order if f in self.factors]
+        return indexed.dropna(subset=[f"_n_{f}" for f in self.numeric] + [f"_i_{f}" for f in facs])
+
+    def to_vectors(self, indexed: DataFrame, keep: Sequence[str] = ("id",), out: str = "features") -> DataFrame:
+        """``keep`` plus a ``features`` vector in ``names()`` order from an
+        ``indexed`` table: factors one-hot with the first level dropped."""
+        from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+
+        facs = [f for f in self.factor_order if f in self.factors]
+        meta = {f: {"ml_attr": {"type": "nominal", "num_vals": max(len(self.factors[f]), 1)}} for f in facs}
+        staged = indexed.select(*[F.col(c).alias(c, metadata=meta[c[3:]]) if c[3:] in meta and c.startswith("_i_") else F.col(c)
+                                  for c in indexed.columns])
+        if facs:
+            # Slot counts come from the column metadata, so fitting reads no rows.
+            ohe = OneHotEncoder(inputCols=[f"_i_{f}" for f in facs], outputCols=[f"_v_{f}" for f in facs], dropLast=True)
+            staged = ohe.fit(staged.limit(0)).transform(staged)
+        parts = [f"_v_{f}" if f in self.factors else f"_n_{f}" for f in self.factor_order]
+        return VectorAssembler(inputCols=parts, outputCol=out).transform(staged).select(*keep, out)
+
+    def vectors(self, df: DataFrame, keep: Sequence[str] = ("id",), out: str = "features") -> DataFrame:
+        """Complete rows as ``keep`` plus a ``features`` vector, over a
+        checkpoint of the index table."""
+        return self.to_vectors(self.complete_rows(self.indexed(df, keep).checkpoint()), keep, out)
+
+    def ordered_codes(self, df: DataFrame, keep: Sequence[str] = ("id",), out: str = "features") -> DataFrame:
+        """Complete rows as ``keep`` plus a dense vector in ``factor_order``
+        with each factor as its 0-based level position (ordered codes, for
+        tree models).  The coded table is checkpointed before incomplete
+        rows are dropped."""
+        from pyspark.ml.feature import VectorAssembler
+
+        cols = []
+        for f in self.factor_order:
+            if f in self.factors:
+                lookup = F.create_map(*[x for j, lv in enumerate(self.factors[f]) for x in (F.lit(lv), F.lit(float(j)))])
+                cols.append(F.element_at(lookup, level_text(df, f)).alias(f"_c_{f}"))
+            else:
+                cols.append(F.col(f).cast("double").alias(f"_c_{f}"))
+        staged = df.select(*keep, *cols).checkpoint().dropna(subset=[f"_c_{f}" for f in self.factor_order])
+        return VectorAssembler(inputCols=[f"_c_{f}" for f in self.factor_order], outputCol=out).transform(staged).select(*keep, out)
+
+    def margin(self, df: DataFrame, coefficients: Sequence[float], intercept: float) -> Column:
+        """Linear predictor of a model fitted on ``vectors``: one term per
+        number and one level lookup per factor (base level 0); null when a
+        value is null or unseen."""
+        total = F.lit(float(intercept))
+        k = 0
+        for f in self.factor_order:
+            if f in self.factors:
+                levels = self.factors[f]
+                coefs = [0.0] + [float(c) for c in coefficients[k:k + len(levels) - 1]]
+                k += len(levels) - 1
+                lookup = F.create_map(*[x for lv, c in zip(levels, coefs) for x in (F.lit(lv), F.lit(c))])
+                total = total + F.element_at(lookup, level_text(df, f))
+            else:
+                total = total + F.lit(float(coefficients[k])) * F.col(f).cast("double")
+                k += 1
+        return total
+
     def to_json(self) -> str:
         return json.dumps({"numeric": self.numeric, "factors": self.factors, "factor_order": self.factor_order})
 
@@ -108,7 +197,9 @@ class DesignEncoder:
         return cls(**json.loads(text))
 
 
-def design_table(df: DataFrame, encoder: DesignEncoder, keep: Sequence[str] = ("id",)) -> DataFrame:
-    """``keep`` columns plus one named column per design column."""
+def design_table(df: DataFrame, encoder: DesignEncoder, keep: Sequence[str] = ("id",), named: bool = False) -> DataFrame:
+    """``keep`` columns plus one column per design column, named by
+    position (see ``slots``) or, with ``named``, by display name."""
     cols = encoder.columns(df)
-    return df.select(*keep, *[c.alias(n) for c, n in zip(cols, encoder.names())])
+    labels = encoder.names() if named else encoder.slots()
+    return df.select(*keep, *[c.alias(n) for c, n in zip(cols, labels)])

@@ -31,19 +31,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.operators.encoding import DesignEncoder
+
 # Concurrent fits of a sweep; each fit is itself distributed.
 DEFAULT_PARALLELISM = 4
 
 
-def assemble(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ("id", "label"), out: str = "features") -> DataFrame:
-    """Rows with every design column present, with a ``features`` vector.
-    Column names may hold any characters, so they are staged by position."""
-    staged = df.select(*keep, *[F.col(f"`{n}`").alias(f"_x{i}") for i, n in enumerate(names)])
-    staged = staged.dropna(subset=[f"_x{i}" for i in range(len(names))])
-    vec = VectorAssembler(inputCols=[f"_x{i}" for i in range(len(names))], outputCol=out)
-    return vec.transform(staged).select(*keep, out)
-
-
 def persist(df: DataFrame) -> DataFrame:
     """Keep a reused training table in memory, spilling to disk."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -66,36 +59,33 @@ def fit_many(estimator: Estimator, param_maps: list[dict], data: DataFrame, para
 
 @dataclass
 class LinearScore:
-    """Intercept and named coefficients of a fitted linear model."""
+    """Intercept and coefficients of a linear model fitted on an encoder's
+    vectors; scores any table with the encoder's input columns."""
 
-    names: list[str]
+    encoder: DesignEncoder
     coefficients: list[float]
     intercept: float
 
-    def margin(self) -> Column:
-        """``intercept + sum(coefficient * column)``; null if any is null."""
-        total = F.lit(float(self.intercept))
-        for n, c in zip(self.names, self.coefficients):
-            if c != 0.0:
-                total = total + F.lit(float(c)) * F.col(f"`{n}`")
-        return total
-
-    def complete(self) -> Column:
-        cond = F.lit(True)
-        for n in self.names:
-            cond = cond & F.col(f"`{n}`").isNotNull()
-        return cond
+    def margin(self, df: DataFrame) -> Column:
+        """Linear predictor; null when a feature is null or a level unseen."""
+        return self.encoder.margin(df, self.coefficients, self.intercept)
 
-    def probability(self) -> Column:
-        """Logistic probability of YES; null unless every feature is present."""
-        return F.when(self.complete(), F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin())))
+    def probability(self, df: DataFrame) -> Column:
+        """Logistic probability of YES."""
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin(df)))
 
     def nonzero(self) -> int:
         return sum(1 for c in self.coefficients if c != 0.0)
 
+    def named(self) -> list[tuple[str, float]]:
+        return [("(Intercept)", self.intercept), *zip(self.encoder.names(), self.coefficients)]
 
-def linear_score(model, names: Sequence[str]) -> LinearScore:
-    return LinearScore(list(names), [float(x) for x in model.coefficients.toArray()], float(model.intercept))
+
+def training_vectors(table: DataFrame, encoder: DesignEncoder, keep: Sequence[str] = ("label",)) -> DataFrame:
+    """Complete rows as vectors over a checkpointed index table: iterative
+    fits read a short, materialised lineage that also survives the loss of
+    executors."""
+    return encoder.vectors(table, keep).checkpoint()
 
 
 def logistic(reg: float = 0.0, elastic_net: float = 0.0, max_iter: int = 100, standardize: bool = True) -> LogisticRegression:
@@ -103,33 +93,34 @@ def logistic(reg: float = 0.0, elastic_net: float = 0.0, max_iter: int = 100, st
     ``elastic_net`` 1 is the lasso and 0 the ridge (on standardised features)."""
     return LogisticRegression(
         featuresCol="features", labelCol="label", family="binomial", regParam=float(reg),
-        elasticNetParam=float(elastic_net), maxIter=max_iter, standardization=standardize, tol=1e-8,
+        elasticNetParam=float(elastic_net), maxIter=max_iter, standardization=standardize, tol=1e-6,
     )
 
 
-def fit_logistic(train: DataFrame, names: Sequence[str], reg: float = 0.0, elastic_net: float = 0.0) -> LinearScore:
-    data = assemble(train, names)
-    return linear_score(logistic(reg, elastic_net).fit(data), names)
+def fit_logistic(vectors: DataFrame, encoder: DesignEncoder, reg: float = 0.0, elastic_net: float = 0.0) -> LinearScore:
+    fit = logistic(reg, elastic_net).fit(vectors)
+    return LinearScore(encoder, [float(x) for x in fit.coefficients.toArray()], float(fit.intercept))
+
+
+def linear_score(model, encoder: DesignEncoder) -> LinearScore:
+    return LinearScore(encoder, [float(x) for x in model.coefficients.toArray()], float(model.intercept))
 
 
-def lambda_max(train: DataFrame, names: Sequence[str]) -> float:
+def lambda_max(vectors: DataFrame) -> float:
     """The smallest L1 penalty at which every slope of the standardised
     logistic fit is zero: ``max_j |sum (y - mean y)(x_j - mean x_j)| /
-    (n sd_j)``, over complete rows, in one aggregation."""
-    data = train.dropna(subset=list(names))
-    y = F.col("label")
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i, n in enumerate(names):
-        x = F.col(f"`{n}`")
-        aggs += [F.covar_samp(x, y).alias(f"c{i}"), F.stddev_samp(x).alias(f"s{i}")]
-    r = data.agg(*aggs).first()
-    n = r["n"]
+    (n sd_j)``.  The sum equals ``n_yes (mean_yes_j - mean_j)``, so two
+    vector summaries (all rows, YES rows) give it."""
+    from pyspark.ml.stat import Summarizer
+
+    every = vectors.select(Summarizer.metrics("mean", "variance", "count").summary(F.col("features")).alias("s")).first()["s"]
+    yes = vectors.filter(F.col("label") == 1.0).select(
+        Summarizer.metrics("mean", "count").summary(F.col("features")).alias("s")).first()["s"]
+    n, n_yes = float(every["count"]), float(yes["count"])
     best = 0.0
-    for i in range(len(names)):
-        cov, sd = r[f"c{i}"], r[f"s{i}"]
-        if cov is None or not sd:
-            continue
-        best = max(best, abs(cov) * (n - 1) / (n * sd))
+    for m, v, m_yes in zip(every["mean"].toArray(), every["variance"].toArray(), yes["mean"].toArray()):
+        if v > 0:
+            best = max(best, n_yes * abs(m_yes - m) / (n * math.sqrt(v)))
     return best
 
 
@@ -189,11 +180,11 @@ def standard_scaler() -> StandardScaler:
 # ------------------------------------------------------------------- SVMs
 
 
-def linear_svm(cost: float, rows: int, max_iter: int = 200) -> LinearSVC:
+def linear_svm(cost: float, rows: int, max_iter: int = 100) -> LinearSVC:
     """Soft-margin linear SVM with cost C: Spark minimises mean hinge loss
     plus ``reg / 2 |w|^2``, which matches ``C`` with ``reg = 1 / (C n)``."""
     return LinearSVC(featuresCol="features", labelCol="label", regParam=1.0 / (float(cost) * rows),
-                     maxIter=max_iter, standardization=True, tol=1e-8)
+                     maxIter=max_iter, standardization=True, tol=1e-6)
 
 
 def svm_margin(model, data: DataFrame, out: str = "margin") -> DataFrame:

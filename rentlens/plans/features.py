@@ -173,4 +173,4 @@ def design_matrix_linear(spark: SparkSession, base_dir: str) -> DataFrame:
     table = features_linear(spark, base_dir)
     features = R.LASSO_FEATURES
     encoder = DesignEncoder.fit(table, features, LINEAR_MODEL_FACTORS)
-    return design_table(table, encoder, keep=("id", LABEL))
+    return design_table(table, encoder, keep=("id", LABEL), named=True)
