@@ -81,11 +81,25 @@ class LinearScore:
         return [("(Intercept)", self.intercept), *zip(self.encoder.names(), self.coefficients)]
 
 
+# Rows per partition of a training table: iterative optimisers run one job
+# per iteration, so tiny partitions cost more in scheduling than in work.
+ROWS_PER_PARTITION = 200_000
+
+
+def sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """``df`` checkpointed and spread over ``ceil(rows / rows_per_partition)``
+    partitions (never more than it has)."""
+    done = df.checkpoint()
+    rows = done.count()
+    parts = max(1, min(done.rdd.getNumPartitions(), math.ceil(rows / rows_per_partition)))
+    return done.coalesce(parts) if parts < done.rdd.getNumPartitions() else done
+
+
 def training_vectors(table: DataFrame, encoder: DesignEncoder, keep: Sequence[str] = ("label",)) -> DataFrame:
     """Complete rows as vectors over a checkpointed index table: iterative
     fits read a short, materialised lineage that also survives the loss of
     executors."""
-    return encoder.vectors(table, keep).checkpoint()
+    return sized(encoder.vectors(table, keep))
 
 
 def logistic(reg: float = 0.0, elastic_net: float = 0.0, max_iter: int = 100, standardize: bool = True) -> LogisticRegression:
