@@ -335,3 +335,11 @@ LOAD_SCORING_LISTINGS_SQL = (
 LOAD_CITIES_SQL = f"SELECT {_SQL_KEY.format(c='city')} AS city_key, * FROM cities"
 
 LOAD_LEXICON_SQL = "SELECT DISTINCT lexicon, sentiment, lower(word) AS word FROM lexicon"
+
+STREAM_CLASS_COUNTS_BY_CITY_SQL = f"""
+WITH {_LABELLED}
+SELECT {_SQL_KEY.format(c='city_name')} AS city_key, count(*) AS listings,
+  count(*) FILTER (WHERE perfect_rating_score = 'YES') AS yes_rows,
+  count(*) FILTER (WHERE perfect_rating_score = 'NO') AS no_rows
+FROM labelled GROUP BY 1
+"""
