@@ -134,7 +134,7 @@ def lambda_max(vectors: DataFrame) -> float:
     best = 0.0
     for m, v, m_yes in zip(every["mean"].toArray(), every["variance"].toArray(), yes["mean"].toArray()):
         if v > 0:
-            best = max(best, n_yes * abs(m_yes - m) / (n * math.sqrt(v)))
+            best = max(best, float(n_yes * abs(m_yes - m) / (n * math.sqrt(v))))
     return best
 
 
