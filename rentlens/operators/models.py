@@ -142,13 +142,15 @@ def lambda_max(vectors: DataFrame) -> float:
 
 
 def random_forest(trees: int = 500, mtry: int | str = 13, seed: int = 1, max_depth: int = 20,
-                  min_instances: int = 5, max_bins: int = 128) -> RandomForestClassifier:
+                  min_instances: int = 5, max_bins: int = 64, node_memory_mb: int = 2048) -> RandomForestClassifier:
     """Bootstrap probability trees; ``mtry`` candidate features per split
-    (``'all'`` gives bagged trees)."""
+    (``'all'`` gives bagged trees).  ``node_memory_mb`` bounds the split
+    statistics gathered per pass over the data: more nodes per pass means
+    fewer passes for a large forest."""
     return RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=int(trees), featureSubsetStrategy=str(mtry),
         maxDepth=max_depth, minInstancesPerNode=min_instances, maxBins=max_bins, bootstrap=True,
-        subsamplingRate=1.0, impurity="gini", seed=seed, cacheNodeIds=True,
+        subsamplingRate=1.0, impurity="gini", seed=seed, cacheNodeIds=True, maxMemoryInMB=node_memory_mb,
     )
 
 
@@ -157,13 +159,16 @@ def forest_prefix(model: RandomForestClassificationModel, trees: int) -> RandomF
     a forest are grown independently, so a prefix is a forest of that size
     grown with the same settings; one large fit serves a whole tree-count
     sweep."""
-    if trees >= model.getNumTrees:
+    if trees >= len(model.trees):
         return model
     jvm = model._java_obj
-    gateway = SparkContext._active_spark_context._jvm
-    subset = gateway.java.util.Arrays.copyOfRange(jvm.trees(), 0, int(trees))
-    java_model = gateway.org.apache.spark.ml.classification.RandomForestClassificationModel(
-        jvm.uid(), subset, jvm.numFeatures(), jvm.numClasses())
+    sc = SparkContext._active_spark_context
+    classes = sc._jvm.org.apache.spark.ml.classification
+    all_trees = jvm.trees()
+    subset = sc._gateway.new_array(classes.DecisionTreeClassificationModel, int(trees))
+    for i in range(int(trees)):
+        subset[i] = all_trees[i]
+    java_model = classes.RandomForestClassificationModel(jvm.uid(), subset, jvm.numFeatures(), jvm.numClasses())
     return RandomForestClassificationModel(java_model)
 
 
