@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TOTAL = "\u0000total"
@@ -52,10 +52,9 @@ def heavy_hitters(terms: DataFrame, support: float, error: float, col: str = "te
     """
     k = int(1.0 / error) + 1
     partial = terms.select(F.col(col).alias("term")).mapInPandas(_summarise(k), "term string, count long")
-    summed = partial.groupBy("term").agg(F.sum("count").alias("count"))
-    total = F.max(F.when(F.col("term") == _TOTAL, F.col("count"))).over(Window.partitionBy(F.lit(0)))
-    # The summed summaries hold at most (tasks x k) rows, so a single-group
-    # window to attach N runs over a bounded table.
-    flagged = summed.withColumn("_n", total)
-    return flagged.filter((F.col("term") != _TOTAL) & (F.col("count") >= (support - error) * F.col("_n")) & (F.col("count") > 0)).select(
+    summed = partial.groupBy("term").agg(F.sum("count").alias("count")).checkpoint()
+    # The merged summaries hold at most (tasks x k) rows; N is one number.
+    total = summed.filter(F.col("term") == _TOTAL).select("count").first()
+    n = 0 if total is None else int(total[0])
+    return summed.filter((F.col("term") != _TOTAL) & (F.col("count") > 0) & (F.col("count") >= F.lit((support - error) * n))).select(
         "term", F.col("count").cast("double").alias("estimated_count"))
