@@ -6,9 +6,9 @@ state store, the newest ``last_scraped`` seen per id together with that
 snapshot's contribution (a row, a city and label, a bag of tokens).  When a
 newer snapshot arrives, the state emits a retraction of the old contribution
 and the new one; older or repeated snapshots emit nothing.  Each micro-batch
-of emitted changes is written to its own folder of a change log, replacing
-that folder when a batch is replayed after a restart, so a batch is applied
-exactly once and atomically (the folder appears with the job's commit).
+of emitted changes is written to a new folder of a change log; its files
+appear only when the write commits, and readers keep one committed attempt
+per batch, so a batch replayed after a restart is applied exactly once.
 Current results are folds over the change log: the newest row per id, or
 sums of signed contributions.
 
@@ -18,7 +18,7 @@ are, and per-batch work is proportional to the batch, not the table.
 
 from __future__ import annotations
 
-import json
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -109,10 +109,13 @@ class StreamPaths:
 
 def run_to_end(changed: DataFrame, paths: StreamPaths, name: str) -> None:
     """Process everything available, writing each micro-batch's changes to
-    ``log/batch=<id>`` (replaced, never appended, on replay)."""
+    a new folder ``log/batch=<id>/attempt=<unique>``.  Files appear only
+    when the write commits, and readers keep one committed attempt per
+    batch, so a replayed batch is neither lost nor counted twice and
+    nothing is ever deleted."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{paths.log}/batch={batch_id}")
+        batch.write.mode("errorifexists").parquet(f"{paths.log}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
     query = (
         changed.writeStream.queryName(name).outputMode("update")
@@ -126,7 +129,10 @@ def run_to_end(changed: DataFrame, paths: StreamPaths, name: str) -> None:
 
 def read_log(spark: SparkSession, paths: StreamPaths, payload_schema: T.StructType | str) -> DataFrame:
     """The change log with its payload parsed back to typed columns."""
-    log = spark.read.schema(_CHANGE_SCHEMA + ", batch long").parquet(paths.log)
+    log = spark.read.schema(_CHANGE_SCHEMA + ", batch long, attempt string").parquet(paths.log)
+    # One row per batch: a small table, broadcast to pick each batch's attempt.
+    chosen = log.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    log = log.join(F.broadcast(chosen), ["batch", "attempt"], "left_semi")
     return log.withColumn("p", F.from_json("payload", payload_schema, _JSON_OPTIONS)).select("id", "sign", "order_key", "batch", "p.*")
 
 
