@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rentlens.session import checkpointed
+
 # Factors with more levels than this are refused: their indicators would not
 # fit in a model row.
 MAX_LEVELS = 20_000
@@ -152,7 +154,7 @@ class DesignEncoder:
     def vectors(self, df: DataFrame, keep: Sequence[str] = ("id",), out: str = "features") -> DataFrame:
         """Complete rows as ``keep`` plus a ``features`` vector, over a
         checkpoint of the index table."""
-        return self.to_vectors(self.complete_rows(self.indexed(df, keep).checkpoint()), keep, out)
+        return self.to_vectors(self.complete_rows(checkpointed(self.indexed(df, keep))), keep, out)
 
     def ordered_codes(self, df: DataFrame, keep: Sequence[str] = ("id",), out: str = "features") -> DataFrame:
         """Complete rows as ``keep`` plus a dense vector in ``factor_order``
@@ -168,7 +170,7 @@ class DesignEncoder:
                 cols.append(F.element_at(lookup, level_text(df, f)).alias(f"_c_{f}"))
             else:
                 cols.append(F.col(f).cast("double").alias(f"_c_{f}"))
-        staged = df.select(*keep, *cols).checkpoint().dropna(subset=[f"_c_{f}" for f in self.factor_order])
+        staged = checkpointed(df.select(*keep, *cols)).dropna(subset=[f"_c_{f}" for f in self.factor_order])
         return VectorAssembler(inputCols=[f"_c_{f}" for f in self.factor_order], outputCol=out).transform(staged).select(*keep, out)
 
     def margin(self, df: DataFrame, coefficients: Sequence[float], intercept: float) -> Column:

@@ -31,6 +31,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.session import checkpointed
 from rentlens.operators.encoding import DesignEncoder
 
 # Concurrent fits of a sweep; each fit is itself distributed.
@@ -89,7 +90,7 @@ ROWS_PER_PARTITION = 200_000
 def sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """``df`` checkpointed and spread over ``ceil(rows / rows_per_partition)``
     partitions (never more than it has)."""
-    done = df.checkpoint()
+    done = checkpointed(df)
     rows = done.count()
     parts = max(1, min(done.rdd.getNumPartitions(), math.ceil(rows / rows_per_partition)))
     return done.coalesce(parts) if parts < done.rdd.getNumPartitions() else done

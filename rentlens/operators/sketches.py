@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.session import checkpointed
+
 _TOTAL = "\u0000total"
 
 
@@ -52,7 +54,7 @@ def heavy_hitters(terms: DataFrame, support: float, error: float, col: str = "te
     """
     k = int(1.0 / error) + 1
     partial = terms.select(F.col(col).alias("term")).mapInPandas(_summarise(k), "term string, count long")
-    summed = partial.groupBy("term").agg(F.sum("count").alias("count")).checkpoint()
+    summed = checkpointed(partial.groupBy("term").agg(F.sum("count").alias("count")))
     # The merged summaries hold at most (tasks x k) rows; N is one number.
     total = summed.filter(F.col("term") == _TOTAL).select("count").first()
     n = 0 if total is None else int(total[0])

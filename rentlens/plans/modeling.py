@@ -24,7 +24,7 @@ from rentlens.operators.encoding import DesignEncoder
 from rentlens.operators.sampling import assign_folds, holdout_split
 from rentlens.plans import features as FE
 from rentlens.plans import recipes as R
-from rentlens.session import work_path
+from rentlens.session import checkpointed, work_path
 from rentlens.sources.schemas import LABEL
 from rentlens.sources.tables import labelled_listings, listings, scoring_listings
 
@@ -70,7 +70,7 @@ def _basic_model(train_raw: DataFrame) -> tuple[FE.Recipe, M.LinearScore]:
     outside the excluded countries."""
     fit_rows = FE.training_rows(train_raw, "basic")
     recipe = FE.prepare_basic(fit_rows)
-    table = recipe.table(fit_rows).checkpoint()
+    table = checkpointed(recipe.table(fit_rows))
     encoder = DesignEncoder.fit(table, recipe.features, recipe.factors)
     return recipe, M.fit_logistic(M.training_vectors(table, encoder), encoder)
 
@@ -124,7 +124,7 @@ def _linear_tables(raw: DataFrame, train_filter: Column) -> tuple[DataFrame, Dat
     training rows and the cleaned table of all rows, both checkpointed."""
     fit_rows = FE.training_rows(raw.filter(train_filter), "linear")
     recipe = FE.prepare_linear(fit_rows)
-    return recipe.table(fit_rows).checkpoint(), recipe.table(raw).checkpoint()
+    return checkpointed(recipe.table(fit_rows)), checkpointed(recipe.table(raw))
 
 
 def _lasso_design(spark: SparkSession, base_dir: str) -> tuple[DesignEncoder, DataFrame, DataFrame]:
@@ -264,7 +264,7 @@ def _nb_all(spark: SparkSession, base_dir: str) -> tuple[NB.NaiveBayesModel, Dat
     statistics of the cleaning jobs (all listings)."""
     cities = FE.cities_keyed(spark, base_dir)
     table = _nb_table(listings(spark, base_dir), labelled_listings(spark, base_dir), cities, ["id", LABEL])
-    table = table.checkpoint()
+    table = checkpointed(table)
     return NB.fit_naive_bayes(table, LABEL, NB_NUMERIC, NB_CATEGORICAL), table
 
 
@@ -288,7 +288,7 @@ def _nb_holdout(spark: SparkSession, base_dir: str) -> tuple[NB.NaiveBayesModel,
     raw = split_listings(spark, base_dir)
     train_raw = raw.filter(F.col("split") == "train")
     cities = FE.cities_keyed(spark, base_dir)
-    table = _nb_table(train_raw, raw, cities, ["id", "split", LABEL]).checkpoint()
+    table = checkpointed(_nb_table(train_raw, raw, cities, ["id", "split", LABEL]))
     model = NB.fit_naive_bayes(table.filter(F.col("split") == "train"), LABEL, NB_NUMERIC, NB_CATEGORICAL)
     return model, table
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -67,3 +67,10 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     if unique:
         leaf.append(uuid.uuid4().hex[:12])
     return "/".join([root.rstrip("/"), *leaf])
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the shared checkpoint folder: a short lineage
+    for iterative work that also survives the loss of executors."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
