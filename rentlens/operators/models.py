@@ -160,15 +160,15 @@ def forest_prefix(model: RandomForestClassificationModel, trees: int) -> RandomF
     a forest are grown independently, so a prefix is a forest of that size
     grown with the same settings; one large fit serves a whole tree-count
     sweep."""
-    if trees >= len(model.trees):
-        return model
     jvm = model._java_obj
+    all_trees = jvm.trees()
+    if trees >= len(all_trees):
+        return model
     sc = SparkContext._active_spark_context
     classes = sc._jvm.org.apache.spark.ml.classification
-    all_trees = jvm.trees()
+    # Copy the leading trees on the JVM side in one call.
     subset = sc._gateway.new_array(classes.DecisionTreeClassificationModel, int(trees))
-    for i in range(int(trees)):
-        subset[i] = all_trees[i]
+    sc._jvm.java.lang.System.arraycopy(all_trees, 0, subset, 0, int(trees))
     java_model = classes.RandomForestClassificationModel(jvm.uid(), subset, jvm.numFeatures(), jvm.numClasses())
     return RandomForestClassificationModel(java_model)
 
