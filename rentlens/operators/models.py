@@ -155,22 +155,26 @@ def random_forest(trees: int = 500, mtry: int | str = 13, seed: int = 1, max_dep
     )
 
 
-def forest_prefix(model: RandomForestClassificationModel, trees: int) -> RandomForestClassificationModel:
-    """The forest made of the first ``trees`` trees of ``model``.  Trees of
-    a forest are grown independently, so a prefix is a forest of that size
-    grown with the same settings; one large fit serves a whole tree-count
-    sweep."""
+def forest_prefix_scores(model: RandomForestClassificationModel, trees: int, data: DataFrame,
+                         out: str = "probability_yes") -> DataFrame:
+    """YES probabilities from the forest made of the first ``trees`` trees
+    of ``model``.  Trees of a forest are grown independently, so a prefix is
+    a forest of that size grown with the same settings, and one large fit
+    serves a whole tree-count sweep.  The sub-forest is assembled and
+    applied on the JVM side: wrapping it in Python would copy the
+    parameters of every tree."""
     jvm = model._java_obj
     all_trees = jvm.trees()
     if trees >= len(all_trees):
-        return model
+        return probability_of_yes(model, data, out)
     sc = SparkContext._active_spark_context
     classes = sc._jvm.org.apache.spark.ml.classification
     # Copy the leading trees on the JVM side in one call.
     subset = sc._gateway.new_array(classes.DecisionTreeClassificationModel, int(trees))
     sc._jvm.java.lang.System.arraycopy(all_trees, 0, subset, 0, int(trees))
     java_model = classes.RandomForestClassificationModel(jvm.uid(), subset, jvm.numFeatures(), jvm.numClasses())
-    return RandomForestClassificationModel(java_model)
+    scored = DataFrame(java_model.transform(data._jdf), data.sparkSession)
+    return scored.withColumn(out, vector_to_array(F.col("probability"))[1]).drop("rawPrediction", "probability", "prediction")
 
 
 def probability_of_yes(model: Model, data: DataFrame, out: str = "probability_yes") -> DataFrame:

@@ -81,9 +81,12 @@ def test_forest_prefix_and_planted_signal(spark):
     encoder = DesignEncoder.fit(train, ["x", "level"], ["level"])
     coded = encoder.ordered_codes(train, ["id", "label"])
     forest = M.random_forest(40, "all", seed=3, max_depth=6).fit(coded)
-    small = M.forest_prefix(forest, 10)
-    assert len(small.trees) == 10
     scored = M.probability_of_yes(forest, coded)
+    whole = M.forest_prefix_scores(forest, 40, coded)
+    assert sorted(scored.collect()) == sorted(whole.collect())
+    small = M.forest_prefix_scores(forest, 10, coded)
+    assert small.count() == coded.count()
+    assert sorted(small.collect()) != sorted(scored.collect())
     acc = scored.select(F.avg(((F.col("probability_yes") > 0.5).cast("double") == F.col("label")).cast("double"))).first()[0]
     assert acc > max(y.mean(), 1 - y.mean())
     again = M.probability_of_yes(M.random_forest(40, "all", seed=3, max_depth=6).fit(coded), coded)
