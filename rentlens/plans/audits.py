@@ -343,3 +343,18 @@ SELECT {_SQL_KEY.format(c='city_name')} AS city_key, count(*) AS listings,
   count(*) FILTER (WHERE perfect_rating_score = 'NO') AS no_rows
 FROM labelled GROUP BY 1
 """
+
+
+def _table_shape_sql() -> str:
+    from rentlens.plans.text_jobs import _sql_tokens
+
+    return f"""
+WITH {_LATEST}, {_sql_tokens('description')}, {_sql_tokens('house_rules')}
+SELECT 'listings' AS object_name, count(DISTINCT id) AS n_rows, CAST({len(LISTING_COLUMNS)} AS BIGINT) AS n_columns FROM listings
+UNION ALL SELECT 'scoring_listings', count(DISTINCT id), CAST({len(SCORING_COLUMNS)} AS BIGINT) FROM scoring_listings
+UNION ALL SELECT 'description_term_matrix', (SELECT count(*) FROM latest), least(500, (SELECT count(*) FROM vocab_description))
+UNION ALL SELECT 'house_rules_term_matrix', (SELECT count(*) FROM latest), least(500, (SELECT count(*) FROM vocab_house_rules))
+"""
+
+
+TABLE_SHAPE_SQL = _table_shape_sql()

@@ -40,6 +40,7 @@ CASES = [
     (audits.level_balance_by_label, audits.LEVEL_BALANCE_BY_LABEL_SQL),
     (audits.amenity_label_lift, audits.AMENITY_LABEL_LIFT_SQL),
     (audits.majority_baseline, audits.MAJORITY_BASELINE_SQL),
+    (audits.table_shape, audits.TABLE_SHAPE_SQL),
     (text_jobs.description_tokens, text_jobs.DESCRIPTION_TOKENS_SQL),
     (text_jobs.description_vocabulary, text_jobs.DESCRIPTION_VOCABULARY_SQL),
     (text_jobs.house_rules_vocabulary, text_jobs.HOUSE_RULES_VOCABULARY_SQL),
