@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rentlens.functions.money import extract_number
 from rentlens.operators import profile as P
 from rentlens.operators.relational import exclude_matching, fold_key
-from rentlens.plans.recipes import AMENITY_TAGS, EXCLUDED_COUNTRIES, bucket_columns, keyed_cities, tag_columns
+from rentlens.plans.recipes import AMENITY_TAGS, EXCLUDED_COUNTRIES, bucket_columns, keyed_cities, tag_columns, with_tag_tokens
 from rentlens.session import work_path
 from rentlens.sources import curate
 from rentlens.sources.schemas import LABEL, LISTING_COLUMNS, SCORING_COLUMNS
@@ -156,7 +156,7 @@ def city_match_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 def amenity_label_lift(spark: SparkSession, base_dir: str) -> DataFrame:
     """YES share with and without each amenity tag among labelled listings."""
     tags = tag_columns("amenities")
-    df = labelled_listings(spark, base_dir, ["amenities"]).select(
+    df = with_tag_tokens(labelled_listings(spark, base_dir, ["amenities"])).select(
         (F.col(LABEL) == "YES").cast("int").alias("_y"), *[tags[t].alias(t) for t in AMENITY_TAGS])
     aggs = []
     for t in AMENITY_TAGS:

@@ -22,6 +22,7 @@ from rentlens.plans.recipes import (
     money_columns,
     room_columns,
     tag_columns,
+    with_tag_tokens,
     AMENITY_TAGS,
 )
 from rentlens.sources.tables import LATEST_LISTINGS_SQL as _LATEST
@@ -111,7 +112,7 @@ def city_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def amenity_tag_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """24 tag counts, amenity count and normalised length per listing."""
-    df = listings(spark, base_dir, ["amenities"])
+    df = with_tag_tokens(listings(spark, base_dir, ["amenities"]))
     exprs = tag_columns("amenities")
     return df.select("id", *[exprs[c].alias(c) for c in ["amenities_count", "amenities_n", *AMENITY_TAGS]])
 

@@ -186,11 +186,20 @@ def capped_rooms() -> dict[str, Column]:
     return {c: cap_upper(F.col(c).cast("double"), float(v)) for c, v in ROOM_CAPS.items()}
 
 
+TAG_NORM, TAG_TOKENS = "_tag_norm", "_tag_tokens"
+
+
+def with_tag_tokens(df: DataFrame, amenities: str = "amenities") -> DataFrame:
+    """Add the normalised amenity text and its tokens once per row, so the
+    24 tag counts read one array instead of re-running the regexes."""
+    return df.withColumn(TAG_NORM, normalize_tags(F.col(amenities))).withColumn(TAG_TOKENS, split_tags(F.col(TAG_NORM)))
+
+
 def tag_columns(amenities: str = "amenities") -> dict[str, Column]:
-    """24 tag counts, amenity count and normalised length."""
-    norm = normalize_tags(F.col(amenities))
-    tokens = split_tags(norm)
-    out = {"amenities_count": count_tags(amenities), "amenities_n": F.length(norm).cast("int")}
+    """24 tag counts, amenity count and normalised length, over the columns
+    added by ``with_tag_tokens``."""
+    tokens = F.col(TAG_TOKENS)
+    out = {"amenities_count": count_tags(amenities), "amenities_n": F.length(F.col(TAG_NORM)).cast("int")}
     for tag in AMENITY_TAGS:
         out[tag] = count_token(tokens, "" if tag == "V1" else tag)
     return out
@@ -280,10 +289,10 @@ def apply_full(df: DataFrame, fitted: FittedRecipe, cities_keyed: DataFrame | No
         "_extra": clean_currency("extra_people"),
         "_deposit": clean_cents("security_deposit"),
         "_fee": clean_currency("cleaning_fee"),
-        "_tags_norm": normalize_tags(F.col("amenities")),
     })
     if cities_keyed is not None:
         parsed = join_cities(parsed, cities_keyed)
+    parsed = with_tag_tokens(parsed)
     buckets = bucket_columns()
     rooms = room_columns(fitted)
     layer1 = parsed.withColumns({
@@ -335,7 +344,7 @@ def apply_full(df: DataFrame, fitted: FittedRecipe, cities_keyed: DataFrame | No
             "negative_desc": count_in(F.col("_desc_tokens"), fitted.negative_words),
         }).withColumn("desc_score", F.col("positive_desc") - F.col("negative_desc"))
         layer3 = layer3.drop("_desc_tokens")
-    return layer3.drop("_price", "_monthly", "_extra", "_deposit", "_fee", "_tags_norm")
+    return layer3.drop("_price", "_monthly", "_extra", "_deposit", "_fee", TAG_NORM, TAG_TOKENS)
 
 
 # ---------------------------------------------------- basic / linear / enriched
