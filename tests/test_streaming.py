@@ -54,3 +54,13 @@ def test_class_counts_retract_replaced_snapshots(spark):
     got = streams.stream_class_counts_by_city(spark, "", paths, folder_stream(spark, os.path.join(landing, "*"), "listings"))
     rows = {r["city_key"]: (r["listings"], r["yes_rows"], r["no_rows"]) for r in got.collect()}
     assert rows == {"oakhurst": (1, 0, 1), "stoneville": (1, 0, 1)}
+
+
+def test_streamed_scores_equal_batch_scores(spark):
+    from rentlens.plans import modeling
+    from tests.conftest import data_dir
+
+    d = data_dir("sf0.001")
+    batch = {r["id"]: r["prediction"] for r in modeling.score_logistic(spark, d).collect()}
+    streamed = {r["id"]: r["prediction"] for r in streams.stream_score_listings(spark, d).collect()}
+    assert batch == streamed
