@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.llm.language_id import frequent_ngrams
+from rentlens.llm.near_duplicates import shingle_sets
 from rentlens.llm.staging import staged
-from rentlens.llm.tokens import FOLDED, IS_SPACE, CodeIndex, firsts, run_codes, runs, text_blocks
+from rentlens.llm.tokens import FOLDED, IS_SPACE, CodeIndex, firsts, mix, run_codes, runs, text_blocks
 
 #: Letters that a sign may stand for.
 LOOKALIKES = {
@@ -33,6 +34,7 @@ LOOKALIKES = {
 STEMS = (4, 5, 6)
 LONGEST_WORD = 40
 #: Labelled documents that are learned from, picked by a hash of the id.
+#: Of copies, one or two are kept.
 MAX_TRAINING = 20_000
 MAX_MARKERS = 5000
 #: N-grams of the character model, most frequent first.
@@ -70,7 +72,7 @@ def restore(word: str, model: CharacterModel) -> str:
     last = ""
     for sign in word.lower():
         options = [(sign, 0.0)] if sign.isalpha() else [(c, 0.5) for c in LOOKALIKES.get(sign, "")]
-        skip = 0.2 if sign == last else 4.0 if not sign.isalpha() else None
+        skip = 0.2 if sign == last else 7.0 if not sign.isalpha() else None
         reached: dict[tuple[str, str], tuple[float, str]] = {}
         for (a, b), (cost, text) in states.items():
             steps = [((b, c), cost + price + model.cost(a, b, c), text + c) for c, price in options]
@@ -108,7 +110,9 @@ def disguised(raw: np.ndarray, offsets: np.ndarray) -> list[tuple[int, str]]:
     for a, b in edge.reshape(-1, 2):
         for cut in np.split(np.arange(a, b), np.flatnonzero(np.diff(owner[a:b])) + 1):
             if 4 <= len(cut) <= LONGEST_WORD:
-                found.append((int(owner[cut[0]]), b"".join(raw[starts[i] : ends[i]].tobytes() for i in cut).decode("utf-8", "ignore")))
+                word = b"".join(raw[starts[i] : ends[i]].tobytes() for i in cut).decode("utf-8", "ignore")
+                # The first or last letter may be a word of its own.
+                found += [(int(owner[cut[0]]), x) for x in (word, word[1:], word[:-1])]
     return found
 
 
@@ -208,6 +212,21 @@ def _weigh(model: Toxicity, extra: str):
     return run
 
 
+def _origins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Two least hashes of each text's word triples; copies mostly share one."""
+    for batch in batches:
+        for row, raw, offsets in text_blocks(batch["text"]):
+            n = len(offsets) - 1
+            codes, owner = shingle_sets(raw, offsets, 3)
+            keys = np.zeros((2, n), np.uint64)
+            begin = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]]) if len(owner) else np.zeros(0, int)
+            if len(begin):
+                keys[0, owner[begin]] = np.minimum.reduceat(codes, begin)
+                keys[1, owner[begin]] = np.minimum.reduceat(mix(codes), begin)
+            yield pa.RecordBatch.from_arrays(
+                [batch["text"].slice(row, n), batch["toxic"].slice(row, n), *(pa.array(k.view(np.int64)) for k in keys)], ["text", "toxic", "a", "b"])
+
+
 def fit_toxicity(texts: DataFrame, labelled: DataFrame, max_training: int = MAX_TRAINING) -> Toxicity:
     """Learn the character model from all of ``texts (text)`` and the markers from
     about ``max_training`` rows of ``labelled (id, text, toxic)``.
@@ -218,6 +237,9 @@ def fit_toxicity(texts: DataFrame, labelled: DataFrame, max_training: int = MAX_
     labelled = labelled.where("text is not null and toxic is not null").withColumn("toxic", F.col("toxic").cast("long"))
     total = labelled.count()
     rows = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(min(1, max_training / max(1, total)) * (1 << 20))).select("text", "toxic")
+    # All words of a toxic text that was copied often would look like markers.
+    rows = staged(rows.mapInArrow(_origins, "text string, toxic long, a long, b long").dropDuplicates(["a"]).dropDuplicates(["b"])
+                  .select("text", "toxic"), "training")
     sizes = rows.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     empty = Toxicity(characters, CodeIndex(np.zeros(0, np.uint64)), np.zeros(0))
     if not 0 < sizes["toxic"] < sizes["n"]:
