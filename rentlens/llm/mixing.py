@@ -12,10 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.operators.relational import checked_broadcast
+
 #: A larger mean is drawn as a sum of draws with means up to this.
 PIECE = 8.0
 #: Steps of a tabled distribution: with mean ``PIECE`` the rest is below 2^-53.
 STEPS = 60
+#: More sources are joined by a shuffle; a source's table takes half a kilobyte.
+MAX_BROADCAST_SOURCES = 10_000
 #: Weight of a source: its number of documents to this power.
 FLATTENING = 0.5
 
@@ -47,10 +51,11 @@ def mix_sources(docs: DataFrame, weights: DataFrame, total: int | None = None, s
         named_struct('p', exp(-mean), 'below', array(exp(-mean))),
         (a, k) -> named_struct('p', a.p * mean / k, 'below', concat(a.below, array(element_at(a.below, -1) + a.p * mean / k))),
         a -> a.below)""")
-    rates = (
+    rates = checked_broadcast(
         wanted.crossJoin(F.broadcast(sums)).crossJoin(F.broadcast(rows)).withColumn("rate", rate)
         .withColumn("pieces", F.ceil(F.col("rate") / PIECE)).withColumn("mean", F.col("rate") / F.col("pieces"))
-        .select(F.col("source").alias("mixed_source"), "pieces", table.alias("below"))
+        .select(F.col("source").alias("mixed_source"), "pieces", table.alias("below")),
+        MAX_BROADCAST_SOURCES,
     )
     kept = [c for c in docs.columns if c.lower() != "copy"]
     packed = docs.select(
