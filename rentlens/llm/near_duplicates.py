@@ -276,9 +276,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
         "compared",
     )
     links = compared.where("linked").select("a", "b")
-    bypass = bypassing_links(compared, connected_components(links), percent)
-    links = staged(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).union(bypass).distinct(), "links")
     roots = connected_components(links)
+    bypass = staged(bypassing_links(compared, roots, percent), "bypass")
+    if not bypass.isEmpty():
+        # Only components are left to join, so only their roots take part.
+        up = lambda df, c: df.join(roots.withColumnRenamed("node", c), c, "left").withColumn(c, F.coalesce("root", c)).drop("root")
+        above = connected_components(up(up(bypass, "a"), "b").select("a", "b")).toDF("root", "top")
+        nodes = roots.union(above.select("root", "root")).distinct()
+        roots = staged(nodes.join(above, "root", "left").select("node", F.coalesce("top", "root").alias("root")), "roots")
 
     named = sets.select("hi", "lo", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = named.groupBy("root").agg(F.min("node").alias("component_id"))
