@@ -13,6 +13,7 @@ bucket; every other row takes its label from its bucket's position range.
 
 from __future__ import annotations
 
+from fractions import Fraction
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -77,9 +78,12 @@ def shuffle_positions(df: DataFrame, key: str = "id", seed: int = 1, out: str =
 
 
 def holdout_rule(fraction: float) -> LabelRule:
-    """``train`` for positions up to ``floor(fraction * n)``, else ``validation``."""
+    """``train`` for positions up to ``floor(fraction * n)``, else
+    ``validation``; the fraction counts as the decimal it is written as."""
+    share = Fraction(str(fraction))
+
     def rule(p: Column, n: Column) -> Column:
-        return F.when(p <= F.floor(F.lit(float(fraction)) * n), F.lit("train")).otherwise(F.lit("validation"))
+        return F.when(p <= F.floor(n * F.lit(share.numerator) / F.lit(share.denominator)), F.lit("train")).otherwise(F.lit("validation"))
     return rule
 
 
@@ -100,8 +104,3 @@ def holdout_split(df: DataFrame, key: str = "id", fraction: float = 0.7, seed: i
 def assign_folds(df: DataFrame, key: str = "id", k: int = 10, seed: int = 1, out: str = "fold") -> DataFrame:
     """Shuffle for the seed and cut positions into ``k`` equal-width folds."""
     return assign_by_position(df, key, seed, fold_rule(k), out)
-
-
-def best_parameter(curve: DataFrame, metric: str, order: str = "grid_index") -> DataFrame:
-    """The grid point with the highest ``metric``; the earliest wins a tie."""
-    return curve.orderBy(F.desc(metric), F.asc(order)).limit(1)

@@ -290,7 +290,7 @@ def _nb_holdout(spark: SparkSession, base_dir: str) -> tuple[NB.NaiveBayesModel,
     cities = FE.cities_keyed(spark, base_dir)
     table = checkpointed(_nb_table(train_raw, raw, cities, ["id", "split", LABEL]))
     model = NB.fit_naive_bayes(table.filter(F.col("split") == "train"), LABEL, NB_NUMERIC, NB_CATEGORICAL)
-    return model, table
+    return model, table.dropna(subset=[*NB_NUMERIC, *NB_CATEGORICAL])
 
 
 def _grid_report(scored: DataFrame, preds: dict, value_name: str, value_type: str, by: str = "split") -> DataFrame:

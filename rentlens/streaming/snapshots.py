@@ -39,13 +39,12 @@ _STATE_SCHEMA = "order_key long, payload string"
 
 
 def snapshot_stream(spark: SparkSession, base_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """The landed table read as a stream of files, in stored order, with
-    its declared schema."""
+    """The landed table, one file or a folder of part files, read as a stream
+    of files in stored order with its declared schema."""
     return (
         spark.readStream.schema(SCHEMAS[table])
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .parquet(base_dir)
+        .parquet(f"{base_dir}/{{{table}}}.parquet")
     )
 
 
@@ -127,12 +126,20 @@ def run_to_end(changed: DataFrame, paths: StreamPaths, name: str) -> None:
     query.awaitTermination()
 
 
+def committed_attempts(spark: SparkSession, paths: StreamPaths) -> list[str]:
+    """One finished write of each batch: Spark marks a folder with ``_SUCCESS``
+    once all its files are in place, so a half-written one never counts."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{paths.log}/batch=*/attempt=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    attempts = sorted(status.getPath().getParent().toString() for status in found)
+    return list({path.rsplit("/", 2)[1]: path for path in reversed(attempts)}.values())
+
+
 def read_log(spark: SparkSession, paths: StreamPaths, payload_schema: T.StructType | str) -> DataFrame:
     """The change log with its payload parsed back to typed columns."""
-    log = spark.read.schema(_CHANGE_SCHEMA + ", batch long, attempt string").parquet(paths.log)
-    # One row per batch: a small table, broadcast to pick each batch's attempt.
-    chosen = log.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    log = log.join(F.broadcast(chosen), ["batch", "attempt"], "left_semi")
+    schema = _CHANGE_SCHEMA + ", batch long, attempt string"
+    attempts = committed_attempts(spark, paths)
+    log = spark.read.schema(schema).option("basePath", paths.log).parquet(*attempts) if attempts else spark.createDataFrame([], schema)
     return log.withColumn("p", F.from_json("payload", payload_schema, _JSON_OPTIONS)).select("id", "sign", "order_key", "batch", "p.*")
 
 

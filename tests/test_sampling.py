@@ -14,10 +14,10 @@ def _ids(spark, n):
 
 
 def test_holdout_sizes_are_exact(spark):
-    for n in (1, 2, 10, 99, 1000):
+    for n, expected in ((1, 0), (2, 1), (10, 7), (90, 63), (99, 69), (1000, 700)):
         split = S.holdout_split(_ids(spark, n), "id", 0.7, 1)
         train = split.filter(F.col("split") == "train").count()
-        assert train == math.floor(0.7 * n)
+        assert train == expected
         assert split.count() == n
 
 

@@ -43,6 +43,20 @@ def test_upsert_survives_restart_and_late_rows(spark):
     assert {r["id"]: r["price"] for r in got.collect()} == {1: "$11.00", 2: "$20.00", 3: "$5.00"}
 
 
+def test_table_folders_are_read_whole_and_half_written_batches_ignored(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    rows = [_row(i, 1 + i % 9, "Oakhurst", "YES", "$10.00") for i in range(40)]
+    spark.createDataFrame(rows, LISTINGS).repartition(3).write.parquet(os.path.join(root, "listings.parquet"))
+    paths = StreamPaths(os.path.join(root, "ckpt"), os.path.join(root, "log"))
+    assert streams.upsert_listing_snapshots(spark, root, paths).count() == 40
+    # A batch that was being written a second time when its job was lost.
+    batch = os.path.join(paths.log, "batch=0")
+    whole = spark.read.parquet(os.path.join(batch, os.listdir(batch)[0]))
+    whole.limit(1).write.parquet(os.path.join(batch, "attempt=0"))
+    os.remove(os.path.join(batch, "attempt=0", "_SUCCESS"))
+    assert streams.upsert_listing_snapshots(spark, root, paths).count() == 40
+
+
 def test_class_counts_retract_replaced_snapshots(spark):
     root = tempfile.mkdtemp(prefix="stream-test-")
     landing = os.path.join(root, "landing")
