@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from rentlens.plans import audits, cleaning, text_jobs
+from rentlens.plans import audits, cleaning, market, text_jobs
 from rentlens.streaming import jobs as streams
 from tests.compare import assert_same
 from tests.conftest import data_dir, duck_for
@@ -52,6 +52,11 @@ CASES = [
     (text_jobs.emotion_dictionary, text_jobs.EMOTION_DICTIONARY_SQL),
     (text_jobs.house_rules_emotions, text_jobs.HOUSE_RULES_EMOTIONS_SQL),
     (text_jobs.emotion_by_label, text_jobs.EMOTION_BY_LABEL_SQL),
+    (market.description_length, market.DESCRIPTION_LENGTH_SQL),
+    (market.listing_price_drift, market.LISTING_PRICE_DRIFT_SQL),
+    (market.host_band_profile, market.HOST_BAND_PROFILE_SQL),
+    (market.comparable_price_gap, market.COMPARABLE_PRICE_GAP_SQL),
+    (market.city_affordability, market.CITY_AFFORDABILITY_SQL),
     (streams.upsert_listing_snapshots, audits.LOAD_LISTINGS_SQL),
     (streams.stream_class_counts_by_city, audits.STREAM_CLASS_COUNTS_BY_CITY_SQL),
     (streams.stream_description_vocabulary, text_jobs.DESCRIPTION_VOCABULARY_SQL),
