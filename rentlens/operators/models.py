@@ -227,7 +227,3 @@ def platt_sigmoid(margins: DataFrame, margin: str = "margin", label: str = "labe
 
 def sigmoid_probability(margin: Column, a: float, b: float) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(a) * margin + F.lit(b)))
-
-
-def is_finite(x: float | None) -> bool:
-    return x is not None and not math.isnan(x) and not math.isinf(x)

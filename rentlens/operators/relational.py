@@ -1,4 +1,4 @@
-"""Projections, filters and joins used by the recipes."""
+"""Filters, join keys and checked dimension sides used by the recipes."""
 
 from __future__ import annotations
 
@@ -11,15 +11,6 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Select the named columns, a repeated name kept once."""
-    return df.select(*dict.fromkeys(cols))
-
-
-def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.drop(*cols)
-
-
 def exclude_matching(df: DataFrame, col: str, patterns: Sequence[str]) -> DataFrame:
     """Drop rows whose ``col`` contains any pattern (case-sensitive
     substring).  Rows with a null value are kept."""
@@ -30,24 +21,6 @@ def exclude_matching(df: DataFrame, col: str, patterns: Sequence[str]) -> DataFr
     return df.filter(~F.coalesce(hit, F.lit(False)))
 
 
-def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
-    """Rows where ``col`` equals ``value``; nulls go."""
-    return df.filter(F.col(col) == F.lit(value))
-
-
-def complete_cases(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows with a value in every one of ``cols``."""
-    return df.dropna(subset=list(cols))
-
-
-def all_present(cols: Sequence[str]) -> Column:
-    """True when none of ``cols`` is null."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond
-
-
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only after counting the side: a small dimension is
     shipped to every executor, a large one is left to a shuffle join."""
@@ -67,31 +40,3 @@ def require_unique(df: DataFrame, key: str, what: str) -> None:
     if dup:
         shown = ", ".join(repr(r[key]) for r in dup)
         raise ValueError(f"{what}: key {key} repeats for {shown}")
-
-
-def enrich_join(df: DataFrame, dim: DataFrame, left_on: str, right_on: str, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Left outer equi-join to a dimension, the left key kept.  Null keys
-    match each other.  The dimension is broadcast when its size allows."""
-    side = checked_broadcast(dim, max_rows)
-    joined = df.join(side, df[left_on].eqNullSafe(side[right_on]), "left")
-    return joined.drop(side[right_on])
-
-
-def outer_join(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """Full outer equi-join on ``key`` with one key column."""
-    return df.join(other, key, "full")
-
-
-def attach_columns(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """Add ``other``'s columns to ``df`` by key (rows without a match get nulls)."""
-    return df.join(other, key, "left")
-
-
-def rows_in(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose key appears in ``keys``."""
-    return df.join(keys.select(key), key, "left_semi")
-
-
-def rows_not_in(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose key does not appear in ``keys``."""
-    return df.join(keys.select(key), key, "left_anti")

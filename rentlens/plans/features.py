@@ -139,9 +139,10 @@ def features_basic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def features_linear(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Linear recipe: basic cleaning plus room caps, median fills and unit prices."""
-    raw = training_rows(labelled_listings(spark, base_dir), "linear")
-    return prepare_linear(raw).table(raw)
+    """Linear recipe: basic cleaning plus room caps, median fills and unit prices.
+    Listings of the excluded countries count in the deposit mean only."""
+    raw = labelled_listings(spark, base_dir)
+    return prepare_linear(raw).table(training_rows(raw, "linear"))
 
 
 def features_enriched(spark: SparkSession, base_dir: str) -> DataFrame:

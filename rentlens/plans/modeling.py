@@ -122,9 +122,9 @@ def score_logistic(spark: SparkSession, base_dir: str, out_path: str | None = No
 def _linear_tables(raw: DataFrame, train_filter: Column) -> tuple[DataFrame, DataFrame]:
     """Linear recipe fitted on the training rows; returns the cleaned
     training rows and the cleaned table of all rows, both checkpointed."""
-    fit_rows = FE.training_rows(raw.filter(train_filter), "linear")
-    recipe = FE.prepare_linear(fit_rows)
-    return checkpointed(recipe.table(fit_rows)), checkpointed(recipe.table(raw))
+    train_raw = raw.filter(train_filter)
+    recipe = FE.prepare_linear(train_raw)
+    return checkpointed(recipe.table(FE.training_rows(train_raw, "linear"))), checkpointed(recipe.table(raw))
 
 
 def _lasso_design(spark: SparkSession, base_dir: str) -> tuple[DesignEncoder, DataFrame, DataFrame]:

@@ -92,18 +92,6 @@ BASIC_FACTORS = [
     "require_guest_profile_picture", "requires_license", "room_type", "charges_for_extra", "host_acceptance",
     "property_category",
 ]
-LINEAR_FACTORS = [
-    "bed_type", "cancellation_policy", "city_name", "guests_included", "host_identity_verified", "host_is_superhost",
-    "host_response_time", "instant_bookable", "is_location_exact", "require_guest_phone_verification",
-    "require_guest_profile_picture", "requires_license", "room_type", "charges_for_extra", "host_acceptance_rate",
-    "host_response_rate", "property_type", "property_category", "bathrooms", "bedrooms", "beds",
-]
-ENRICHED_FACTORS = [
-    "bed_type", "cancellation_policy", "city_name", "guests_included", "host_identity_verified", "host_is_superhost",
-    "host_response_time", "instant_bookable", "is_location_exact", "require_guest_phone_verification",
-    "require_guest_profile_picture", "requires_license", "room_type", "charges_for_extra", "host_acceptance_rate",
-    "host_response_rate", "property_type", "bathrooms", "bedrooms", "beds", "fare_high",
-]
 
 
 @dataclass
