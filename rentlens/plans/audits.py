@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.money import extract_number
 from rentlens.operators import profile as P
-from rentlens.operators.relational import exclude_matching, fold_key
+from rentlens.operators.relational import checked_broadcast, exclude_matching, fold_key
 from rentlens.plans.recipes import AMENITY_TAGS, EXCLUDED_COUNTRIES, bucket_columns, keyed_cities, tag_columns, with_tag_tokens
 from rentlens.session import work_path
 from rentlens.sources import curate
@@ -137,7 +137,7 @@ def class_balance_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(F.col(LABEL) == "YES").cast("long").alias("yes_rows"),
         F.count_if(F.col(LABEL) == "NO").cast("long").alias("no_rows"),
     )
-    known = F.broadcast(_city_keys(spark, base_dir))
+    known = checked_broadcast(_city_keys(spark, base_dir))
     return counts.join(known, "city_key", "left").select(
         "city_key", "listings", "yes_rows", "no_rows", (F.col("yes_rows") / F.col("listings")).alias("yes_share"),
         F.coalesce("in_cities", F.lit(False)).alias("in_cities"))
@@ -148,7 +148,7 @@ def city_match_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     how many listings use it."""
     counts = listings(spark, base_dir, ["city_name"]).groupBy("city_name").agg(F.count(F.lit(1)).cast("long").alias("listings"))
     keyed = counts.withColumn("city_key", fold_key("city_name"))
-    known = F.broadcast(_city_keys(spark, base_dir))
+    known = checked_broadcast(_city_keys(spark, base_dir))
     return keyed.join(known, "city_key", "left").select(
         "city_name", "city_key", F.coalesce("in_cities", F.lit(False)).alias("matched"), "listings")
 
