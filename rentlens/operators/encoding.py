@@ -3,9 +3,10 @@
 Levels are fitted in one pass (distinct values per factor, a bounded table)
 and sorted the way the models expect: numbers numerically, booleans false
 before true, text by code point.  A fitted encoder turns a table into plain
-numeric design columns with the first level of each factor dropped; a value
-the encoder never saw gives null in every indicator of that factor, so the
-row is left unscored rather than silently mapped to the base level.
+numeric design columns with the first level of each factor dropped.  What a
+value that the encoder never saw means is up to the model: linear scores and
+design tables leave it null, trees give it a position of its own, and one-hot
+vectors none of the factor's indicators.
 """
 
 from __future__ import annotations
@@ -20,10 +21,6 @@ from pyspark.sql import types as T
 
 from rentlens.session import checkpointed
 
-# Factors with more levels than this are refused: their indicators would not
-# fit in a model row.
-MAX_LEVELS = 20_000
-
 
 def level_text(df: DataFrame, name: str) -> Column:
     """A factor value as text: booleans ``true``/``false``, whole numbers
@@ -45,21 +42,19 @@ def _sort_key(df: DataFrame, name: str) -> Column:
     return F.lit(None).cast("double")
 
 
-def fit_levels(df: DataFrame, factors: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """Sorted distinct non-null levels of each factor, in one pass."""
+def fit_levels(df: DataFrame, factors: Sequence[str]) -> dict[str, list[str]]:
+    """Sorted distinct non-null levels of each factor, in one pass. They come to
+    the driver, as do the coefficients that a model has for each of them."""
     if not factors:
         return {}
     pairs = F.array(*[
         F.struct(F.lit(c).alias("f"), level_text(df, c).alias("level"), _sort_key(df, c).alias("k")) for c in factors
     ])
     levels = df.select(F.inline(pairs)).filter(F.col("level").isNotNull()).distinct()
-    rows = levels.limit(max_levels * len(factors) + 1).collect()
+    rows = levels.collect()
     out: dict[str, list[tuple]] = {c: [] for c in factors}
     for r in rows:
         out[r["f"]].append((r["k"], r["level"]))
-    for c, vals in out.items():
-        if len(vals) > max_levels:
-            raise ValueError(f"factor {c} has more than {max_levels} levels")
     return {c: [lv for _, lv in sorted(vals, key=lambda kv: (kv[0] if kv[0] is not None else 0.0, kv[1].encode("utf-8")))]
             for c, vals in out.items()}
 
@@ -108,18 +103,27 @@ class DesignEncoder:
                 out.append(F.col(f).cast("double"))
         return out
 
-    def slot_of_level(self, f: str) -> dict[str, int]:
-        """One-hot slot of each level: level j >= 1 takes slot j - 1 and the
-        first level takes the last slot, which the encoder drops."""
-        levels = self.factors[f]
-        return {lv: (j - 1 if j else len(levels) - 1) for j, lv in enumerate(levels)}
+    def with_codes(self, df: DataFrame) -> DataFrame:
+        """Add ``_c_<factor>`` for each factor: the 0-based position of its
+        level, the number of levels for a value never seen in fitting, null for
+        null. Levels are looked up by hash, however many there are."""
+        from pyspark.ml.feature import StringIndexerModel
 
-    def index_column(self, df: DataFrame, f: str) -> Column:
-        """Slot of the factor's level as a double; null for null or unseen
-        values."""
-        slots = self.slot_of_level(f)
-        lookup = F.create_map(*[x for lv, j in slots.items() for x in (F.lit(lv), F.lit(float(j)))])
-        return F.element_at(lookup, level_text(df, f)).alias(f"_i_{f}")
+        facs = [f for f in self.factor_order if f in self.factors]
+        if not facs:
+            return df
+        lookup = StringIndexerModel.from_arrays_of_labels(
+            [self.factors[f] for f in facs], inputCols=[f"_t_{f}" for f in facs], outputCols=[f"_k_{f}" for f in facs], handleInvalid="keep")
+        coded = lookup.transform(df.withColumns({f"_t_{f}": level_text(df, f) for f in facs}))
+        return coded.withColumns({f"_c_{f}": F.when(F.col(f"_t_{f}").isNotNull(), F.col(f"_k_{f}")) for f in facs}).drop(
+            *[f"{kind}{f}" for f in facs for kind in ("_t_", "_k_")])
+
+    def _slot(self, f: str) -> Column:
+        """One-hot slot over ``with_codes``: level j >= 1 takes slot j - 1. The
+        first level takes the last slot, which the encoder drops, and so does an
+        unseen level: it has none of the indicators."""
+        code, n = F.col(f"_c_{f}"), len(self.factors[f])
+        return F.when((code == 0) | (code >= n), F.lit(float(max(n - 1, 0)))).otherwise(code - 1)
 
     def indexed(self, df: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
         """``keep``, numbers as doubles and each factor as its one-hot slot
@@ -128,8 +132,8 @@ class DesignEncoder:
         under many derived columns makes Catalyst's constraint inference
         grow combinatorially."""
         facs = [f for f in self.factor_order if f in self.factors]
-        return df.select(*keep, *[F.col(f).cast("double").alias(f"_n_{f}") for f in self.numeric],
-                         *[self.index_column(df, f) for f in facs])
+        return self.with_codes(df).select(*keep, *[F.col(f).cast("double").alias(f"_n_{f}") for f in self.numeric],
+                                          *[self._slot(f).alias(f"_i_{f}") for f in facs])
 
     def complete_rows(self, indexed: DataFrame) -> DataFrame:
         facs = [f for f in self.factor_order if f in self.factors]
@@ -156,36 +160,35 @@ class DesignEncoder:
         checkpoint of the index table."""
         return self.to_vectors(self.complete_rows(checkpointed(self.indexed(df, keep))), keep, out)
 
-    def ordered_codes(self, df: DataFrame, keep: Sequence[str] = ("id",), out: str = "features") -> DataFrame:
-        """Complete rows as ``keep`` plus a dense vector in ``factor_order``
-        with each factor as its 0-based level position (ordered codes, for
-        tree models).  The coded table is checkpointed before incomplete
-        rows are dropped."""
+    def ordered_codes(self, df: DataFrame, keep: Sequence[str] = ("id",), out: str = "features", complete: bool = True) -> DataFrame:
+        """``keep`` plus a dense vector in ``factor_order`` with each factor as
+        its 0-based level position (ordered codes, for tree models); unseen
+        levels share the position after the last.  With ``complete``, the coded
+        table is checkpointed and incomplete rows are dropped; otherwise all
+        rows stay and the column ``complete`` tells them apart."""
         from pyspark.ml.feature import VectorAssembler
 
-        cols = []
-        for f in self.factor_order:
-            if f in self.factors:
-                lookup = F.create_map(*[x for j, lv in enumerate(self.factors[f]) for x in (F.lit(lv), F.lit(float(j)))])
-                cols.append(F.element_at(lookup, level_text(df, f)).alias(f"_c_{f}"))
-            else:
-                cols.append(F.col(f).cast("double").alias(f"_c_{f}"))
-        staged = checkpointed(df.select(*keep, *cols)).dropna(subset=[f"_c_{f}" for f in self.factor_order])
-        return VectorAssembler(inputCols=[f"_c_{f}" for f in self.factor_order], outputCol=out).transform(staged).select(*keep, out)
-
-    def margin(self, df: DataFrame, coefficients: Sequence[float], intercept: float) -> Column:
-        """Linear predictor of a model fitted on ``vectors``: one term per
-        number and one level lookup per factor (base level 0); null when a
-        value is null or unseen."""
+        parts = [F.col(f"_c_{f}") if f in self.factors else F.col(f).cast("double").alias(f"_c_{f}") for f in self.factor_order]
+        names = [f"_c_{f}" for f in self.factor_order]
+        staged = self.with_codes(df).select(*keep, *parts)
+        if complete:
+            staged = checkpointed(staged).dropna(subset=names)
+        whole = F.lit(True)
+        for name in names:
+            whole = whole & F.col(name).isNotNull()
+        vectors = VectorAssembler(inputCols=names, outputCol=out, handleInvalid="keep").transform(staged.withColumn("complete", whole))
+        return vectors.select(*keep, out, *([] if complete else ["complete"]))
+
+    def margin(self, coefficients: Sequence[float], intercept: float) -> Column:
+        """Linear predictor, over ``with_codes``, of a model fitted on
+        ``vectors``: null when a value is null or its level unseen."""
         total = F.lit(float(intercept))
         k = 0
         for f in self.factor_order:
             if f in self.factors:
-                levels = self.factors[f]
-                coefs = [0.0] + [float(c) for c in coefficients[k:k + len(levels) - 1]]
-                k += len(levels) - 1
-                lookup = F.create_map(*[x for lv, c in zip(levels, coefs) for x in (F.lit(lv), F.lit(c))])
-                total = total + F.element_at(lookup, level_text(df, f))
+                slopes = [0.0, *map(float, coefficients[k:k + len(self.factors[f]) - 1])]
+                k += len(slopes) - 1
+                total = total + F.get(F.array(*map(F.lit, slopes)), F.col(f"_c_{f}").cast("int"))
             else:
                 total = total + F.lit(float(coefficients[k])) * F.col(f).cast("double")
                 k += 1

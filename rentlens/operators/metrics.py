@@ -3,8 +3,7 @@
 Confusion counts are one distributed aggregation (four conditional counts,
 grouped by whatever the report needs, e.g. the split or the grid value);
 everything else is arithmetic on those counts.  The exact binomial interval
-and tail probabilities are evaluated from the counts alone with the
-regularised incomplete beta function, so they cost nothing at any scale.
+and tail probabilities are sums of binomial terms and need the counts alone.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,75 +63,34 @@ def accuracy(df: DataFrame, pred: str, label: str) -> float | None:
 # --------------------------------------------------- exact binomial helpers
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny, eps = 1e-300, 1e-15
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
-
-
-def beta_cdf(x: float, a: float, b: float) -> float:
-    """Regularised incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(ln_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
-
-
-def beta_quantile(q: float, a: float, b: float) -> float:
-    """Inverse of ``beta_cdf`` by bisection (monotone, 200 halvings)."""
-    lo, hi = 0.0, 1.0
-    for _ in range(200):
-        mid = (lo + hi) / 2.0
-        if beta_cdf(mid, a, b) < q:
-            lo = mid
-        else:
-            hi = mid
-    return (lo + hi) / 2.0
-
-
 def binomial_upper_tail(k: int, n: int, p: float) -> float:
-    """P(X >= k) for X ~ Binomial(n, p)."""
-    if k <= 0:
-        return 1.0
-    if k > n:
-        return 0.0
-    return beta_cdf(p, k, n - k + 1)
+    """P(X >= k) for X ~ Binomial(n, p): the sum of the probabilities of k, k + 1
+    and so on, as far as they count. Below the mean, failures are counted."""
+    if k <= 0 or k > n or p <= 0.0 or p >= 1.0:
+        return float(k <= 0 or (k <= n and p >= 1.0))
+    if k <= n * p:
+        return 1.0 - binomial_upper_tail(n - k + 1, n, 1.0 - p)
+    first = math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1) + k * math.log(p) + (n - k) * math.log1p(-p)
+    x = np.arange(k, min(n, k + 100 + int(40 * math.sqrt(n * p * (1.0 - p)))), dtype=float)
+    later = np.cumsum(np.log((n - x) / (x + 1.0)) + math.log(p / (1.0 - p)))
+    return math.exp(first) * (1.0 + float(np.exp(later).sum()))
+
+
+def _share_with_tail(tail: float, k: int, n: int) -> float:
+    """The success share at which k or more of n succeed with chance ``tail``."""
+    low, high = 0.0, 1.0
+    for _ in range(60):
+        middle = (low + high) / 2.0
+        low, high = (middle, high) if binomial_upper_tail(k, n, middle) < tail else (low, middle)
+    return (low + high) / 2.0
 
 
 def exact_interval(k: int, n: int, level: float = 0.95) -> tuple[float | None, float | None]:
     """Clopper-Pearson two-sided interval for k successes in n trials."""
     if n == 0:
         return None, None
-    alpha = 1.0 - level
-    lower = 0.0 if k == 0 else beta_quantile(alpha / 2.0, k, n - k + 1)
-    upper = 1.0 if k == n else beta_quantile(1.0 - alpha / 2.0, k + 1, n - k)
-    return lower, upper
+    half = (1.0 - level) / 2.0
+    return (0.0 if k == 0 else _share_with_tail(half, k, n)), (1.0 if k == n else _share_with_tail(1.0 - half, k + 1, n))
 
 
 def _div(a: float, b: float) -> float | None:

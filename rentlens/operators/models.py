@@ -67,13 +67,15 @@ class LinearScore:
     coefficients: list[float]
     intercept: float
 
-    def margin(self, df: DataFrame) -> Column:
-        """Linear predictor; null when a feature is null or a level unseen."""
-        return self.encoder.margin(df, self.coefficients, self.intercept)
+    def probability(self) -> Column:
+        """Logistic probability of YES over the encoder's ``with_codes``; null
+        when a feature is null or a level unseen."""
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.encoder.margin(self.coefficients, self.intercept)))
 
-    def probability(self, df: DataFrame) -> Column:
-        """Logistic probability of YES."""
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin(df)))
+    def scored(self, df: DataFrame, out: str = "probability") -> DataFrame:
+        """``df`` with the probability of YES as ``out``."""
+        coded = self.encoder.with_codes(df)
+        return coded.withColumn(out, self.probability()).select(*df.columns, out)
 
     def nonzero(self) -> int:
         return sum(1 for c in self.coefficients if c != 0.0)
@@ -141,6 +143,15 @@ def lambda_max(vectors: DataFrame) -> float:
 
 # ------------------------------------------------------------------ forests
 
+# Partitions of a forest's training table. Bootstrap samples are drawn by
+# partition and row order, so both are fixed for a seed to repeat a forest.
+FOREST_PARTITIONS = 32
+
+
+def forest_rows(df: DataFrame, key: str = "id", partitions: int = FOREST_PARTITIONS) -> DataFrame:
+    """``df`` checkpointed in an order that depends on its keys alone."""
+    return checkpointed(df.repartition(partitions, key).sortWithinPartitions(key))
+
 
 def random_forest(trees: int = 500, mtry: int | str = 13, seed: int = 1, max_depth: int = 20,
                   min_instances: int = 5, max_bins: int = 64, node_memory_mb: int = 2048) -> RandomForestClassifier:

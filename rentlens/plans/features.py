@@ -9,7 +9,7 @@ recipes fitted on, and applied to, the labelled listings.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,10 +32,10 @@ def label_value() -> Column:
 
 @dataclass
 class Recipe:
-    """A fitted recipe: the feature list, which of them are factors, and
+    """A fitted recipe: what it learnt, the feature list, which of them are factors, and
     the function that cleans a raw listing table."""
 
-    name: str
+    fitted: R.FittedRecipe
     features: list[str]
     factors: list[str]
     apply: Callable[[DataFrame], DataFrame]
@@ -81,35 +81,36 @@ ENRICHED_COLUMNS = _distinct([
 FULL_FEATURES = _distinct(R.FOREST_FEATURES)
 
 
+def fitted_recipe(fitted: R.FittedRecipe, cities_keyed: DataFrame | None = None, stop_words: Sequence[str] = ()) -> Recipe:
+    """The recipe that cleans listings with what ``fitted`` has learnt."""
+    if fitted.name == "basic":
+        return Recipe(fitted, R.BASIC_FEATURES, BASIC_MODEL_FACTORS, lambda df: R.apply_basic(df, fitted, filter_countries=False))
+    if fitted.name == "linear":
+        return Recipe(fitted, LINEAR_COLUMNS, LINEAR_MODEL_FACTORS, lambda df: R.apply_linear(df, fitted, filter_countries=False))
+    by_key = lambda df: df.withColumn("city_name", F.col("city_key"))
+    if fitted.name == "enriched":
+        return Recipe(fitted, ENRICHED_COLUMNS, ENRICHED_MODEL_FACTORS, lambda df: by_key(R.apply_enriched(df, fitted, cities_keyed)))
+    return Recipe(fitted, FULL_FEATURES, FOREST_FACTORS,
+                  lambda df: by_key(R.apply_full(df, fitted, cities_keyed, with_text=True, stop_words=list(stop_words))))
+
+
 def prepare_basic(train_raw: DataFrame) -> Recipe:
-    fitted = R.fit_basic(train_raw)
-    return Recipe("basic", R.BASIC_FEATURES, BASIC_MODEL_FACTORS, lambda df: R.apply_basic(df, fitted, filter_countries=False))
+    return fitted_recipe(R.fit_basic(train_raw))
 
 
 def prepare_linear(train_raw: DataFrame) -> Recipe:
-    fitted = R.fit_linear(train_raw)
-    return Recipe("linear", LINEAR_COLUMNS, LINEAR_MODEL_FACTORS, lambda df: R.apply_linear(df, fitted, filter_countries=False))
+    return fitted_recipe(R.fit_linear(train_raw))
 
 
 def prepare_enriched(train_raw: DataFrame, cities_keyed: DataFrame) -> Recipe:
-    fitted = R.fit_enriched(train_raw, cities_keyed)
-
-    def apply(df: DataFrame) -> DataFrame:
-        return R.apply_enriched(df, fitted, cities_keyed).withColumn("city_name", F.col("city_key"))
-
-    return Recipe("enriched", ENRICHED_COLUMNS, ENRICHED_MODEL_FACTORS, apply)
+    return fitted_recipe(R.fit_enriched(train_raw, cities_keyed), cities_keyed)
 
 
 def prepare_full(train_raw: DataFrame, cities_keyed: DataFrame, stop_words: list[str], lexicon: DataFrame,
                  max_terms: int = 500) -> Recipe:
     fitted = R.fit_full(train_raw, cities_keyed)
     R.fit_description_sentiment(train_raw, stop_words, lexicon, fitted, max_terms)
-
-    def apply(df: DataFrame) -> DataFrame:
-        out = R.apply_full(df, fitted, cities_keyed, with_text=True, stop_words=stop_words)
-        return out.withColumn("city_name", F.col("city_key"))
-
-    return Recipe("full", FULL_FEATURES, FOREST_FACTORS, apply)
+    return fitted_recipe(fitted, cities_keyed, stop_words)
 
 
 def training_rows(raw: DataFrame, recipe_name: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Market reports: how prices move, compare and relate to wages, and how
-ratings differ with the size of the host.
+ratings differ with the size of the host; and the check that keeps impossible
+snapshots out of all of them.
 
 Cities are named by ``place_key``. Medians are exact; where a row needs the
 median of its peers, prices are counted per group first, so a group costs its
@@ -15,6 +16,7 @@ from rentlens.functions.money import extract_number
 from rentlens.functions.numeric import text_length, unit_price
 from rentlens.operators.impute import fill, fit_statistics, median_of
 from rentlens.plans.cleaning import PRICE_FEATURES_SQL
+from rentlens.session import work_path
 from rentlens.sources.schemas import LABEL
 from rentlens.sources.tables import LATEST_LISTINGS_SQL as _LATEST
 from rentlens.sources.tables import listings, read_table
@@ -145,3 +147,37 @@ SELECT c.city, count(l.city_key) AS listings, count(per_person) AS priced, media
   count(*) FILTER (WHERE label = 'YES') / nullif(count(*) FILTER (WHERE label IN ('YES', 'NO')), 0) AS yes_share
 FROM cities c LEFT JOIN l ON lower(trim(c.city)) = l.city_key GROUP BY c.city
 """
+
+
+# Facts that no listing can have, by the name of the rule that they break.
+IMPOSSIBLE = {
+    "nights": "minimum_nights > maximum_nights",
+    "availability": "availability_30 > availability_60",
+    "review": "first_review < host_since",
+    "future": "greatest(host_since, first_review) > cast(last_scraped as date)",
+}
+
+QUARANTINE_LISTINGS_SQL = """
+WITH snapshots AS (SELECT DISTINCT * FROM listings)
+SELECT id, last_scraped, 'nights' AS rule FROM snapshots WHERE minimum_nights > maximum_nights
+UNION ALL SELECT id, last_scraped, 'availability' FROM snapshots WHERE availability_30 > availability_60
+UNION ALL SELECT id, last_scraped, 'review' FROM snapshots WHERE first_review < host_since
+UNION ALL SELECT id, last_scraped, 'future' FROM snapshots
+WHERE host_since > CAST(last_scraped AS DATE) OR first_review > CAST(last_scraped AS DATE)
+"""
+
+
+def quarantine_listings(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Check every landed snapshot for impossible facts. One pass writes sound
+    snapshots to ``verdict=passed`` and the others, with their broken ``rules``,
+    to ``verdict=quarantined``; ``report`` counts both and each rule. Returns a
+    row for each snapshot and rule that it breaks."""
+    rules = F.array_compact(F.array(*[F.when(F.expr(broken), name) for name, broken in IMPOSSIBLE.items()]))
+    snapshots = read_table(spark, base_dir, "listings").dropDuplicates(["id", "last_scraped"]).withColumn("rules", rules)
+    checked = snapshots.withColumn("verdict", F.when(F.size("rules") == 0, "passed").otherwise("quarantined"))
+    path = out_path or work_path(spark, "quarantine", unique=True)
+    checked.write.partitionBy("verdict").parquet(f"{path}/snapshots")
+    written = spark.read.schema(checked.schema).parquet(f"{path}/snapshots")
+    counted = written.select(F.explode(F.concat(F.array("verdict"), "rules")).alias("outcome"))
+    counted.groupBy("outcome").agg(F.count("*").alias("snapshots")).write.parquet(f"{path}/report")
+    return written.select("id", "last_scraped", F.explode("rules").alias("rule"))

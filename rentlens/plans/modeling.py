@@ -10,7 +10,6 @@ sweep; predictions for all grid points are counted in one aggregation.
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Sequence
 
@@ -25,22 +24,23 @@ from rentlens.operators.sampling import assign_folds, holdout_split
 from rentlens.plans import features as FE
 from rentlens.plans import recipes as R
 from rentlens.session import checkpointed, work_path
-from rentlens.sources.schemas import LABEL
+from rentlens.sources.schemas import LABEL, SCORING_COLUMNS
 from rentlens.sources.tables import labelled_listings, listings, scoring_listings
 
-log = logging.getLogger(__name__)
-
 SPLIT_SEED = 1
 TRAIN_FRACTION = 0.7
 FOLD_SEED = 1
 
+# What the basic recipe reads: no long texts.
+BASIC_INPUTS = [c for c in SCORING_COLUMNS if c not in ("description", "house_rules", "amenities")]
+
 # Penalty grid of the lasso and ridge sweeps: 100 values from 0.1 to 0.0001.
 LAMBDA_GRID = [10 ** (-1 - 3 * (i - 1) / 99) for i in range(1, 101)]
 
 
-def split_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+def split_listings(spark: SparkSession, base_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Labelled listings with their holdout ``split``, persisted."""
-    return M.persist(holdout_split(labelled_listings(spark, base_dir), "id", TRAIN_FRACTION, SPLIT_SEED))
+    return M.persist(holdout_split(labelled_listings(spark, base_dir, columns), "id", TRAIN_FRACTION, SPLIT_SEED))
 
 
 def holdout_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,37 +65,65 @@ def _with_split(table: DataFrame, raw: DataFrame, col: str = "split") -> DataFra
 # ----------------------------------------------------------- basic logistic
 
 
-def _basic_model(train_raw: DataFrame) -> tuple[FE.Recipe, M.LinearScore]:
+def _basic_model(train_raw: DataFrame) -> tuple[FE.Recipe, DesignEncoder, M.LinearScore]:
     """Basic recipe, levels and unpenalised logistic fit on training rows
     outside the excluded countries."""
     fit_rows = FE.training_rows(train_raw, "basic")
     recipe = FE.prepare_basic(fit_rows)
     table = checkpointed(recipe.table(fit_rows))
     encoder = DesignEncoder.fit(table, recipe.features, recipe.factors)
-    return recipe, M.fit_logistic(M.training_vectors(table, encoder), encoder)
+    return recipe, encoder, M.fit_logistic(M.training_vectors(table, encoder), encoder)
+
+
+def _basic_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both sides of the holdout split with the basic model's ``probability``."""
+    raw = split_listings(spark, base_dir, BASIC_INPUTS)
+    recipe, _, score = _basic_model(raw.filter(F.col("split") == "train"))
+    return score.scored(_with_split(recipe.table(raw), raw))
+
+
+def calibration_by_decile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The basic logistic model's validation probabilities against the observed
+    share of perfect ratings, in ten groups of equal size by probability.
+
+    Rows are sorted over many tasks; the few row counts of the tasks turn places
+    within a task into places overall."""
+    scored = _basic_scores(spark, base_dir).where("split = 'validation' and probability is not null").select("id", "probability", LABEL)
+    placed = checkpointed(scored.repartitionByRange("probability", "id").sortWithinPartitions("probability", "id").select(
+        "*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("place")))
+    before, total = [], 0
+    for part, n in sorted(placed.groupBy("part").count().collect()):
+        before.append((part, total))
+        total += n
+    size, larger = divmod(total, 10)
+    cut = larger * (size + 1)
+    starts = spark.createDataFrame(before, "part int, before long")
+    at = F.col("place") + F.col("before")
+    decile = F.when(at < cut, F.floor(at / (size + 1))).otherwise(larger + F.floor((at - cut) / max(size, 1)))
+    return placed.join(F.broadcast(starts), "part").groupBy((decile + 1).cast("int").alias("decile")).agg(
+        F.count("*").alias("listings"), F.min("probability").alias("min_probability"), F.avg("probability").alias("mean_probability"),
+        F.max("probability").alias("max_probability"), F.count_if(F.col(LABEL) == "YES").alias("yes_rows"),
+        F.avg((F.col(LABEL) == "YES").cast("double")).alias("yes_share"))
 
 
 def basic_holdout_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accuracy, TPR and FPR of the basic logistic model on both sides of
     the holdout split, at cutoff 0.5."""
-    raw = split_listings(spark, base_dir)
-    recipe, score = _basic_model(raw.filter(F.col("split") == "train"))
-    table = _with_split(recipe.table(raw), raw)
-    scored = table.withColumn("prediction", MX.classify(score.probability(table), 0.5))
+    scored = _basic_scores(spark, base_dir).withColumn("prediction", MX.classify(F.col("probability"), 0.5))
     return _report(scored, ["split"]).select(
         "split", "rows", "unscored", "tp", "tn", "fp", "fn", "accuracy", "tpr", "fpr")
 
 
-def _scoring_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
-    recipe, score = _basic_model(labelled_listings(spark, base_dir))
-    table = recipe.table(scoring_listings(spark, base_dir))
-    return table.select("id", score.probability(table).alias("probability"))
+def logistic_model(spark: SparkSession, base_dir: str) -> tuple[FE.Recipe, DesignEncoder, M.LinearScore]:
+    """The basic logistic model fitted on all labelled listings."""
+    return _basic_model(labelled_listings(spark, base_dir, BASIC_INPUTS))
 
 
 def logistic_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
     """P(YES) of every scoring listing under the basic logistic model fitted
     on all labelled listings; null with a null feature or an unseen level."""
-    return _scoring_probabilities(spark, base_dir)
+    recipe, _, score = logistic_model(spark, base_dir)
+    return score.scored(recipe.table(scoring_listings(spark, base_dir, BASIC_INPUTS))).select("id", "probability")
 
 
 def write_predictions(df: DataFrame, path: str) -> DataFrame:
@@ -106,13 +134,13 @@ def write_predictions(df: DataFrame, path: str) -> DataFrame:
 
 def score_logistic(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Classify every scoring listing at cutoff 0.5 with the basic logistic
-    model, write the predictions with ids, and log how many got none."""
-    probs = _scoring_probabilities(spark, base_dir)
+    model and write the predictions with ids; the report beside them says how
+    many listings got none."""
+    probs = logistic_probabilities(spark, base_dir)
     preds = probs.select("id", MX.classify(F.col("probability"), 0.5).alias("prediction"))
     path = out_path or work_path(spark, "predictions", "logistic", unique=True)
     written = write_predictions(preds, path)
-    missing = written.filter(F.col("prediction").isNull()).count()
-    log.info("logistic predictions written to %s; %d listings without a prediction", path, missing)
+    written.agg(F.count("*").alias("listings"), F.count_if(F.col("prediction").isNull()).alias("without_prediction")).write.parquet(f"{path}-report")
     return written
 
 
@@ -143,9 +171,10 @@ def _penalty_sweep(spark: SparkSession, base_dir: str, elastic_net: float, with_
     maps = [{estimator.regParam: lam, estimator.elasticNetParam: elastic_net} for lam in LAMBDA_GRID]
     scores = [M.linear_score(m, encoder) for m in M.fit_many(estimator, maps, data)]
     # One pass over validation rows counts the hits of every grid point.
+    valid = encoder.with_codes(valid)
     aggs = []
     for i, s in enumerate(scores):
-        pred = MX.classify(s.probability(valid), 0.5)
+        pred = MX.classify(s.probability(), 0.5)
         aggs += [F.count_if(pred == F.col(LABEL)).alias(f"h{i}"), F.count_if(pred.isNotNull()).alias(f"n{i}")]
     r = valid.agg(*aggs).first()
     rows = []
@@ -209,7 +238,7 @@ def logistic_cv_comparison(spark: SparkSession, base_dir: str, k: int = 10) -> D
         for model_name, feats in FORMULAS.items():
             encoder = DesignEncoder.fit(train_table, feats, FE.LINEAR_MODEL_FACTORS)
             score = M.fit_logistic(M.training_vectors(train_table, encoder), encoder)
-            scored = held.withColumn("prediction", MX.classify(score.probability(held), 0.5))
+            scored = score.scored(held).withColumn("prediction", MX.classify(F.col("probability"), 0.5))
             c = MX.confusion_counts(scored, "prediction", LABEL).first()
             tp, tn, fp, fn = c["tp"], c["tn"], c["fp"], c["fn"]
             rows.append((model_name, fold, MX._div(tp + tn, tp + tn + fp + fn), MX._div(tp, tp + fn), MX._div(tn, tn + fp)))
@@ -230,8 +259,7 @@ def logistic_holdout_report(spark: SparkSession, base_dir: str, cutoff: float =
     train_table, table = _linear_tables(raw, F.col("split") == "train")
     encoder = DesignEncoder.fit(train_table, R.FORMULA_2, FE.LINEAR_MODEL_FACTORS)
     score = M.fit_logistic(M.training_vectors(train_table, encoder), encoder)
-    table = _with_split(table, raw)
-    scored = table.withColumn("prediction", MX.classify(score.probability(table), cutoff))
+    scored = score.scored(_with_split(table, raw)).withColumn("prediction", MX.classify(F.col("probability"), cutoff))
     counts = MX.confusion_counts(scored, "prediction", LABEL, ["split"]).collect()
     cols = ["accuracy", "kappa", "accuracy_lower", "accuracy_upper", "no_information_rate", "accuracy_p_value",
             "mcnemar_p_value", "sensitivity", "specificity", "precision", "npv", "f1", "prevalence", "detection_rate",

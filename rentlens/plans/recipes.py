@@ -367,6 +367,7 @@ def apply_basic(df: DataFrame, fitted: FittedRecipe, filter_countries: bool = Tr
         "guests_included": positive_flag("guests_included"),
         "host_response": rate_bucket("host_response_rate"),
         "host_response_time": response_bucket("host_response_time"),
+        "city_name": fold_key("city_name"),
         "price": extract_number("price"),
         "bedrooms": fill(F.col("bedrooms"), fitted.get("bedrooms", "median")),
         "beds": fill(F.col("beds"), fitted.get("beds", "median")),
@@ -407,6 +408,7 @@ def apply_linear(df: DataFrame, fitted: FittedRecipe, filter_countries: bool = T
         "guests_included": positive_flag("guests_included"),
         "host_response_rate": rate_bucket("host_response_rate"),
         "host_response_time": response_bucket("host_response_time"),
+        "city_name": fold_key("city_name"),
         "_price": extract_number("price"),
         "bedrooms": fill(caps["bedrooms"], fitted.get("bedrooms", "median")),
         "beds": fill(caps["beds"], fitted.get("beds", "median")),

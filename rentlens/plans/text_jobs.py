@@ -3,12 +3,13 @@ vocabularies, top terms, term matrices, polarity and emotion counts."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.operators import text as X
 from rentlens.operators.relational import fold_key
-from rentlens.operators.sketches import heavy_hitters
 from rentlens.sources.schemas import LABEL
 from rentlens.sources.tables import LATEST_LISTINGS_SQL as _LATEST
 from rentlens.sources.tables import listings, read_table
@@ -114,16 +115,21 @@ def emotion_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def approx_top_terms(spark: SparkSession, base_dir: str, support: float = 0.001, error: float = 0.0005) -> DataFrame:
-    """Frequent description terms from per-task Misra-Gries summaries.
+# Counters of the frequent-terms sketch: a count is off by at most 3.5 / 65,536 of all terms.
+TOP_TERM_COUNTERS = 65_536
 
-    The summary is sized for half the stated error, and a term is
-    reported from three quarters of the support, which gives: every term
-    above ``support`` is reported, estimates are within ``error``, and no
-    reported term is below ``support - error``."""
-    toks = _tokens(spark, base_dir, "description")
-    terms = toks.select(F.explode("tokens").alias("term"))
-    return heavy_hitters(terms, support - error / 2.0, error / 2.0)
+
+def approx_top_terms(spark: SparkSession, base_dir: str, support: float = 0.001, error: float = 0.0005) -> DataFrame:
+    """Frequent description terms from one sketch of bounded size.
+
+    A term is reported from half the error below the support on, so every term
+    above ``support`` is, and none below ``support - error``. No more terms than
+    the sketch is asked for can have such a share."""
+    least = support - error / 2.0
+    terms = _tokens(spark, base_dir, "description").select(F.explode("tokens").alias("term"))
+    top = terms.agg(F.count("*").alias("n"), F.expr(f"approx_top_k(term, {math.ceil(1.0 / least) + 1}, {TOP_TERM_COUNTERS})").alias("top"))
+    return top.select("n", F.inline("top")).where(F.col("count") >= F.col("n") * least).select(
+        F.col("item").alias("term"), F.col("count").cast("double").alias("estimated_count"))
 
 
 def approx_distinct_terms_by_city(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -9,26 +9,12 @@ from pyspark.sql import functions as F
 
 from rentlens.operators import metrics as MX
 from rentlens.operators.relational import fold_key
-from rentlens.operators.text import stop_word_list, tokenize_text
-from rentlens.sources.schemas import LABEL, LISTING_COLUMNS, SCORING_COLUMNS
-from rentlens.sources.tables import labelled_listings, read_table
-from rentlens.streaming.snapshots import (
-    StreamPaths,
-    _payload_schema,
-    changes,
-    read_log,
-    run_to_end,
-    snapshot_stream,
-)
-
-
-def current_rows(spark: SparkSession, paths: StreamPaths, table: str = "listings") -> DataFrame:
-    """The newest logged row of every id, all columns as landed."""
-    columns = LISTING_COLUMNS if table == "listings" else SCORING_COLUMNS
-    rest = [c for c in columns if c != "id"]
-    log = read_log(spark, paths, _payload_schema(rest, table)).filter(F.col("sign") > 0)
-    newest = log.groupBy("id").agg(F.max_by(F.struct(*rest), F.col("order_key")).alias("r"))
-    return newest.select("id", *[F.col(f"r.{c}").alias(c) for c in rest])
+from rentlens.operators.text import build_vocabulary, stop_word_list, tokenize_text
+from rentlens.plans.modeling import BASIC_INPUTS, logistic_model
+from rentlens.plans.saved_models import load_model, save_model
+from rentlens.sources.schemas import LABEL, LISTING_COLUMNS
+from rentlens.sources.tables import is_labelled, read_table
+from rentlens.streaming.snapshots import StreamPaths, finished, merge_to_end, snapshot_stream
 
 
 def upsert_listing_snapshots(spark: SparkSession, base_dir: str, paths: StreamPaths | None = None,
@@ -37,26 +23,18 @@ def upsert_listing_snapshots(spark: SparkSession, base_dir: str, paths: StreamPa
     a snapshot replaces the stored row only when it was scraped later."""
     stream = stream if stream is not None else snapshot_stream(spark, base_dir, "listings")
     paths = paths or StreamPaths.fresh(spark, "upsert_listing_snapshots")
-    rest = [c for c in LISTING_COLUMNS if c != "id"]
-    run_to_end(changes(stream, F.struct(*rest), retract=False), paths, "upsert_listing_snapshots")
-    return current_rows(spark, paths, "listings")
+    return merge_to_end(stream.select(*LISTING_COLUMNS), paths, "upsert_listing_snapshots")
 
 
 def stream_class_counts_by_city(spark: SparkSession, base_dir: str, paths: StreamPaths | None = None,
                                 stream: DataFrame | None = None) -> DataFrame:
     """Per-city counts of YES and NO listings, each listing counted by its
-    newest snapshot; a replaced snapshot's contribution is retracted."""
+    newest snapshot alone."""
     stream = stream if stream is not None else snapshot_stream(spark, base_dir, "listings")
     paths = paths or StreamPaths.fresh(spark, "stream_class_counts_by_city")
-    payload = F.struct(fold_key("city_name").alias("city_key"), F.col(LABEL).alias(LABEL))
-    run_to_end(changes(stream, payload, retract=True), paths, "stream_class_counts_by_city")
-    log = read_log(spark, paths, f"city_key string, {LABEL} string").filter(F.col(LABEL).isin("YES", "NO"))
-    counts = log.groupBy("city_key").agg(
-        F.sum("sign").cast("long").alias("listings"),
-        F.sum(F.when(F.col(LABEL) == "YES", F.col("sign")).otherwise(0)).cast("long").alias("yes_rows"),
-        F.sum(F.when(F.col(LABEL) == "NO", F.col("sign")).otherwise(0)).cast("long").alias("no_rows"),
-    )
-    return counts.filter(F.col("listings") != 0)
+    kept = merge_to_end(stream.select("id", "last_scraped", fold_key("city_name").alias("city_key"), LABEL), paths, "stream_class_counts_by_city")
+    return kept.filter(is_labelled()).groupBy("city_key").agg(
+        F.count("*").alias("listings"), F.count_if(F.col(LABEL) == "YES").alias("yes_rows"), F.count_if(F.col(LABEL) == "NO").alias("no_rows"))
 
 
 def stream_description_vocabulary(spark: SparkSession, base_dir: str, paths: StreamPaths | None = None,
@@ -66,32 +44,21 @@ def stream_description_vocabulary(spark: SparkSession, base_dir: str, paths: Str
     stream = stream if stream is not None else snapshot_stream(spark, base_dir, "listings")
     paths = paths or StreamPaths.fresh(spark, "stream_description_vocabulary")
     stops = stop_word_list(read_table(spark, base_dir, "stop_words"))
-    tokens = tokenize_text(stream, "description", stops)
-    run_to_end(changes(tokens, F.struct("tokens"), retract=True), paths, "stream_description_vocabulary")
-    log = read_log(spark, paths, "tokens array<string>")
-    per_row = log.select("batch", "id", "order_key", "sign", F.explode("tokens").alias("term")).groupBy(
-        "batch", "id", "order_key", "sign", "term").agg(F.count(F.lit(1)).alias("n"))
-    vocab = per_row.groupBy("term").agg(
-        F.sum(F.col("sign") * F.col("n")).cast("long").alias("term_count"),
-        F.sum("sign").cast("long").alias("doc_count"),
-    )
-    return vocab.filter(F.col("term_count") > 0)
+    tokens = tokenize_text(stream.select("id", "last_scraped", "description"), "description", stops).drop("description")
+    return build_vocabulary(merge_to_end(tokens, paths, "stream_description_vocabulary"))
 
 
 def stream_score_listings(spark: SparkSession, base_dir: str, paths: StreamPaths | None = None,
                           stream: DataFrame | None = None) -> DataFrame:
-    """Classify scoring listings as they arrive with the basic logistic
-    model fitted once beforehand; one current prediction per listing."""
-    from rentlens.plans.modeling import _basic_model
-
-    recipe, score = _basic_model(labelled_listings(spark, base_dir))
-    stream = stream if stream is not None else snapshot_stream(spark, base_dir, "scoring_listings")
+    """Classify scoring listings as they arrive with the basic logistic model;
+    one current prediction per listing. The model is fitted and saved before the
+    first start, and every start loads that same model."""
     paths = paths or StreamPaths.fresh(spark, "stream_score_listings")
-    cleaned = recipe.apply(stream)
-    prediction = MX.classify(score.probability(cleaned), 0.5)
-    payload = F.struct(F.col("last_scraped"), prediction.alias("prediction"))
-    run_to_end(changes(cleaned, payload, retract=False), paths, "stream_score_listings")
-    log = read_log(spark, paths, "last_scraped timestamp, prediction string").filter(F.col("sign") > 0)
-    newest = log.groupBy("id").agg(F.max_by(F.struct("last_scraped", "prediction"), F.col("order_key")).alias("r"))
-    return newest.select("id", "r.last_scraped", "r.prediction")
-
+    models = f"{paths.table}-model"
+    if not finished(spark, f"{models}/learnt"):
+        save_model(spark, models, *logistic_model(spark, base_dir))
+    saved = load_model(spark, models, base_dir)
+    stream = stream if stream is not None else snapshot_stream(spark, base_dir, "scoring_listings")
+    scored = saved.model.scored(saved.recipe.apply(stream.select(*BASIC_INPUTS)))
+    predicted = scored.select("id", "last_scraped", MX.classify(F.col("probability"), 0.5).alias("prediction"))
+    return merge_to_end(predicted, paths, "stream_score_listings")

@@ -1,51 +1,32 @@
-"""Streaming jobs over listing snapshots where the newest scrape of a listing
-wins.
-
-Every job keys the stream by listing id and keeps, in Spark's fault-tolerant
-state store, the newest ``last_scraped`` seen per id together with that
-snapshot's contribution (a row, a city and label, a bag of tokens).  When a
-newer snapshot arrives, the state emits a retraction of the old contribution
-and the new one; older or repeated snapshots emit nothing.  Each micro-batch
-of emitted changes is written to a new folder of a change log; its files
-appear only when the write commits, and readers keep one committed attempt
-per batch, so a batch replayed after a restart is applied exactly once.
-Current results are folds over the change log: the newest row per id, or
-sums of signed contributions.
-
-The state is keyed by id, so it partitions evenly however skewed the cities
-are, and per-batch work is proportional to the batch, not the table.
+"""Tables keyed by listing id, kept up to date from a stream of snapshots.
+
+The newest scrape of a listing wins. Each micro-batch is merged into the newest
+version of the table with one grouped aggregate and written as the next
+version. Spark marks a version as finished once all its files are in place, and
+only finished versions are read, so a merge happens whole or not at all. A batch
+that runs again after a stop starts from the version before it and gives the
+same rows. No rows are kept in the state of the stream.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.session import work_path
 from rentlens.sources.schemas import SCHEMAS
+from rentlens.sources.tables import latest_snapshots
 
-# Timestamps keep microseconds through the JSON payload.
-_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "dateFormat": "yyyy-MM-dd"}
+#: Files in a micro-batch. Each batch writes the table anew, so few large ones are cheapest.
+FILES_PER_BATCH = 1000
 
-_CHANGE_SCHEMA = "id long, sign int, order_key long, payload string"
-_STATE_SCHEMA = "order_key long, payload string"
 
-
-def snapshot_stream(spark: SparkSession, base_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def snapshot_stream(spark: SparkSession, base_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The landed table, one file or a folder of part files, read as a stream
     of files in stored order with its declared schema."""
-    return (
-        spark.readStream.schema(SCHEMAS[table])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{base_dir}/{{{table}}}.parquet")
-    )
+    return folder_stream(spark, f"{base_dir}/{{{table}}}.parquet", table, files_per_batch)
 
 
 def folder_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
@@ -54,95 +35,54 @@ def folder_stream(spark: SparkSession, folder: str, table: str, files_per_batch:
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def _newest_wins(retract: bool):
-    """State function: keep the newest snapshot per id; emit the new
-    payload (and, with ``retract``, the replaced one with sign -1)."""
-
-    def run(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        best_order, best_payload = None, None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            i = pdf["order_key"].values.argmax()
-            order = int(pdf["order_key"].values[i])
-            if best_order is None or order > best_order:
-                best_order, best_payload = order, pdf["payload"].values[i]
-        if best_order is None:
-            return
-        old_order, old_payload = (state.get if state.exists else (None, None))
-        if old_order is not None and best_order <= old_order:
-            return
-        ids, signs, orders, payloads = [], [], [], []
-        if retract and old_order is not None:
-            ids.append(key[0]); signs.append(-1); orders.append(old_order); payloads.append(old_payload)
-        ids.append(key[0]); signs.append(1); orders.append(best_order); payloads.append(best_payload)
-        state.update((best_order, best_payload))
-        yield pd.DataFrame({"id": ids, "sign": signs, "order_key": orders, "payload": payloads})
-
-    return run
-
-
-def changes(stream: DataFrame, payload: Column, retract: bool) -> DataFrame:
-    """Signed changes of the per-id newest snapshot, one stateful step."""
-    keyed = stream.select(
-        F.col("id"),
-        F.unix_micros(F.col("last_scraped")).alias("order_key"),
-        F.to_json(payload, _JSON_OPTIONS).alias("payload"),
-    )
-    return keyed.groupBy("id").applyInPandasWithState(
-        _newest_wins(retract), _CHANGE_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-
-
 @dataclass
 class StreamPaths:
-    """Where a streaming job keeps its progress and its change log."""
+    """Where a streaming job keeps its progress, its table and its model."""
 
     checkpoint: str
-    log: str
+    table: str
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str) -> "StreamPaths":
         root = work_path(spark, "streams", name, unique=True)
-        return cls(f"{root}/checkpoint", f"{root}/changes")
+        return cls(f"{root}/checkpoint", f"{root}/table")
 
 
-def run_to_end(changed: DataFrame, paths: StreamPaths, name: str) -> None:
-    """Process everything available, writing each micro-batch's changes to
-    a new folder ``log/batch=<id>/attempt=<unique>``.  Files appear only
-    when the write commits, and readers keep one committed attempt per
-    batch, so a replayed batch is neither lost nor counted twice and
-    nothing is ever deleted."""
+def finished(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders under ``pattern`` that Spark has finished writing."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return [status.getPath().getParent().toString() for status in found]
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(f"{paths.log}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
-    query = (
-        changed.writeStream.queryName(name).outputMode("update")
-        .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-def committed_attempts(spark: SparkSession, paths: StreamPaths) -> list[str]:
-    """One finished write of each batch: Spark marks a folder with ``_SUCCESS``
-    once all its files are in place, so a half-written one never counts."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{paths.log}/batch=*/attempt=*/_SUCCESS")
-    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    attempts = sorted(status.getPath().getParent().toString() for status in found)
-    return list({path.rsplit("/", 2)[1]: path for path in reversed(attempts)}.values())
+def stored_version(spark: SparkSession, paths: StreamPaths, before: int | None = None) -> str | None:
+    """The folder of the newest finished version, or of the newest one that
+    batches earlier than ``before`` made."""
+    made = [(int(path.rsplit("version=", 1)[1].split("/")[0]), path) for path in finished(spark, f"{paths.table}/version=*/attempt=*")]
+    return max((m for m in made if before is None or m[0] < before), default=(0, None))[1]
 
 
-def read_log(spark: SparkSession, paths: StreamPaths, payload_schema: T.StructType | str) -> DataFrame:
-    """The change log with its payload parsed back to typed columns."""
-    schema = _CHANGE_SCHEMA + ", batch long, attempt string"
-    attempts = committed_attempts(spark, paths)
-    log = spark.read.schema(schema).option("basePath", paths.log).parquet(*attempts) if attempts else spark.createDataFrame([], schema)
-    return log.withColumn("p", F.from_json("payload", payload_schema, _JSON_OPTIONS)).select("id", "sign", "order_key", "batch", "p.*")
+def merge_to_end(stream: DataFrame, paths: StreamPaths, name: str) -> DataFrame:
+    """Merge everything available of ``stream`` (``id``, ``last_scraped`` and any
+    other columns) into the table, and return the table. Of the versions that
+    this run writes, all but the last two are deleted again."""
+    written: list[str] = []
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        stored = stored_version(spark, paths, before=batch_id)
+        rows = batch if stored is None else batch.unionByName(spark.read.schema(batch.schema).parquet(stored))
+        written.append(f"{paths.table}/version={batch_id}/attempt={uuid.uuid4().hex}")
+        latest_snapshots(rows).write.parquet(written[-1])
+        if len(written) > 2:
+            old = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
 
-def _payload_schema(columns: list[str], table: str) -> T.StructType:
-    fields = {f.name: f for f in SCHEMAS[table].fields}
-    return T.StructType([fields[c] for c in columns])
+    query = (
+        stream.writeStream.queryName(name).option("checkpointLocation", paths.checkpoint)
+        .foreachBatch(merge).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    spark = stream.sparkSession
+    stored = stored_version(spark, paths)
+    return spark.createDataFrame([], stream.schema) if stored is None else spark.read.schema(stream.schema).parquet(stored)

@@ -46,7 +46,7 @@ def test_unpenalised_logistic_matches_newton(spark):
     beta = _newton(X, y)
     got = np.array([score.intercept, *score.coefficients])
     assert np.allclose(got, beta, atol=1e-3)
-    probs = {r["id"]: r["p"] for r in df.select("id", score.probability(df).alias("p")).collect()}
+    probs = {r["id"]: r["p"] for r in score.scored(df, "p").collect()}
     assert probs[len(x)] is None and probs[len(x) + 1] is None
 
 

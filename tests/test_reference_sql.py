@@ -57,6 +57,7 @@ CASES = [
     (market.host_band_profile, market.HOST_BAND_PROFILE_SQL),
     (market.comparable_price_gap, market.COMPARABLE_PRICE_GAP_SQL),
     (market.city_affordability, market.CITY_AFFORDABILITY_SQL),
+    (market.quarantine_listings, market.QUARANTINE_LISTINGS_SQL),
     (streams.upsert_listing_snapshots, audits.LOAD_LISTINGS_SQL),
     (streams.stream_class_counts_by_city, audits.STREAM_CLASS_COUNTS_BY_CITY_SQL),
     (streams.stream_description_vocabulary, text_jobs.DESCRIPTION_VOCABULARY_SQL),

@@ -11,7 +11,7 @@ import tempfile
 from rentlens.sources.schemas import LISTINGS
 from rentlens.sources.tables import latest_snapshots
 from rentlens.streaming import jobs as streams
-from rentlens.streaming.snapshots import StreamPaths, folder_stream
+from rentlens.streaming.snapshots import StreamPaths, folder_stream, stored_version
 
 
 def _row(i, day, city, label, price):
@@ -49,15 +49,15 @@ def test_table_folders_are_read_whole_and_half_written_batches_ignored(spark):
     spark.createDataFrame(rows, LISTINGS).repartition(3).write.parquet(os.path.join(root, "listings.parquet"))
     paths = StreamPaths(os.path.join(root, "ckpt"), os.path.join(root, "log"))
     assert streams.upsert_listing_snapshots(spark, root, paths).count() == 40
-    # A batch that was being written a second time when its job was lost.
-    batch = os.path.join(paths.log, "batch=0")
-    whole = spark.read.parquet(os.path.join(batch, os.listdir(batch)[0]))
-    whole.limit(1).write.parquet(os.path.join(batch, "attempt=0"))
-    os.remove(os.path.join(batch, "attempt=0", "_SUCCESS"))
+    # A merge that was being written when its job was lost.
+    whole = spark.read.parquet(stored_version(spark, paths))
+    half = os.path.join(paths.table, "version=1", "attempt=0")
+    whole.limit(1).write.parquet(half)
+    os.remove(os.path.join(half, "_SUCCESS"))
     assert streams.upsert_listing_snapshots(spark, root, paths).count() == 40
 
 
-def test_class_counts_retract_replaced_snapshots(spark):
+def test_class_counts_follow_the_newest_snapshot(spark):
     root = tempfile.mkdtemp(prefix="stream-test-")
     landing = os.path.join(root, "landing")
     os.makedirs(landing)
