@@ -227,7 +227,8 @@ def bypassing_links(compared: DataFrame, roots: DataFrame, percent: int) -> Data
     columns = ["b", F.col("a").alias("node"), "size", "root", "differences"]
     loose = rows.where("not linked").select(F.lit(True).alias("loose"), *columns, F.col("own").alias("i"), other.alias("j"))
     every = rows.select(F.lit(False).alias("loose"), *columns, other.alias("i"), F.col("own").alias("j"))
-    return loose.union(every).groupBy("b", "i", "j").applyInArrow(_bypass(percent), "a long, b long")
+    # Dealt out by block: by leader alone, all blocks of a large group would meet in one task.
+    return loose.union(every).repartition("b", "i", "j").groupBy("b", "i", "j").applyInArrow(_bypass(percent), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
