@@ -190,6 +190,16 @@ def test_leaks_are_found_copied_and_paraphrased(spark):
     assert decontamination.benchmark_leaks(frame, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_of_items_longer_than_a_passage_are_found(spark):
+    items = [(i, " ".join(words(i, n))) for i, n in enumerate([150, 400, 150, 400, 40])]
+    changed = items[3][1].split()
+    changed[::5] = words(999, 80)
+    docs = [(i, " ".join(words(200 + i, 300)) + f" {text} " + " ".join(words(300 + i, 300))) for i, text in enumerate([items[0][1], items[1][1], "", " ".join(changed)])]
+    docs += [(4, items[1][1]), (5, " ".join(items[1][1].split()[:200]))] + [(i, " ".join(words(i, 50))) for i in range(1000, 1030)]
+    found = decontamination.benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(0, 0), (1, 1), (3, 3), (4, 1)]
+
+
 def test_disguised_toxic_words_are_read(spark):
     rng = random.Random(2)
     common = words(8, 300)
