@@ -45,8 +45,10 @@ def line_runs(raw: np.ndarray, offsets: np.ndarray) -> Cut:
 
 
 def sentence_runs(raw: np.ndarray, offsets: np.ndarray) -> Cut:
-    """From every sentence the shortest run of at least two sentences and
-    ``RUN_WORDS`` words. A sentence ends at a word that ends in a full stop,
+    """From every sentence, and up to every sentence, the shortest run of at least
+    two sentences and ``RUN_WORDS`` words, so that a repeated passage is covered
+    to both its ends. Several sentences that are a whole text are a run however
+    short they are. A sentence ends at a word that ends in a full stop,
     question or exclamation mark, and at a line's end."""
     starts, ends, owner = runs(~IS_SPACE[raw], offsets)
     codes, _ = word_codes(raw, offsets)
@@ -65,12 +67,20 @@ def sentence_runs(raw: np.ndarray, offsets: np.ndarray) -> Cut:
     stops = np.flatnonzero(last) + 1
     begins = np.r_[0, stops[:-1]]
     whose = owner[begins]
-    first = np.arange(len(begins))
-    end = np.maximum(first + 2, np.searchsorted(stops, begins + RUN_WORDS, "left") + 1)
-    first = first[end <= len(begins)]
-    first = first[whose[first] == whose[end[first] - 1]]
-    end = end[first]
-    return starts[begins], ends[stops - 1], whose, first, end, run_codes(codes, begins[first], stops[end - 1], None)
+    units = np.arange(len(begins))
+    end = np.maximum(units + 2, np.searchsorted(stops, begins + RUN_WORDS, "left") + 1)
+    start = np.minimum(units - 1, np.searchsorted(begins, stops - RUN_WORDS, "right") - 1)
+    onward = units[end <= len(begins)]
+    onward = onward[whose[onward] == whose[end[onward] - 1]]
+    back = units[start >= 0]
+    back = back[(whose[start[back]] == whose[back]) & (end[start[back]] != back + 1)]
+    head = np.flatnonzero(np.r_[True, whose[1:] != whose[:-1]])
+    tail = np.r_[head[1:], len(begins)]
+    short = (tail - head > 1) & (stops[tail - 1] - begins[head] < RUN_WORDS)
+    found = [(onward, end[onward]), (start[back], back + 1), (head[short], tail[short])]
+    code = np.concatenate([run_codes(codes, begins[a], stops[b - 1], None) for a, b in found])
+    first, end = (np.concatenate(x) for x in zip(*found))
+    return starts[begins], ends[stops - 1], whose, first, end, code
 
 
 def _place(owner: np.ndarray, texts: int) -> np.ndarray:

@@ -143,6 +143,14 @@ def test_repeated_passages_go_from_the_middle_of_texts(spark):
     assert len(found[1]["text"].split()) < 65 and " ".join(words(51, 20)) in found[1]["text"]
 
 
+def test_repeated_passages_go_to_their_last_sentence(spark):
+    passage = f"{' '.join(words(3, 12))}. {' '.join(words(4, 12))}. Quite so. It is."
+    short = "Well done. See you."
+    rows = [(1, passage), (2, passage), (3, f"{' '.join(words(5, 15))}. {passage} {' '.join(words(6, 15))}."), (4, short), (5, short), (6, "Well done."), (7, "Well done.")]
+    found = {r["doc_id"]: r["text"] for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), repeats.sentence_runs).collect()}
+    assert found == dict(rows) | {2: "", 3: f"{' '.join(words(5, 15))}. {' '.join(words(6, 15))}.", 5: ""}
+
+
 def test_mixing_meets_weights_and_keeps_rows_whole(spark):
     rows = [(i, f"text {i}", "en", "big" if i % 10 else None) for i in range(20_000)]
     docs = spark.createDataFrame(rows, SCHEMA).withColumn("copy", F.lit("old"))
