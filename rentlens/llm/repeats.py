@@ -23,9 +23,10 @@ from rentlens.llm.tokens import EXACT, IS_SPACE, run_codes, runs, text_blocks, w
 LINES = 3
 #: A run of sentences ends once it has two of them and this many words.
 RUN_WORDS = 13
-#: Sentences of more words are cut after about every eighth word, by the word
-#: itself, so that both copies of a passage without full stops are cut alike.
-LONG_SENTENCE = 24
+#: Sentences of more words are cut after the word of least code among every
+#: ``CUT_WITHIN`` words in a row, so that both copies of a passage without full
+#: stops are cut alike, and no piece is longer than that.
+LONG_SENTENCE, CUT_WITHIN = 24, 8
 
 #: Start and end byte and text number of each unit; first unit, end unit and code of each run.
 Cut = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
@@ -44,6 +45,17 @@ def line_runs(raw: np.ndarray, offsets: np.ndarray) -> Cut:
     return starts, ends, owner, first, first + LINES, run_codes(codes, first, first + LINES, None)
 
 
+def _least(codes: np.ndarray, sentence: np.ndarray) -> np.ndarray:
+    """Where the least of every ``CUT_WITHIN`` codes in a row is, the last of
+    equal ones, within each sentence that has a number from 0 on."""
+    windows = np.arange(max(0, len(codes) - CUT_WITHIN + 1))
+    windows = windows[(sentence[windows] >= 0) & (sentence[windows] == sentence[windows + CUT_WITHIN - 1])]
+    at = windows.copy()
+    for k in range(1, CUT_WITHIN):
+        at = np.where(codes[windows + k] <= codes[at], windows + k, at)
+    return at
+
+
 def sentence_runs(raw: np.ndarray, offsets: np.ndarray) -> Cut:
     """From every sentence, and up to every sentence, the shortest run of at least
     two sentences and ``RUN_WORDS`` words, so that a repeated passage is covered
@@ -63,7 +75,7 @@ def sentence_runs(raw: np.ndarray, offsets: np.ndarray) -> Cut:
     last[-1] = True
     stops = np.flatnonzero(last)
     lengths = np.diff(np.r_[-1, stops])
-    last |= np.repeat(lengths > LONG_SENTENCE, lengths) & (codes % np.uint64(8) == 0)
+    last[_least(codes, np.repeat(np.where(lengths > LONG_SENTENCE, np.arange(len(stops)), -1), lengths))] = True
     stops = np.flatnonzero(last) + 1
     begins = np.r_[0, stops[:-1]]
     whose = owner[begins]

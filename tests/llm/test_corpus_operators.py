@@ -151,6 +151,14 @@ def test_repeated_passages_go_to_their_last_sentence(spark):
     assert found == dict(rows) | {2: "", 3: f"{' '.join(words(5, 15))}. {' '.join(words(6, 15))}.", 5: ""}
 
 
+def test_repeated_passages_without_full_stops_go_but_for_their_edges(spark):
+    passages = [" ".join(words(1000 + i, 51)) for i in range(300)] + [" ".join(["on", "and"] * 30)]
+    rows = [(i + 1000 * copy, " ".join([*words(5000 + i + 1000 * copy, 20), p, *words(9000 + i + 1000 * copy, 20)])) for i, p in enumerate(passages) for copy in (0, 1)]
+    found = {r["doc_id"]: r["text"] for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), repeats.sentence_runs).collect()}
+    left = [len(found[i + 1000].split()) - 40 for i in range(len(passages))]
+    assert max(left) < 2 * repeats.CUT_WITHIN + repeats.RUN_WORDS and np.mean(left) < 10
+
+
 def test_mixing_meets_weights_and_keeps_rows_whole(spark):
     rows = [(i, f"text {i}", "en", "big" if i % 10 else None) for i in range(20_000)]
     docs = spark.createDataFrame(rows, SCHEMA).withColumn("copy", F.lit("old"))
