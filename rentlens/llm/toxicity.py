@@ -39,6 +39,9 @@ MAX_TRAINING = 20_000
 MAX_MARKERS = 5000
 #: N-grams of the character model, most frequent first.
 MAX_NGRAMS = 200_000
+#: What a word's end between letters spelt out is favoured by: of two readings, the
+#: one with more words is safer, as neighbouring words are also tried as one.
+WORD_END = 0.7
 _GAP = " "
 
 _SIGN = np.zeros(256, bool)
@@ -67,22 +70,37 @@ class CharacterModel:
 def restore(word: str, model: CharacterModel) -> str:
     """The likeliest plain word behind ``word``, read letter by letter. A
     look-alike may also be noise, and a repeated letter may be dropped, each at
-    a price."""
-    states = {(_GAP, _GAP): (0.0, "")}
+    a price. At a gap, as between letters spelt out, a word may end or go on."""
+    # Each text is a chain of its letters, last first, so long rows take linear time.
+    states: dict[tuple[str, str], tuple[float, tuple | None]] = {(_GAP, _GAP): (0.0, None)}
     last = ""
     for sign in word.lower():
         options = [(sign, 0.0)] if sign.isalpha() else [(c, 0.5) for c in LOOKALIKES.get(sign, "")]
         skip = 0.2 if sign == last else 7.0 if not sign.isalpha() else None
-        reached: dict[tuple[str, str], tuple[float, str]] = {}
+        reached: dict[tuple[str, str], tuple[float, tuple | None]] = {}
         for (a, b), (cost, text) in states.items():
-            steps = [((b, c), cost + price + model.cost(a, b, c), text + c) for c, price in options]
-            if skip is not None:
+            if sign == _GAP:
+                steps = [((a, b), cost, text), ((_GAP, _GAP), cost + model.cost(a, b, _GAP) - WORD_END, (text, _GAP))]
+            else:
+                steps = [((b, c), cost + price + model.cost(a, b, c), (text, c)) for c, price in options]
+            if sign != _GAP and skip is not None:
                 steps.append(((a, b), cost + skip, text))
             for state, total, longer in steps:
                 if state not in reached or total < reached[state][0]:
                     reached[state] = total, longer
         states, last = reached, sign
-    return min((cost + model.cost(a, b, _GAP), text) for (a, b), (cost, text) in states.items())[1]
+    text = min(((cost + model.cost(a, b, _GAP), text) for (a, b), (cost, text) in states.items()), key=lambda x: x[0])[1]
+    letters = []
+    while text:
+        text, letter = text
+        letters.append(letter)
+    return "".join(reversed(letters))
+
+
+def _reader(model: CharacterModel):
+    """``restore`` with a memory for all but long rows of letters."""
+    known = lru_cache(100_000)(lambda word: restore(word, model))
+    return lambda word: known(word) if len(word) <= 2 * LONGEST_WORD else restore(word, model)
 
 
 def disguised(raw: np.ndarray, offsets: np.ndarray) -> list[tuple[int, str]]:
@@ -109,10 +127,11 @@ def disguised(raw: np.ndarray, offsets: np.ndarray) -> list[tuple[int, str]]:
     edge = np.flatnonzero(np.diff(np.r_[False, single, False].astype(np.int8)))
     for a, b in edge.reshape(-1, 2):
         for cut in np.split(np.arange(a, b), np.flatnonzero(np.diff(owner[a:b])) + 1):
-            if 4 <= len(cut) <= LONGEST_WORD:
+            if len(cut) >= 4:
                 word = b"".join(raw[starts[i] : ends[i]].tobytes() for i in cut).decode("utf-8", "ignore")
-                # The first or last letter may be a word of its own.
-                found += [(int(owner[cut[0]]), x) for x in (word, word[1:], word[:-1])]
+                # One word, of which the first or last letter may be a word of its own, or several.
+                ways = [word, word[1:], word[:-1]] if len(cut) <= LONGEST_WORD else []
+                found += [(int(owner[cut[0]]), x) for x in (*ways, _GAP.join(word))]
     return found
 
 
@@ -130,10 +149,12 @@ def _markers(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _restored(raw: np.ndarray, offsets: np.ndarray, read) -> tuple[np.ndarray, np.ndarray]:
     """The restored forms of all disguised words of a block, as texts."""
-    plain = [""] * (len(offsets) - 1)
+    plain: list[list[str]] = [[] for _ in offsets[1:]]
     for text, word in disguised(raw, offsets):
-        plain[text] += " " + read(word)
-    parts = [p.encode("utf-8") for p in plain]
+        found = read(word).split(_GAP)
+        # A word spelt out may have been read as two.
+        plain[text] += [*found, *map("".join, zip(found, found[1:]))]
+    parts = [(_GAP + _GAP.join(p)).encode("utf-8") for p in plain]
     return np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)])
 
 
@@ -165,7 +186,7 @@ class Toxicity:
     offset: float = -3.0
 
     def scorer(self):
-        read = lru_cache(100_000)(lambda word: restore(word, self.characters))
+        read = _reader(self.characters)
 
         def weigh(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
             """Each text's sum over distinct marked words of their highest weight."""
@@ -186,7 +207,7 @@ class Toxicity:
 
 def _appearances(characters: CharacterModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = lru_cache(100_000)(lambda word: restore(word, characters))
+        read = _reader(characters)
         for batch in batches:
             toxic = batch["toxic"].to_numpy(zero_copy_only=False)
             for row, raw, offsets in text_blocks(batch["text"]):

@@ -229,6 +229,18 @@ def test_disguised_toxic_words_are_read(spark):
     assert toxicity.score_toxicity(labelled.withColumnRenamed("id", "doc_id"), nothing).where("predicted = 1").count() == 0
 
 
+def test_toxic_words_in_spelt_out_texts_are_read(spark):
+    """Texts and labels are made up for the test."""
+    rng = random.Random(3)
+    common = words(8, 300)
+    rows = [(i, " ".join(rng.choices(common, k=30) + ["stupid" if i % 2 else "idiot"] * (i % 5 == 0)), int(i % 5 == 0)) for i in range(1500)]
+    labelled = spark.createDataFrame(rows, "id long, text string, toxic int")
+    model = toxicity.fit_toxicity(labelled.select("text"), labelled)
+    odd = [" ".join("".join(x)) for x in ([*common[:2], "stupid"], [*common[:20], "stupid", *common[20:40]], common[:40], [w for _ in range(20) for w in (*rng.sample(common, 300), "idiot")])]
+    found = {r["doc_id"]: r["predicted"] for r in toxicity.score_toxicity(spark.createDataFrame(list(enumerate(odd)), "doc_id long, text string"), model).collect()}
+    assert [found[i] for i in range(4)] == [1, 1, 0, 1]
+
+
 def test_urls_meet_curated_rules_then_mined_ones(spark):
     urls = [(i, f"https://{'cheap-pills' if i % 4 == 0 else 'news'}.example.net/{'en' if i % 3 else 'de'}/{i}", i % 4 == 0) for i in range(400)]
     mined = url_filter.mine_rules(spark.createDataFrame(urls, "page_id long, url string, bad boolean"))
