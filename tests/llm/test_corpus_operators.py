@@ -192,6 +192,16 @@ def test_a_group_larger_than_a_shard_is_split_evenly(spark):
     assert sharding.shard_plan(docs.limit(0), 8).count() == 0
 
 
+@pytest.mark.parametrize("copies", [2, 10])
+def test_copies_stay_together_where_all_texts_have_them(spark, copies):
+    docs = spark.range(16_000).selectExpr("id as doc_id", f"concat('text ', id div {copies}) as text")
+    plan = sharding.shard_plan(docs, 16).collect()
+    assert set(Counter(r["shard"] for r in plan).values()) == {1000} and len({(r["shard"], r["slot"]) for r in plan}) == 16_000
+    homes = {(r["doc_id"] // copies, r["shard"]) for r in plan}
+    split = [text for text, n in Counter(text for text, _ in homes).items() if n > 1]
+    assert len(split) <= 16
+
+
 def test_leaks_are_found_copied_and_paraphrased(spark):
     items = [(i, " ".join(words(i, 40))) for i in range(20)]
     changed = items[3][1].split()
