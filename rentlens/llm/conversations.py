@@ -276,4 +276,4 @@ def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFram
     digests = conversation_digests(repaired_turns(turns, plans))
     known = conversations.select("conv_id").distinct().unionByName(plans, True).unionByName(digests, True)
     whole = known.groupBy("conv_id").agg(*[F.max(c).alias(c) for c in known.columns[1:]])
-    return whole.fillna(0).fillna("", ["audit"]).fillna(hashlib.sha256().hexdigest(), ["repaired_sha256"])
+    return whole.fillna(0, list(REPORT)[1:-1]).fillna("", ["audit"]).fillna(hashlib.sha256().hexdigest(), ["repaired_sha256"])

@@ -8,7 +8,7 @@ has met, as most words of a text are common ones.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import count, islice
 
@@ -17,8 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Words that a worker remembers before it starts anew.
-MAX_WORDS = 1_500_000
+#: Token ids of known words that a worker keeps before it starts anew.
+MAX_KEPT = 8_000_000
 
 #: Bytes of text encoded at a time; a longer text goes alone.
 BLOCK_BYTES = 4 << 20
@@ -62,13 +62,19 @@ class Numbers:
     def __init__(self):
         self.known = defaultdict(count().__next__)
 
-    def of(self, words: pa.Array) -> tuple[np.ndarray, list[str]]:
+    def of(self, words: Sequence[str]) -> tuple[np.ndarray, list[str]]:
         """The number of each word, and the words not met before."""
-        before, words = len(self.known), words.to_numpy(zero_copy_only=False)
+        before = len(self.known)
         numbers = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         return numbers, list(islice(reversed(self.known), len(self.known) - before))[::-1]
 
 
+def encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of ``words``, end to end, and how many each has."""
+    found = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    return np.array(found.ids, np.uint32), np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
+
+
 class TextIds:
     """Encodes texts with a tokenizer that drops white space."""
 
@@ -81,14 +87,13 @@ class TextIds:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``texts`` (no nulls), end to end, and how many each has."""
-        if self.ids.n > MAX_WORDS:
+        if self.ids.used > MAX_KEPT:
             self._forget()
         words = pc.ascii_split_whitespace(texts)
         distinct = words.flatten().dictionary_encode()
-        numbers, new = self.numbers.of(distinct.dictionary)
+        numbers, new = self.numbers.of(distinct.dictionary.to_numpy(zero_copy_only=False))
         if new:
-            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            self.ids.add(np.array(found.ids, np.uint32), np.bincount(np.array(found.word_ids, np.int64), minlength=len(new)))
+            self.ids.add(*encode_words(self.tokenizer, new))
         numbers = numbers[distinct.indices.to_numpy()]
         return self.ids.take(numbers), sums(self.ids.length[numbers], pc.list_value_length(words).to_numpy())
 
