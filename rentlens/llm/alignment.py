@@ -124,7 +124,7 @@ class Aligner:
         numbers, new = self.numbers.of(list(chain.from_iterable(parts)))
         if new:
             self._learn(new)
-        n_parts = np.array([len(p) for p in parts])
+        n_parts = np.array([len(p) for p in parts], np.int64)
         whole = sums(~self.whole.take(numbers), n_parts) == 0
         numbers, n_parts = numbers[np.repeat(whole, n_parts)], n_parts[whole]
         a, b = self.a_ids.take(numbers), self.b_ids.take(numbers)
