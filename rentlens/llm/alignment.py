@@ -9,26 +9,33 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from hashlib import sha256
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from rentlens.llm.staging import staged
-from rentlens.llm.word_ids import BLOCK_BYTES, MAX_KEPT, Lists, Numbers, encode_words, sums
+from rentlens.llm.word_ids import AT_ONCE, Lists, Numbers, sums
 
 #: Neither tokenizer joins a space to what stands before it, unless that is white
 #: space too. So a text can be cut there, and the parts encoded one by one.
 CUT = re.compile(r"(?<=\S) (?!\Z)")
 
-#: Characters of a text handled at a time.
+#: How byte-level tokenizers split a text before they join bytes.
+BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+#: Token ids of known parts that a worker keeps before it starts anew.
+MAX_KEPT = 4_000_000
+
+#: Characters aligned at a time; longer texts are cut into such fragments.
 FRAGMENT = 1 << 20
 
 #: Token ends merged by each share of the merge path.
@@ -68,6 +75,12 @@ def _char_bytes() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def _flat(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    lists = list(lists)
+    n = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.int32, n.sum()), n
+
+
 class Vocabulary:
     """The bytes of a tokenizer's tokens, and their ids as text before ``,`` and
     before what ends the tokens of a group."""
@@ -92,10 +105,13 @@ class Aligner:
     """Encodes texts with a byte-level tokenizer A and a piece tokenizer B."""
 
     def __init__(self, a_path: str, b_path: str):
-        self.a, self.b = Tokenizer.from_file(a_path), SentencePieceProcessor(model_file=b_path)
-        self.a.encode_special_tokens = True
-        codes = _char_bytes()
-        self.a_words = Vocabulary([bytes(codes.get(c, 0) for c in self.a.id_to_token(i) or "") for i in range(self.a.get_vocab_size())], "|")
+        codes, tokenizer = _char_bytes(), Tokenizer.from_file(a_path)
+        special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+        ranks = {bytes(map(codes.__getitem__, token)): i for token, i in tokenizer.get_vocab().items() if token not in special}
+        # The same tokens, found several times as fast.
+        self.a, self.b = Encoding("A", pat_str=BYTE_LEVEL, mergeable_ranks=ranks, special_tokens={}), SentencePieceProcessor(model_file=b_path)
+        tokens = dict(zip(ranks.values(), ranks))
+        self.a_words = Vocabulary([tokens.get(i, b"") for i in range(tokenizer.get_vocab_size())], "|")
         piece = lambda i: bytes([int(self.b.id_to_piece(i)[1:-1], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace(WHITE_PIECE, " ").encode()
         self.b_words = Vocabulary([piece(i) for i in range(self.b.get_piece_size())], ";")
         self._forget()
@@ -103,15 +119,14 @@ class Aligner:
     def _forget(self) -> None:
         self.numbers, self.a_ids, self.b_ids, self.whole = Numbers(), Lists(np.int32), Lists(np.int32), Lists(bool)
 
-    def _learn(self, parts: list[str]) -> None:
+    def _learn(self, parts: Sequence[str]) -> None:
         """Encode parts of texts, each after a space, which B puts there itself."""
-        a, n_a = encode_words(self.a, [f" {p}" for p in parts])
-        lists = self.b.encode(parts, num_threads=1)
-        n_b = np.fromiter(map(len, lists), np.int64, len(parts))
-        b = np.fromiter(chain.from_iterable(lists), np.int32, n_b.sum())
+        text = [f" {p}" for p in parts]
+        a, n_a = _flat(map(self.a.encode_ordinary, text))
+        b, n_b = _flat(self.b.encode(list(parts), num_threads=1))
         self.a_ids.add(a, n_a)
         self.b_ids.add(b, n_b)
-        text = [f" {p}".encode() for p in parts]
+        text = [t.encode() for t in text]
         self.whole.add(self.a_words.spell(a, n_a, text) & self.b_words.spell(b, n_b, text), np.ones(len(parts), np.int32))
 
     def align(self, texts: list[str]) -> Iterator[tuple[int, int, np.ndarray, bytes] | None]:
@@ -122,8 +137,8 @@ class Aligner:
             self._forget()
         parts = [CUT.split(t) for t in texts]
         numbers, new = self.numbers.of(list(chain.from_iterable(parts)))
-        if new:
-            self._learn(new)
+        for words in batched(new, AT_ONCE):
+            self._learn(words)
         n_parts = np.array([len(p) for p in parts], np.int64)
         whole = sums(~self.whole.take(numbers), n_parts) == 0
         numbers, n_parts = numbers[np.repeat(whole, n_parts)], n_parts[whole]
@@ -222,7 +237,7 @@ def aligned_tokens(docs: DataFrame, a_path: str, b_path: str, digests: bool = Fa
                     if part:
                         block.append((found[-1], part))
                         size += len(part)
-                    if size >= BLOCK_BYTES:
+                    if size >= FRAGMENT:
                         yield flush(i)
             yield flush(batch.num_rows)
 

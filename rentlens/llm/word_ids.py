@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import count, islice
+from itertools import batched, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,9 @@ from tokenizers import Tokenizer
 #: Token ids of known words that a worker keeps before it starts anew.
 MAX_KEPT = 8_000_000
 
+#: New words encoded at a time, as the tokenizer keeps much about each token.
+AT_ONCE = 10_000
+
 #: Bytes of text encoded at a time; a longer text goes alone.
 BLOCK_BYTES = 4 << 20
 
@@ -69,12 +72,6 @@ class Numbers:
         return numbers, list(islice(reversed(self.known), len(self.known) - before))[::-1]
 
 
-def encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of ``words``, end to end, and how many each has."""
-    found = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-    return np.array(found.ids, np.uint32), np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
-
-
 class TextIds:
     """Encodes texts with a tokenizer that drops white space."""
 
@@ -92,8 +89,9 @@ class TextIds:
         words = pc.ascii_split_whitespace(texts)
         distinct = words.flatten().dictionary_encode()
         numbers, new = self.numbers.of(distinct.dictionary.to_numpy(zero_copy_only=False))
-        if new:
-            self.ids.add(*encode_words(self.tokenizer, new))
+        for part in batched(new, AT_ONCE):
+            found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            self.ids.add(np.array(found.ids, np.uint32), np.bincount(np.array(found.word_ids, np.int64), minlength=len(part)))
         numbers = numbers[distinct.indices.to_numpy()]
         return self.ids.take(numbers), sums(self.ids.length[numbers], pc.list_value_length(words).to_numpy())
 

@@ -10,12 +10,16 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from rentlens.llm import alignment
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 PATHS = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model")
 
+BYTE_LEVEL = Tokenizer.from_file(PATHS[0])
+BYTE_LEVEL.encode_special_tokens = True
+
 
 @pytest.mark.parametrize("share", [1, 7, 256])
 @pytest.mark.parametrize("size", [0, 1, 300, 5000])
@@ -31,7 +35,7 @@ def test_merged_ends_equal_the_intersection(size, share):
 def aligned(text: str | None) -> tuple[int, int, list[int], str]:
     """Both tokenizers over the whole text, their ends compared one by one."""
     tool = alignment.aligner(*PATHS)
-    a, b = (tool.a.encode(f" {text}", add_special_tokens=False).ids, tool.b.encode(text)) if text else ([], [])
+    a, b = (BYTE_LEVEL.encode(f" {text}", add_special_tokens=False).ids, tool.b.encode(text)) if text else ([], [])
     a_bytes, b_bytes = [tool.a_words.tokens[i] for i in a], [tool.b_words.tokens[i] for i in b]
     if not text or not b"".join(a_bytes) == b"".join(b_bytes) == f" {text}".encode():
         return 0, 0, [], ""
