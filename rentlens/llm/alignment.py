@@ -33,7 +33,10 @@ CUT = re.compile(r"(?<=\S) (?!\Z)")
 BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Token ids of known parts that a worker keeps before it starts anew.
-MAX_KEPT = 4_000_000
+MAX_KEPT = 3_000_000
+
+#: Documents whose links are looked up at a time.
+ROWS = 500
 
 #: Characters aligned at a time; longer texts are cut into such fragments.
 FRAGMENT = 1 << 20
@@ -264,8 +267,9 @@ def alignment_report(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     known = docs.sparkSession.sparkContext.broadcast(tuple(table[c].to_numpy() for c in ("link", "n", "best")))
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner.cache_clear()  # this worker may have aligned texts before
         link, n, best = known.value
-        for batch in batches:
+        for batch in (whole.slice(i, ROWS) for whole in batches for i in range(0, whole.num_rows, ROWS)):
             links = batch["links"]
             at, length = np.searchsorted(link, links.flatten().to_numpy()), np.diff(links.offsets.to_numpy())
             yield pa.record_batch({**{c: batch[c] for c in ("doc_id", "n_a", "n_b")}, "n_links": pa.array(length, pa.int64()),
