@@ -36,39 +36,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a headed CSV export: empty fields and ``NA`` are null, quoted
-    fields may span lines, values are trimmed.  With ``schema`` the types
-    are declared; without it they are inferred and ``t``/``f`` columns become
-    booleans."""
-    reader = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("nullValue", "NA")
-        .option("emptyValue", None)
-        .option("ignoreLeadingWhiteSpace", True)
-        .option("ignoreTrailingWhiteSpace", True)
-    )
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    df = reader.option("inferSchema", True).csv(path)
-    flags = []
-    for field in df.schema.fields:
-        if field.dataType.simpleString() == "string":
-            flags.append(field.name)
-    if not flags:
-        return df
-    # A text column whose non-null values are all t/f is a logical column.
-    probe = df.agg(
-        *[F.bool_and(F.col(c).isNull() | F.col(c).isin("t", "f", "TRUE", "FALSE", "true", "false")).alias(c) for c in flags]
-    ).first()
-    bool_cols = [c for c in flags if probe[c]]
-    return df.withColumns(
-        {c: F.when(F.lower(F.col(c)).isin("t", "true"), True).when(F.lower(F.col(c)).isin("f", "false"), False) for c in bool_cols}
-    )
-
-
 def latest_snapshots(df: DataFrame, columns: Sequence[str] | None = None, key: str = "id", order: str = "last_scraped") -> DataFrame:
     """One row per ``key``: the snapshot with the greatest ``order`` value.
 
