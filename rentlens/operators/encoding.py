@@ -83,6 +83,13 @@ class DesignEncoder:
                 out.append(f)
         return out
 
+    def is_numeric(self) -> list[bool]:
+        """Which design columns, in ``names()`` order, are numbers and not indicators."""
+        out = []
+        for f in self.factor_order:
+            out += [False] * (len(self.factors[f]) - 1) if f in self.factors else [True]
+        return out
+
     def slots(self) -> list[str]:
         """Positional column names of the design (``_d0``, ``_d1``, ...).
         Display names may differ only in case, which Spark would not tell

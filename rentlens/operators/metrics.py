@@ -12,7 +12,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 POSITIVE, NEGATIVE = "YES", "NO"
@@ -127,3 +127,30 @@ def full_statistics(tp: int, tn: int, fp: int, fn: int) -> dict[str, float | Non
         "prevalence": _div(pos, n), "detection_rate": _div(tp, n), "detection_prevalence": _div(pred_pos, n),
         "balanced_accuracy": None if sens is None or spec is None else (sens + spec) / 2.0,
     }
+
+
+def cutoff_table(scored: DataFrame, steps: int) -> DataFrame:
+    """Counts and rates of ``scored (model, probability, yes)`` at the cutoffs 0,
+    1 / ``steps``, ..., 1, where a probability above the cutoff is a YES.
+
+    One pass counts the rows of each interval between two cutoffs; sums over these
+    few counts then give every cutoff. Rows without probability are left out.
+    ``is_best`` marks a model's highest accuracy, at the lowest cutoff on ties."""
+    # How many cutoffs lie below a probability. The product may be rounded to either side.
+    p, whole = F.col("probability"), F.floor(F.col("probability") * steps)
+    below = whole + (whole / steps < p).cast("int") + ((whole + 1) / steps < p).cast("int")
+    counts = scored.where("probability is not null").groupBy("model", below.alias("below")).agg(
+        F.count_if("yes").alias("yes"), F.count_if(~F.col("yes")).alias("no"))
+    cutoffs = scored.sparkSession.range(steps + 2).select(F.col("id").alias("below"))
+    every = counts.select("model").distinct().join(F.broadcast(cutoffs)).join(counts, ["model", "below"], "left").fillna(0)
+    up_to = Window.partitionBy("model").orderBy("below").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = Window.partitionBy("model")
+    rows = every.select(
+        "model", F.col("below").cast("int").alias("step"), (F.col("below") / steps).alias("cutoff"),
+        (F.sum("yes").over(total) - F.sum("yes").over(up_to)).alias("tp"), F.sum("no").over(up_to).alias("tn"),
+        (F.sum("no").over(total) - F.sum("no").over(up_to)).alias("fp"), F.sum("yes").over(up_to).alias("fn")).where(F.col("step") <= steps)
+    rated = rows.select(
+        "*", F.try_divide(F.col("tp") + F.col("tn"), F.col("tp") + F.col("tn") + F.col("fp") + F.col("fn")).alias("accuracy"),
+        F.try_divide("tp", F.col("tp") + F.col("fn")).alias("tpr"), F.try_divide("fp", F.col("fp") + F.col("tn")).alias("fpr"))
+    best = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("accuracy"), "step")) == 1
+    return rated.withColumn("is_best", best)

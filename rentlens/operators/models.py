@@ -13,10 +13,12 @@ point in a single aggregation pass where the model allows it.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark import SparkContext, StorageLevel
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
@@ -26,8 +28,10 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -128,8 +132,6 @@ def lambda_max(vectors: DataFrame) -> float:
     logistic fit is zero: ``max_j |sum (y - mean y)(x_j - mean x_j)| /
     (n sd_j)``.  The sum equals ``n_yes (mean_yes_j - mean_j)``, so two
     vector summaries (all rows, YES rows) give it."""
-    from pyspark.ml.stat import Summarizer
-
     every = vectors.select(Summarizer.metrics("mean", "variance", "count").summary(F.col("features")).alias("s")).first()["s"]
     yes = vectors.filter(F.col("label") == 1.0).select(
         Summarizer.metrics("mean", "count").summary(F.col("features")).alias("s")).first()["s"]
@@ -141,16 +143,53 @@ def lambda_max(vectors: DataFrame) -> float:
     return best
 
 
+def lasso_violations(vectors: DataFrame, scores: Sequence[LinearScore], penalties: Sequence[float]) -> tuple[int, list[float]]:
+    """The number of rows in ``vectors``, and how far each lasso fit on them is from
+    its optimum.
+
+    There the gradient of the mean loss by a standardised feature is minus the
+    penalty where the slope is positive, the penalty where it is negative and between
+    them where it is zero, and by the intercept it is zero. The greatest distance from
+    that is returned. One pass over the rows serves all fits: each task sums the
+    gradients of its rows, and only sums per feature and fit leave it."""
+    slopes, intercepts = np.array([s.coefficients for s in scores]).T, np.array([s.intercept for s in scores])
+    width, fits = slopes.shape
+
+    def sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((width + 1, fits))
+        for frame in frames:
+            for at in range(0, len(frame), 1000):
+                x, y = np.stack(frame["x"].iloc[at : at + 1000]), frame["label"].to_numpy()[at : at + 1000]
+                error = 1 / (1 + np.exp(-(x @ slopes + intercepts))) - y[:, None]
+                total += np.vstack([x.T @ error, error.sum(0)])
+        slot, fit = np.indices(total.shape)
+        yield pd.DataFrame({"slot": slot.ravel(), "fit": fit.ravel(), "total": total.ravel()})
+
+    parts = vectors.select("label", vector_to_array("features").alias("x")).mapInPandas(sums, "slot int, fit int, total double")
+    moments = vectors.select(Summarizer.metrics("mean", "std", "count").summary(F.col("features")).alias("s")).first()["s"]
+    gradient = np.zeros((width + 1, fits))
+    for slot, fit, total in parts.groupBy("slot", "fit").agg(F.sum("total")).collect():
+        gradient[slot, fit] = total / moments["count"]
+    mean, deviation = moments["mean"].toArray()[:, None], moments["std"].toArray()[:, None]
+    by_slope = np.divide(gradient[:-1] - mean * gradient[-1], deviation, out=np.zeros((width, fits)), where=deviation > 0)
+    missed = np.where(slopes == 0, np.maximum(0, np.abs(by_slope) - penalties), np.abs(by_slope + np.sign(slopes) * penalties))
+    missed[deviation[:, 0] == 0] = 0
+    return int(moments["count"]), np.vstack([missed, np.abs(gradient[-1])]).max(0).tolist()
+
+
 # ------------------------------------------------------------------ forests
 
-# Partitions of a forest's training table. Bootstrap samples are drawn by
-# partition and row order, so both are fixed for a seed to repeat a forest.
-FOREST_PARTITIONS = 32
+def forest_partitions(rows: int) -> int:
+    """Partitions of a forest's training table, from its row count alone: bootstrap
+    samples are drawn by partition and row order, so the same rows give the same
+    forest on any cluster. Every level of the trees is a job, so small tables get few."""
+    return max(1, min(32, rows // 1_000), rows // 50_000)
 
 
-def forest_rows(df: DataFrame, key: str = "id", partitions: int = FOREST_PARTITIONS) -> DataFrame:
+def forest_rows(df: DataFrame, key: str = "id") -> DataFrame:
     """``df`` checkpointed in an order that depends on its keys alone."""
-    return checkpointed(df.repartition(partitions, key).sortWithinPartitions(key))
+    done = checkpointed(df)
+    return checkpointed(done.repartition(forest_partitions(done.count()), key).sortWithinPartitions(key))
 
 
 def random_forest(trees: int = 500, mtry: int | str = 13, seed: int = 1, max_depth: int = 20,
@@ -166,26 +205,31 @@ def random_forest(trees: int = 500, mtry: int | str = 13, seed: int = 1, max_dep
     )
 
 
-def forest_prefix_scores(model: RandomForestClassificationModel, trees: int, data: DataFrame,
-                         out: str = "probability_yes") -> DataFrame:
-    """YES probabilities from the forest made of the first ``trees`` trees
-    of ``model``.  Trees of a forest are grown independently, so a prefix is
-    a forest of that size grown with the same settings, and one large fit
-    serves a whole tree-count sweep.  The sub-forest is assembled and
-    applied on the JVM side: wrapping it in Python would copy the
-    parameters of every tree."""
-    jvm = model._java_obj
-    all_trees = jvm.trees()
-    if trees >= len(all_trees):
-        return probability_of_yes(model, data, out)
-    sc = SparkContext._active_spark_context
-    classes = sc._jvm.org.apache.spark.ml.classification
-    # Copy the leading trees on the JVM side in one call.
-    subset = sc._gateway.new_array(classes.DecisionTreeClassificationModel, int(trees))
-    sc._jvm.java.lang.System.arraycopy(all_trees, 0, subset, 0, int(trees))
-    java_model = classes.RandomForestClassificationModel(jvm.uid(), subset, jvm.numFeatures(), jvm.numClasses())
-    scored = DataFrame(java_model.transform(data._jdf), data.sparkSession)
-    return scored.withColumn(out, vector_to_array(F.col("probability"))[1]).drop("rawPrediction", "probability", "prediction")
+def forest_prefix_scores(model: RandomForestClassificationModel, sizes: Sequence[int], data: DataFrame) -> DataFrame:
+    """``data`` with ``yes_<k>`` for each k of ``sizes``, which rise: the YES
+    probability by the first k trees of ``model``.
+
+    Trees of a forest are grown independently, so its first k are a forest of k trees
+    grown with the same settings, and one large fit serves a whole sweep. The trees
+    between two sizes vote as a forest of their own and their votes are added up, so
+    every tree scores a row once. These forests are put together on the JVM side:
+    wrapping them in Python would copy the parameters of every tree."""
+    jvm, sc = model._java_obj, SparkContext._active_spark_context
+    trees, classes = jvm.trees(), sc._jvm.org.apache.spark.ml.classification
+    votes, begin, columns = F.lit(0.0), 0, data.columns
+    for size in sizes:
+        some = sc._gateway.new_array(classes.DecisionTreeClassificationModel, size - begin)
+        sc._jvm.java.lang.System.arraycopy(trees, begin, some, 0, size - begin)
+        part = classes.RandomForestClassificationModel(jvm.uid(), some, jvm.numFeatures(), jvm.numClasses())
+        part.setProbabilityCol("").setPredictionCol("")
+        data = DataFrame(part.transform(data._jdf), data.sparkSession)
+        data = data.withColumn(f"_votes_{size}", vector_to_array("rawPrediction")[1]).drop("rawPrediction")
+        begin = size
+    added = []
+    for size in sizes:
+        votes = votes + F.col(f"_votes_{size}")
+        added.append((votes / size).alias(f"yes_{size}"))
+    return data.select(*columns, *added)
 
 
 def probability_of_yes(model: Model, data: DataFrame, out: str = "probability_yes") -> DataFrame:
@@ -217,9 +261,19 @@ def standard_scaler() -> StandardScaler:
 
 def linear_svm(cost: float, rows: int, max_iter: int = 100) -> LinearSVC:
     """Soft-margin linear SVM with cost C: Spark minimises mean hinge loss
-    plus ``reg / 2 |w|^2``, which matches ``C`` with ``reg = 1 / (C n)``."""
+    plus ``reg / 2 |w|^2``, which matches ``C`` with ``reg = 1 / (C n)``. Features are
+    taken as they are: scale numbers with :func:`scaled_numbers` first."""
     return LinearSVC(featuresCol="features", labelCol="label", regParam=1.0 / (float(cost) * rows),
-                     maxIter=max_iter, standardization=True, tol=1e-6)
+                     maxIter=max_iter, standardization=False, tol=1e-6)
+
+
+def scaled_numbers(vectors: DataFrame, encoder: DesignEncoder, train: Column) -> DataFrame:
+    """``vectors`` with each numeric feature divided by its standard deviation over
+    the ``train`` rows. Indicators stay 0 and 1."""
+    deviation = vectors.where(train).select(Summarizer.metrics("std").summary(F.col("features")).alias("s")).first()["s"]["std"]
+    factors = [1.0 / sd if numeric and sd > 0 else 1.0 for numeric, sd in zip(encoder.is_numeric(), deviation)]
+    scale = ElementwiseProduct(scalingVec=Vectors.dense(factors), inputCol="features", outputCol="_scaled")
+    return scale.transform(vectors).drop("features").withColumnRenamed("_scaled", "features")
 
 
 def svm_margin(model, data: DataFrame, out: str = "margin") -> DataFrame:

@@ -165,30 +165,33 @@ def _lasso_design(spark: SparkSession, base_dir: str) -> tuple[DesignEncoder, Da
     return encoder, M.training_vectors(train_table, encoder), valid
 
 
-def _penalty_sweep(spark: SparkSession, base_dir: str, elastic_net: float, with_nonzero: bool) -> DataFrame:
+def _penalty_fits(spark: SparkSession, base_dir: str, elastic_net: float) -> tuple[list[M.LinearScore], DataFrame, DataFrame]:
+    """A fit for each penalty of the grid, with the training vectors and the cleaned
+    validation rows."""
     encoder, data, valid = _lasso_design(spark, base_dir)
     estimator = M.logistic(0.0, elastic_net)
     maps = [{estimator.regParam: lam, estimator.elasticNetParam: elastic_net} for lam in LAMBDA_GRID]
-    scores = [M.linear_score(m, encoder) for m in M.fit_many(estimator, maps, data)]
-    # One pass over validation rows counts the hits of every grid point.
-    valid = encoder.with_codes(valid)
+    return [M.linear_score(m, encoder) for m in M.fit_many(estimator, maps, data)], data, valid
+
+
+def _validation_accuracy(scores: list[M.LinearScore], valid: DataFrame) -> tuple[list[float | None], int]:
+    """Accuracy of each fit at cutoff 0.5, and the first best one's position. One
+    pass over the validation rows counts the hits of all."""
     aggs = []
     for i, s in enumerate(scores):
         pred = MX.classify(s.probability(), 0.5)
         aggs += [F.count_if(pred == F.col(LABEL)).alias(f"h{i}"), F.count_if(pred.isNotNull()).alias(f"n{i}")]
-    r = valid.agg(*aggs).first()
-    rows = []
-    for i, (lam, s) in enumerate(zip(LAMBDA_GRID, scores), start=1):
-        hits, n = r[f"h{i-1}"], r[f"n{i-1}"]
-        acc = None if n == 0 else hits / n
-        rows.append((i, lam, math.log10(lam), acc, s.nonzero()))
-    best = max(range(len(rows)), key=lambda j: (rows[j][3] if rows[j][3] is not None else -1.0, -j))
-    out = [(*row, j == best) for j, row in enumerate(rows)]
-    if with_nonzero:
-        schema = "grid_index int, lambda double, log10_lambda double, validation_accuracy double, nonzero_coefficients int, is_best boolean"
-        return spark.createDataFrame(out, schema)
-    schema = "grid_index int, lambda double, log10_lambda double, validation_accuracy double, is_best boolean"
-    return spark.createDataFrame([(a, b, c, d, f) for a, b, c, d, _, f in out], schema)
+    r = scores[0].encoder.with_codes(valid).agg(*aggs).first()
+    found = [MX._div(r[f"h{i}"], r[f"n{i}"]) for i in range(len(scores))]
+    return found, max(range(len(found)), key=lambda j: (found[j] if found[j] is not None else -1.0, -j))
+
+
+def _penalty_sweep(spark: SparkSession, base_dir: str, elastic_net: float, with_nonzero: bool) -> DataFrame:
+    scores, _, valid = _penalty_fits(spark, base_dir, elastic_net)
+    accuracy, best = _validation_accuracy(scores, valid)
+    out = [(i + 1, lam, math.log10(lam), accuracy[i], s.nonzero(), i == best) for i, (lam, s) in enumerate(zip(LAMBDA_GRID, scores))]
+    found = spark.createDataFrame(out, "grid_index int, lambda double, log10_lambda double, validation_accuracy double, nonzero_coefficients int, is_best boolean")
+    return found if with_nonzero else found.drop("nonzero_coefficients")
 
 
 def lasso_lambda_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -217,11 +220,19 @@ def lasso_path(spark: SparkSession, base_dir: str, steps: int = 100, ratio: floa
 
 
 def lasso_best_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Named coefficients of the lasso refitted at the best swept penalty."""
-    lam = lasso_lambda_sweep(spark, base_dir).filter("is_best").first()["lambda"]
-    encoder, data, _ = _lasso_design(spark, base_dir)
-    score = M.fit_logistic(data, encoder, lam, 1.0)
-    return spark.createDataFrame([(n, lam, c) for n, c in score.named()], "feature string, lambda double, coefficient double")
+    """Named coefficients of the lasso fit at the best swept penalty."""
+    scores, _, valid = _penalty_fits(spark, base_dir, 1.0)
+    best = _validation_accuracy(scores, valid)[1]
+    return spark.createDataFrame([(n, LAMBDA_GRID[best], c) for n, c in scores[best].named()], "feature string, lambda double, coefficient double")
+
+
+def lasso_fit_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each fit of the lasso sweep is from its optimum. A fit has converged
+    if it misses its conditions by a tenth of the penalty at most."""
+    scores, data, _ = _penalty_fits(spark, base_dir, 1.0)
+    rows, violations = M.lasso_violations(data, scores, LAMBDA_GRID)
+    found = [(i, lam, rows, v, v <= lam / 10) for i, (lam, v) in enumerate(zip(LAMBDA_GRID, violations), start=1)]
+    return spark.createDataFrame(found, "grid_index int, lambda double, fitted_rows bigint, violation double, converged boolean")
 
 
 FORMULAS = {"formula_1": R.FORMULA_1, "formula_2": R.FORMULA_2}
@@ -252,14 +263,19 @@ def logistic_cv_comparison(spark: SparkSession, base_dir: str, k: int = 10) -> D
     return spark.createDataFrame(rows, "model string, fold int, accuracy double, sensitivity double, specificity double")
 
 
-def logistic_holdout_report(spark: SparkSession, base_dir: str, cutoff: float = 0.433) -> DataFrame:
-    """Formula 2's confusion matrix and full statistics on both sides of the
-    holdout split at cutoff 0.433."""
+def formula_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both sides of the holdout split with formula 2's ``probability``."""
     raw = split_listings(spark, base_dir)
     train_table, table = _linear_tables(raw, F.col("split") == "train")
     encoder = DesignEncoder.fit(train_table, R.FORMULA_2, FE.LINEAR_MODEL_FACTORS)
     score = M.fit_logistic(M.training_vectors(train_table, encoder), encoder)
-    scored = score.scored(_with_split(table, raw)).withColumn("prediction", MX.classify(F.col("probability"), cutoff))
+    return score.scored(_with_split(table, raw))
+
+
+def logistic_holdout_report(spark: SparkSession, base_dir: str, cutoff: float = 0.433) -> DataFrame:
+    """Formula 2's confusion matrix and full statistics on both sides of the
+    holdout split at cutoff 0.433."""
+    scored = formula_scores(spark, base_dir).withColumn("prediction", MX.classify(F.col("probability"), cutoff))
     counts = MX.confusion_counts(scored, "prediction", LABEL, ["split"]).collect()
     cols = ["accuracy", "kappa", "accuracy_lower", "accuracy_upper", "no_information_rate", "accuracy_p_value",
             "mcnemar_p_value", "sensitivity", "specificity", "precision", "npv", "f1", "prevalence", "detection_rate",
@@ -321,7 +337,7 @@ def _nb_holdout(spark: SparkSession, base_dir: str) -> tuple[NB.NaiveBayesModel,
     return model, table.dropna(subset=[*NB_NUMERIC, *NB_CATEGORICAL])
 
 
-def _grid_report(scored: DataFrame, preds: dict, value_name: str, value_type: str, by: str = "split") -> DataFrame:
+def grid_report(scored: DataFrame, preds: dict, value_name: str, value_type: str, by: str = "split") -> DataFrame:
     """Confusion counts of many prediction columns in one pass, as rows
     ``(value, split, rows, accuracy, tpr, fpr)``."""
     y = F.col(LABEL)
@@ -348,4 +364,4 @@ def naive_bayes_laplace_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     smoothing value; accuracy, TPR and FPR on both sides."""
     model, table = _nb_holdout(spark, base_dir)
     preds = {lap: NB.predict(model, table, lap) for lap in LAPLACE_GRID}
-    return _grid_report(table, preds, "laplace", "double")
+    return grid_report(table, preds, "laplace", "double")
