@@ -10,9 +10,10 @@ from rentlens.functions.numeric import text_length
 from rentlens.operators.distributions import compare_sides
 from rentlens.operators.text import stop_word_list, tokenize_text
 from rentlens.plans.audits import CATEGORICAL_PROFILE_COLUMNS, NUMERIC_PROFILE_COLUMNS
-from rentlens.plans.market import place_key
+from rentlens.plans.cleaning import AMENITY_TAG_FEATURES_SQL
+from rentlens.plans.market import DESCRIPTION_LENGTH_SQL, place_key
 from rentlens.plans.recipes import AMENITY_TAGS, money_columns, tag_columns, with_tag_tokens
-from rentlens.plans.text_jobs import score_description
+from rentlens.plans.text_jobs import DESCRIPTION_SENTIMENT_SQL, score_description
 from rentlens.session import checkpointed
 from rentlens.sources.schemas import LABEL
 from rentlens.sources.tables import LABELLED_LISTINGS_SQL, is_labelled, labelled_listings, listings, read_table, scoring_listings
@@ -85,6 +86,17 @@ sides AS (
   UNION ALL SELECT column_name, 'categorical', ra, rb, va, vb, distance, coalesce(unseen, 0) FROM lsizes LEFT JOIN lgaps USING (column_name))
 """
 
+RATING_DRIVERS_SQL = f"""
+WITH {LABELLED_LISTINGS_SQL},
+tags AS ({AMENITY_TAG_FEATURES_SQL}), tone AS ({DESCRIPTION_SENTIMENT_SQL}), size AS ({DESCRIPTION_LENGTH_SQL}),
+more AS (SELECT perfect_rating_score, tags.*, desc_score, desc_n FROM labelled JOIN tags USING (id) JOIN tone USING (id) JOIN size USING (id)),
+numbers AS ({_sql_long(_SQL_NUMBERS, 'labelled', "perfect_rating_score = 'YES'", 'value')}
+  UNION ALL {_sql_long({c: c for c in (*AMENITY_TAGS, 'desc_score', 'desc_n')}, 'more', "perfect_rating_score = 'YES'", 'value')}),
+levels AS ({_sql_long(_SQL_LEVELS, 'labelled', "perfect_rating_score = 'YES'", 'level')}),
+{SIDES_SQL}
+SELECT column_name AS feature, kind, va AS yes_listings, vb AS no_listings, distance FROM sides
+"""
+
 SCORING_DRIFT_REPORT_SQL = f"""
 WITH {LABELLED_LISTINGS_SQL},
 new AS (SELECT * FROM scoring_listings QUALIFY row_number() OVER (PARTITION BY id ORDER BY last_scraped DESC) = 1),

@@ -149,12 +149,13 @@ FROM cities c LEFT JOIN l ON lower(trim(c.city)) = l.city_key GROUP BY c.city
 """
 
 
-# Facts that no listing can have, by the name of the rule that they break.
+# Facts that no listing can have, by the name of the rule that they break. Days end
+# at midnight UTC, as stored, whatever the session's time zone.
 IMPOSSIBLE = {
     "nights": "minimum_nights > maximum_nights",
     "availability": "availability_30 > availability_60",
     "review": "first_review < host_since",
-    "future": "greatest(host_since, first_review) > cast(last_scraped as date)",
+    "future": "datediff(greatest(host_since, first_review), date '1970-01-01') > floor(unix_micros(last_scraped) / 86400000000)",
 }
 
 QUARANTINE_LISTINGS_SQL = """

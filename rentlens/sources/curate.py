@@ -45,11 +45,13 @@ def write_keyed(df: DataFrame, path: str, key: str) -> DataFrame:
 
 def curate_snapshots(spark: SparkSession, base_dir: str, table: str, out_path: str) -> tuple[DataFrame, LoadReport]:
     """Keep the newest snapshot per id of a landed listing table, write it
-    keyed by id, and report rows read, repeats and superseded snapshots."""
+    keyed by id, and report rows read, repeats and superseded snapshots; the report
+    is also written beside the table, to ``<out_path>-report``."""
     raw = read_table(spark, base_dir, table)
     columns = LISTING_COLUMNS if table == "listings" else SCORING_COLUMNS
     report = snapshot_report(raw, table)
     log.info("curating %s: %s", table, report)
+    spark.createDataFrame([report]).coalesce(1).write.parquet(f"{out_path}-report")
     curated = write_keyed(latest_snapshots(raw).select(*columns), out_path, "id")
     return curated, report
 

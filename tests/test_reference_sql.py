@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from rentlens.plans import audits, cleaning, market, text_jobs
+from rentlens.plans import audits, cleaning, drift, history, market, text_jobs
 from rentlens.streaming import jobs as streams
 from tests.compare import assert_same
 from tests.conftest import data_dir, duck_for
@@ -58,6 +58,9 @@ CASES = [
     (market.comparable_price_gap, market.COMPARABLE_PRICE_GAP_SQL),
     (market.city_affordability, market.CITY_AFFORDABILITY_SQL),
     (market.quarantine_listings, market.QUARANTINE_LISTINGS_SQL),
+    (history.listing_history, history.LISTING_HISTORY_SQL),
+    (drift.scoring_drift_report, drift.SCORING_DRIFT_REPORT_SQL),
+    (drift.rating_drivers, drift.RATING_DRIVERS_SQL),
     (streams.upsert_listing_snapshots, audits.LOAD_LISTINGS_SQL),
     (streams.stream_class_counts_by_city, audits.STREAM_CLASS_COUNTS_BY_CITY_SQL),
     (streams.stream_description_vocabulary, text_jobs.DESCRIPTION_VOCABULARY_SQL),
