@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.llm.staging import staged
+from rentlens.llm.staging import in_sample, staged
 from rentlens.llm.tokens import EXACT, IS_SPACE, count_per_text, firsts, run_codes, runs, text_blocks, window_codes, word_codes
 
 SYMBOLS = np.zeros(256, bool)
@@ -173,8 +173,7 @@ def fit_quality(counts: DataFrame, labels: DataFrame, max_training: int = MAX_TR
     """Trees from ``counts`` of documents and ``labels (id, good)``, on at most
     about ``max_training`` of them. Without labels everything is good."""
     labels = labels.where("id is not null and good is not null")
-    share = min(1.0, max_training / max(1, labels.count()))
-    picked = labels.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    picked = labels.where(in_sample("id", max_training / max(1, labels.count())))
     rows = counts.join(picked, "id").select(*COUNTS, F.col("good").cast("long").alias("good")).toPandas().to_numpy(np.int64)
     if not len(rows):
         return fit_trees(np.zeros((1, len(FEATURES))), np.ones(1), list(FEATURES.values()), trees=0)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rentlens.llm.language_id import frequent_ngrams
 from rentlens.llm.near_duplicates import shingle_sets
-from rentlens.llm.staging import staged
+from rentlens.llm.staging import in_sample, staged
 from rentlens.llm.tokens import FOLDED, IS_SPACE, CodeIndex, firsts, mix, run_codes, runs, text_blocks
 
 #: Letters that a sign may stand for.
@@ -32,6 +32,7 @@ LOOKALIKES = {
 }
 #: Bytes of a word's first letters that make a stem, besides the whole word.
 STEMS = (4, 5, 6)
+#: Letters in a row that may spell out a single word.
 LONGEST_WORD = 40
 #: Labelled documents that are learned from, picked by a hash of the id.
 #: Of copies, one or two are kept.
@@ -119,7 +120,7 @@ def disguised(raw: np.ndarray, offsets: np.ndarray) -> list[tuple[int, str]]:
     some = np.zeros(len(raw) + 1, np.int64)
     np.cumsum(letter, out=some[1:])
     length = ends - starts
-    suspect = (odd[ends] > odd[starts]) & (length >= 3) & (length <= LONGEST_WORD) & (some[ends] - some[starts] >= 2)
+    suspect = (odd[ends] > odd[starts]) & (length >= 3) & (some[ends] - some[starts] >= 2)
     found = [(int(owner[i]), raw[starts[i] : ends[i]].tobytes().decode("utf-8", "ignore").strip(".,;:!?\"'()*#%&")) for i in np.flatnonzero(suspect)]
     points = np.zeros(len(raw) + 1, np.int64)
     np.cumsum((raw & 0xC0) != 0x80, out=points[1:])
@@ -256,8 +257,7 @@ def fit_toxicity(texts: DataFrame, labelled: DataFrame, max_training: int = MAX_
     many words and stems were tried."""
     characters = fit_characters(texts)
     labelled = labelled.where("text is not null and toxic is not null").withColumn("toxic", F.col("toxic").cast("long"))
-    total = labelled.count()
-    rows = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(min(1, max_training / max(1, total)) * (1 << 20))).select("text", "toxic")
+    rows = labelled.where(in_sample("id", max_training / max(1, labelled.count()))).select("text", "toxic")
     # All words of a toxic text that was copied often would look like markers.
     rows = staged(rows.mapInArrow(_origins, "text string, toxic long, a long, b long").dropDuplicates(["a"]).dropDuplicates(["b"])
                   .select("text", "toxic"), "training")

@@ -272,3 +272,19 @@ def test_pipeline_stages_pass_documents_on(spark, tmp_path):
     empty = spark.read.parquet(f"{tmp_path}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, str(tmp_path)).count() == 0
+
+
+def test_repeated_documents_are_spread_over_their_shard(spark):
+    """Documents repeated three times: twins are neighbours as often as by chance."""
+    docs = spark.range(2000).selectExpr("id as doc_id", "concat('text ', id) as text", "explode(array(1, 2, 3)) as n").drop("n")
+    rows = sharding.sharded(docs, 4).orderBy("shard", "slot").collect()
+    assert Counter(r["shard"] for r in rows) == dict.fromkeys(range(4), 1500)
+    twins = sum(a["doc_id"] == b["doc_id"] for a, b in zip(rows, rows[1:]))
+    assert twins < 30  # about 8 by chance, 4000 if copies follow each other
+
+
+def test_long_disguised_words_are_read():
+    characters = toxicity.CharacterModel({g: 50 for w in ("stupid",) for n in (1, 2, 3) for g in [f"  {w} "[i : i + n] for i in range(8)]})
+    raw = np.frombuffer(("st" + "u" * 60 + "pid").encode(), np.uint8)
+    found = toxicity.disguised(raw, np.array([0, len(raw)]))
+    assert [toxicity.restore(word, characters) for _, word in found] == ["stupid"]
