@@ -4,8 +4,7 @@ dictionary (lexicon) lookups.
 Tokens stay on their listing row as ``array<string>``.  Vocabulary counts
 shuffle by term once, with map-side combining, so a very common term never
 lands whole in one task.  Dictionary lookups against the pruned vocabulary
-are projections: the pruned term list and the dictionary are small, proven
-by their size checks, and travel as literals.
+are projections: short word lists travel as literals, long ones as a hash set.
 """
 
 from __future__ import annotations
@@ -18,24 +17,16 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.text import word_tokens
 
-# Dictionaries and pruned vocabularies held as literals must stay below this.
-LITERAL_LIST_LIMIT = 200_000
+# Word lists up to this length are searched in the plan itself, longer ones by hash.
+LITERAL_LIST_LIMIT = 1_000
 
 # The ten emotion categories of the emotion lexicon, in output order.
 EMOTION_CATEGORIES = ["anger", "anticipation", "disgust", "fear", "joy", "negative", "positive", "sadness", "surprise", "trust"]
 
 
-def bounded_values(df: DataFrame, col: str, limit: int = LITERAL_LIST_LIMIT) -> list:
-    """Collect one column of a small table after checking its size."""
-    rows = df.select(col).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{col}: more than {limit} values; join instead of collecting")
-    return [r[0] for r in rows]
-
-
 def stop_word_list(stop_words: DataFrame) -> list[str]:
     """Lower-cased, distinct stop words."""
-    return sorted(set(bounded_values(stop_words.select(F.lower("word").alias("word")).distinct(), "word")))
+    return sorted(r["word"] for r in stop_words.select(F.lower("word").alias("word")).distinct().dropna().collect())
 
 
 def tokenize_text(df: DataFrame, col: str, stop_words: Sequence[str], out: str = "tokens") -> DataFrame:
@@ -73,7 +64,7 @@ def prune_vocabulary(vocab: DataFrame, max_terms: int | None = 500) -> DataFrame
 def top_term_list(df: DataFrame, tokens: str = "tokens", key: str = "id", max_terms: int = 500) -> list[str]:
     """The pruned vocabulary as a list (bounded by ``max_terms``)."""
     top = build_vocabulary(df, tokens, key).orderBy(F.desc("term_count"), F.asc("term")).limit(max_terms)
-    return bounded_values(top, "term", max_terms)
+    return [r["term"] for r in top.select("term").collect()]
 
 
 def document_term_matrix(df: DataFrame, terms: Sequence[str], tokens: str = "tokens", key: str = "id") -> DataFrame:
@@ -97,16 +88,17 @@ def build_dictionary(lexicon: DataFrame, lexicon_name: str, categories: Sequence
 
 
 def dictionary_words(dictionary: DataFrame, category: str, within: Sequence[str] | None = None) -> list[str]:
-    """The words of one category, optionally restricted to a term list."""
-    words = bounded_values(dictionary.filter(F.col("category") == category).select("word").distinct(), "word")
+    """The words of one category, optionally restricted to a term list. Only words
+    of that list leave the lexicon then, however long it is."""
+    words = dictionary.filter(F.col("category") == category).select("word").distinct()
     if within is not None:
-        keep = set(within)
-        words = [w for w in words if w in keep]
-    return sorted(words)
+        terms = dictionary.sparkSession.createDataFrame([(t,) for t in within], "word string")
+        words = words.join(F.broadcast(terms), "word", "left_semi")
+    return sorted(r["word"] for r in words.dropna().collect())
 
 
 def count_in(tokens: Column, words: Sequence[str]) -> Column:
-    """Occurrences in ``tokens`` of any of ``words``; 0 for none."""
+    """Occurrences in ``tokens`` of any of ``words``, a short list; 0 for none."""
     if not words:
         return F.lit(0)
     lit = F.array(*[F.lit(w) for w in words])
@@ -116,4 +108,12 @@ def count_in(tokens: Column, words: Sequence[str]) -> Column:
 def dictionary_lookup(df: DataFrame, dictionary: DataFrame, categories: Sequence[str], terms: Sequence[str] | None, tokens: str = "tokens", prefix: str = "", suffix: str = "") -> DataFrame:
     """One count column per category: occurrences of the category's words
     among the tokens, counting only ``terms`` when given."""
-    return df.withColumns({f"{prefix}{c}{suffix}": count_in(F.col(tokens), dictionary_words(dictionary, c, terms)) for c in categories})
+    for c in categories:
+        words, out = dictionary_words(dictionary, c, terms), f"{prefix}{c}{suffix}"
+        if len(words) <= LITERAL_LIST_LIMIT:
+            df = df.withColumn(out, count_in(F.col(tokens), words))
+            continue
+        others = StopWordsRemover(inputCol=tokens, outputCol="_others", stopWords=words, caseSensitive=True).transform(df)
+        found = F.coalesce(F.size(tokens) - F.size("_others"), F.lit(0))
+        df = others.withColumn(out, found.cast("int")).drop("_others")
+    return df

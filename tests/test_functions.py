@@ -8,6 +8,7 @@ from rentlens.functions import categorical as C
 from rentlens.functions import money as MO
 from rentlens.functions import numeric as N
 from rentlens.functions import text as TX
+from rentlens.operators import text as X
 from rentlens.operators.text import tokenize_text
 
 
@@ -59,3 +60,16 @@ def test_word_tokens_drop_digits_punctuation_and_stop_words(spark):
     assert got[1] == ["dont", "miss", "welllit", "rooms"]
     assert got[2] == []
     assert got[3] == ["shops", "shops"]
+
+
+def test_word_lists_of_any_length(spark):
+    """Made-up words: a lexicon and a stop list of 250,000 words each."""
+    words = spark.range(250_000).selectExpr("concat('w', id) as word")
+    stops = X.stop_word_list(words.where("word like '%7'"))
+    docs = X.tokenize_text(spark.createDataFrame([(1, "wone w"), (2, None)], "id long, text string"), "text", stops)
+    assert [r["tokens"] for r in docs.orderBy("id").collect()] == [["wone", "w"], []]
+    tokens = spark.createDataFrame([(1, ["w5", "w249999", "w5", "other"]), (2, []), (3, ["w8"])], "id long, tokens array<string>")
+    lexicon = words.selectExpr("'good' as category", "word")
+    counted = lambda terms: [r["good"] for r in X.dictionary_lookup(tokens, lexicon, ["good"], terms).orderBy("id").collect()]
+    assert counted(None) == [3, 0, 1]
+    assert counted(["w5", "other"]) == [2, 0, 0]
