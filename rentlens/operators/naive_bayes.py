@@ -5,8 +5,8 @@ deviation); categorical ones a table of level shares per class, with
 optional Laplace smoothing.  Fitting is two distributed aggregations: class
 moments, and counts per (class, feature, level) after unpivoting, so the
 fitted model is as small as the number of levels.  Scoring is a column
-expression: a sum of log terms per class, with each categorical feature
-looked up in a literal map of its levels.
+expression: a sum of log terms per class, with each categorical value found by
+hash among its levels, however many there are.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.operators.encoding import level_text
+from rentlens.operators.encoding import DesignEncoder, level_text
 
 # A density or share of exactly zero is replaced by this before the log.
 ZERO_PROBABILITY = 0.001
@@ -40,12 +41,11 @@ class NaiveBayesModel:
             seen.update(self.counts.get(feature, {}).get(label, {}))
         return sorted(seen)
 
-    def share(self, feature: str, label: str, level: str, laplace: float = 0.0) -> float:
+    def shares(self, feature: str, label: str, laplace: float = 0.0) -> np.ndarray:
+        """The share of each of ``levels(feature)`` among the label's rows."""
         by_level = self.counts.get(feature, {}).get(label, {})
-        total = sum(by_level.values())
-        k = len(self.levels(feature))
-        denominator = total + laplace * k
-        return 0.0 if denominator == 0 else (by_level.get(level, 0) + laplace) / denominator
+        counts = np.array([by_level.get(level, 0) for level in self.levels(feature)], float) + laplace
+        return counts / counts.sum() if counts.sum() else counts
 
     def usable_numeric(self) -> list[str]:
         """Numeric features whose deviation is positive in every class."""
@@ -87,9 +87,16 @@ def _log_density(x: Column, mean: float, sd: float) -> Column:
     return F.when(F.exp(ld) == 0, F.lit(math.log(ZERO_PROBABILITY))).otherwise(ld)
 
 
-def log_score(model: NaiveBayesModel, df: DataFrame, label: str, laplace: float = 0.0) -> Column:
-    """Log prior plus the log density or share of every non-null feature;
-    levels never seen in training are skipped."""
+def with_levels(model: NaiveBayesModel, df: DataFrame) -> DataFrame:
+    """``df`` with the position of each categorical value among the model's levels,
+    found by hash, for :func:`log_score` and :func:`predict`."""
+    levels = {f: model.levels(f) for f in model.categorical if model.levels(f)}
+    return DesignEncoder([], levels, list(levels)).with_codes(df)
+
+
+def log_score(model: NaiveBayesModel, label: str, laplace: float = 0.0) -> Column:
+    """Log prior plus the log density or share of every non-null feature, over
+    :func:`with_levels`; levels never seen in training are skipped."""
     prior = model.priors.get(label, 0.0)
     total = F.lit(math.log(prior) if prior > 0 else math.log(ZERO_PROBABILITY))
     for f in model.usable_numeric():
@@ -97,21 +104,17 @@ def log_score(model: NaiveBayesModel, df: DataFrame, label: str, laplace: float
         x = F.col(f).cast("double")
         total = total + F.coalesce(_log_density(x, mean, sd), F.lit(0.0))
     for f in model.categorical:
-        levels = model.levels(f)
-        if not levels:
-            continue
-        entries = []
-        for lv in levels:
-            s = model.share(f, label, lv, laplace)
-            entries += [F.lit(lv), F.lit(math.log(s if s > 0 else ZERO_PROBABILITY))]
-        lookup = F.create_map(*entries)
-        total = total + F.coalesce(F.element_at(lookup, level_text(df, f)), F.lit(0.0))
+        shares = model.shares(f, label, laplace)
+        if len(shares):
+            logs = F.lit(np.log(np.where(shares > 0, shares, ZERO_PROBABILITY)))
+            total = total + F.coalesce(F.get(logs, F.col(f"_c_{f}").cast("int")), F.lit(0.0))
     return total
 
 
-def predict(model: NaiveBayesModel, df: DataFrame, laplace: float = 0.0) -> Column:
-    """``YES`` when its score is higher, else ``NO`` (ties go to NO)."""
-    return F.when(log_score(model, df, "YES", laplace) > log_score(model, df, "NO", laplace), F.lit("YES")).otherwise(F.lit("NO"))
+def predict(model: NaiveBayesModel, laplace: float = 0.0) -> Column:
+    """``YES`` when its score is higher, else ``NO`` (ties go to NO), over
+    :func:`with_levels`."""
+    return F.when(log_score(model, "YES", laplace) > log_score(model, "NO", laplace), F.lit("YES")).otherwise(F.lit("NO"))
 
 
 def model_table(spark: SparkSession, model: NaiveBayesModel, label_name: str) -> DataFrame:
@@ -125,7 +128,7 @@ def model_table(spark: SparkSession, model: NaiveBayesModel, label_name: str) ->
             rows.append((cls, f, None, None, mean, sd, None))
     for f in model.categorical:
         for cls in model.counts.get(f, {}):
-            for lv in model.counts[f][cls]:
-                rows.append((cls, f, lv, None, None, None, model.share(f, cls, lv, 0.0)))
+            shares = zip(model.levels(f), model.shares(f, cls).tolist())
+            rows += [(cls, f, lv, None, None, None, share) for lv, share in shares if lv in model.counts[f][cls]]
     schema = f"{label_name} string, feature string, level string, prior double, mean double, sd double, share double"
     return spark.createDataFrame(rows, schema)

@@ -321,7 +321,7 @@ def naive_bayes_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def naive_bayes_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Confusion counts and rates of naive Bayes on the rows it was fitted on."""
     model, table = _nb_all(spark, base_dir)
-    scored = table.withColumn("prediction", NB.predict(model, table))
+    scored = NB.with_levels(model, table).withColumn("prediction", NB.predict(model))
     return _report(scored, []).select("tp", "tn", "fp", "fn", "accuracy", "tpr", "fpr")
 
 
@@ -363,5 +363,5 @@ def naive_bayes_laplace_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Naive Bayes fitted once on training rows, scored with each Laplace
     smoothing value; accuracy, TPR and FPR on both sides."""
     model, table = _nb_holdout(spark, base_dir)
-    preds = {lap: NB.predict(model, table, lap) for lap in LAPLACE_GRID}
-    return grid_report(table, preds, "laplace", "double")
+    preds = {lap: NB.predict(model, lap) for lap in LAPLACE_GRID}
+    return grid_report(NB.with_levels(model, table), preds, "laplace", "double")

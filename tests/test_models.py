@@ -69,10 +69,18 @@ def test_naive_bayes_by_hand(spark):
     model = NB.fit_naive_bayes(df, "perfect_rating_score", ["x"], ["f"])
     assert model.priors["YES"] == pytest.approx(0.4)
     assert model.moments["x"]["YES"] == (pytest.approx(2.0), pytest.approx(math.sqrt(2.0)))
-    assert model.share("f", "NO", "b") == pytest.approx(0.5)
-    assert model.share("f", "YES", "b", laplace=1.0) == pytest.approx(1 / 4)
-    test = spark.createDataFrame([(2.0, "a"), (11.0, "b")], "x double, f string")
-    assert [r[0] for r in test.select(NB.predict(model, test)).collect()] == ["YES", "NO"]
+    assert model.shares("f", "NO").tolist() == pytest.approx([0.5, 0.5])
+    assert model.shares("f", "YES", laplace=1.0).tolist() == pytest.approx([3 / 4, 1 / 4])
+    test = spark.createDataFrame([(2.0, "a"), (11.0, "b"), (None, "new"), (None, None)], "x double, f string")
+    assert [r[0] for r in NB.with_levels(model, test).select(NB.predict(model)).collect()] == ["YES", "NO", "NO", "NO"]
+
+
+def test_naive_bayes_with_many_levels(spark):
+    """25,000 made-up towns; every third is rated YES."""
+    towns = spark.range(25_000).selectExpr("if(id % 3 = 0, 'YES', 'NO') as label", "concat('town ', id) as town", "cast(null as string) as none")
+    model = NB.fit_naive_bayes(towns, "label", [], ["town", "none"])
+    right = NB.with_levels(model, towns).where(NB.predict(model, laplace=0.01) == F.col("label")).count()
+    assert right == 25_000
 
 
 def test_forest_prefix_and_planted_signal(spark):
@@ -82,11 +90,11 @@ def test_forest_prefix_and_planted_signal(spark):
     coded = encoder.ordered_codes(train, ["id", "label"])
     forest = M.random_forest(40, "all", seed=3, max_depth=6).fit(coded)
     scored = M.probability_of_yes(forest, coded)
-    whole = M.forest_prefix_scores(forest, 40, coded)
-    assert sorted(scored.collect()) == sorted(whole.collect())
-    small = M.forest_prefix_scores(forest, 10, coded)
-    assert small.count() == coded.count()
-    assert sorted(small.collect()) != sorted(scored.collect())
+    sizes = M.forest_prefix_scores(forest, [10, 40], coded)
+    assert sizes.columns == [*coded.columns, "yes_10", "yes_40"]
+    by_id = {r["id"]: r for r in sizes.collect()}
+    assert {i: r["yes_40"] for i, r in by_id.items()} == pytest.approx({r["id"]: r["probability_yes"] for r in scored.collect()})
+    assert any(r["yes_10"] != r["yes_40"] for r in by_id.values())
     acc = scored.select(F.avg(((F.col("probability_yes") > 0.5).cast("double") == F.col("label")).cast("double"))).first()[0]
     assert acc > max(y.mean(), 1 - y.mean())
     again = M.probability_of_yes(M.random_forest(40, "all", seed=3, max_depth=6).fit(coded), coded)
