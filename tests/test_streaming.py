@@ -11,7 +11,7 @@ import tempfile
 from rentlens.sources.schemas import LISTINGS
 from rentlens.sources.tables import latest_snapshots
 from rentlens.streaming import jobs as streams
-from rentlens.streaming.snapshots import StreamPaths, folder_stream, stored_version
+from rentlens.streaming.snapshots import StreamPaths, folder_stream, stored_parts
 
 
 def _row(i, day, city, label, price):
@@ -50,13 +50,41 @@ def test_table_folders_are_read_whole_and_half_written_batches_ignored(spark):
     paths = StreamPaths(os.path.join(root, "ckpt"), os.path.join(root, "log"))
     assert streams.upsert_listing_snapshots(spark, root, paths).count() == 40
     # A merge that was being written when its job was lost.
-    whole = spark.read.parquet(stored_version(spark, paths))
-    half = os.path.join(paths.table, "version=1", "attempt=0")
+    whole = spark.read.parquet(stored_parts(spark, paths)[0].path)
+    half = os.path.join(paths.table, "batches=0-1", "attempt=0")
     whole.limit(1).write.parquet(half)
     os.remove(os.path.join(half, "_SUCCESS"))
     assert streams.upsert_listing_snapshots(spark, root, paths).count() == 40
 
 
+def test_small_batches_leave_large_parts_alone(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    paths = StreamPaths(os.path.join(root, "ckpt"), os.path.join(root, "log"))
+    rows = [_row(i, 1 + i % 9, f"Oakhurst {i * 7919 % 10007}", "YES", f"${i * 31 % 977}.00") for i in range(20_000)]
+    landed = []
+
+    def run(name, new):
+        landed.extend(new)
+        _land(spark, landing, name, new)
+        return streams.upsert_listing_snapshots(spark, "", paths, folder_stream(spark, os.path.join(landing, "*"), "listings"))
+
+    run("part00", rows)
+    large = stored_parts(spark, paths)[0]
+    for k in range(1, 7):
+        got = run(f"part{k:02}", [_row(k, 20 + k, "Stoneville", "NO", "$1.00"), _row(1, 12 + k, "Stoneville", "NO", f"${k}.00")])
+        parts = stored_parts(spark, paths)
+        assert parts[-1] == large and len(parts) <= 4
+        assert [p.last for p in parts[1:]] == [p.first - 1 for p in parts[:-1]]
+    expected = latest_snapshots(spark.createDataFrame(landed, LISTINGS)).select(*got.columns)
+    assert got.count() == 20_000 and got.exceptAll(expected).isEmpty()
+    run("part07", rows)
+    assert len(stored_parts(spark, paths)) == 1
+    # A batch that runs again starts from the parts before it.
+    assert stored_parts(spark, paths, before=7)[-1] == large
+
+
 def test_class_counts_follow_the_newest_snapshot(spark):
     root = tempfile.mkdtemp(prefix="stream-test-")
     landing = os.path.join(root, "landing")
