@@ -4,8 +4,9 @@ Texts are cut into units, lines or sentences, and short runs of units in a row
 are hashed. A run that appears more than once in the corpus stays where it first
 appears, by document id and position; all its later appearances are removed.
 Runs overlap, so a long repeated passage is covered run by run and goes as a
-whole. Only hashes and positions are shuffled to find repeats, and a run that
-half of all documents share is reduced to its first place before any join.
+whole. Only hashes and positions are shuffled to find repeats. A run that half of
+all documents share is reduced to its first place by partial aggregates, and its
+other places are looked up where they are instead of being shuffled to one task.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.llm.staging import staged
 from rentlens.llm.tokens import EXACT, IS_SPACE, run_codes, runs, text_blocks, word_codes
 
 #: Lines in a run.
@@ -27,6 +29,9 @@ RUN_WORDS = 13
 #: ``CUT_WITHIN`` words in a row, so that both copies of a passage without full
 #: stops are cut alike, and no piece is longer than that.
 LONG_SENTENCE, CUT_WITHIN = 24, 8
+#: A run that has more than one in this many places of the corpus is frequent, so
+#: there are fewer frequent runs than this.
+FREQUENT = 10_000
 
 #: Start and end byte and text number of each unit; first unit, end unit and code of each run.
 Cut = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
@@ -150,23 +155,34 @@ def _strip(cut: Callable[[np.ndarray, np.ndarray], Cut]):
     return run
 
 
+def later_places(found: DataFrame) -> DataFrame:
+    """The rows of ``found (id, at, code)`` whose code also stands at an earlier
+    place, by id and position. Frequent codes, of which there are fewer than
+    ``FREQUENT``, are sent to all tasks; no other has enough rows to slow a task."""
+    place = F.struct("id", "at")
+    origins = staged(found.groupBy("code").agg(F.min(place).alias("origin"), F.max(place).alias("latest"), F.count("*").alias("places"))
+                     .where("origin < latest").select("code", "origin", "places"), "run-origins")
+    frequent = F.col("places") * FREQUENT > found.count()
+    looked_up = found.join(F.broadcast(origins.where(frequent).select("code", "origin")), "code", "left")
+    rare = looked_up.where("origin is null").drop("origin").join(origins.where(~frequent).select("code", "origin"), "code")
+    return looked_up.where("origin is not null").unionByName(rare).where(place != F.col("origin")).drop("origin")
+
+
 def remove_repeats(docs: DataFrame, cut: Callable[[np.ndarray, np.ndarray], Cut], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove later appearances of repeated runs from every text.
 
     Returns ``id_col``, ``text_col`` without them, ``n_units`` (lines or
     sentences that the text had) and ``n_removed``, one row per input row. A
     null text stays null, and a text all of whose units are repeats becomes
-    empty. Rows without id stay as they are; rows that repeat an id count as
+    empty. A repeat that overlaps the first appearance takes the lines they share
+    along, so of five equal lines one stays. An empty table gives an empty result,
+    and texts may be of any length. Rows without id stay as they are; rows that repeat an id count as
     one document, so its copies don't remove each other. Other columns are
     ignored."""
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    found = rows.where("id is not null and text is not null").mapInArrow(_find(cut), "id long, at int, code long")
-    place = F.struct("id", "at")
-    origins = (found.groupBy("code").agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
-               .where("origin < latest").select("code", "origin"))
-    later = found.join(origins, "code").where(place != F.col("origin"))
+    found = staged(rows.where("id is not null and text is not null").mapInArrow(_find(cut), "id long, at int, code long"), "runs")
     mark = F.col("code").bitwiseXOR(F.col("at").cast("long"))
-    repeated = later.groupBy("id").agg(F.collect_set(mark).alias("repeated"))
+    repeated = later_places(found).groupBy("id").agg(F.collect_set(mark).alias("repeated"))
     return (
         rows.join(repeated, "id", "left")
         .mapInArrow(_strip(cut), "id long, text string, n_units long, n_removed long")

@@ -133,6 +133,30 @@ def test_repeated_lines_stay_once(spark):
     assert found == {(1, rows[0][1]): 0, (2, "other words"): 4, (3, rows[2][1]): 0, (4, None): 0, (5, ""): 0, (None, block): 0}
 
 
+@pytest.mark.parametrize("frequent", [3, repeats.FREQUENT])
+def test_repeated_lines_equal_brute_force(spark, monkeypatch, frequent):
+    """Whether common runs are looked up in place or joined, the same lines go."""
+    monkeypatch.setattr(repeats, "FREQUENT", frequent)
+    rng = random.Random(8)
+    common = "a\nb\nc"
+    texts = {i: "\n".join(rng.choice([common, "d", "e e", " ", "f", "d"]) for _ in range(rng.randint(0, 9))) for i in range(60)}
+    texts |= {60: "same\n" * 5, 61: "\n".join(words(3, 30_000)), 62: "\n".join(words(3, 30_000)[100:20_000])}
+    seen, expected = {}, {}
+    for i, text in texts.items():
+        lines = [x for x in text.split("\n") if x.strip()]
+        gone = set()
+        for k in range(len(lines) - 2):
+            if seen.setdefault(tuple(lines[k : k + 3]), (i, k)) != (i, k):
+                gone |= {k, k + 1, k + 2}
+        expected[i] = (len(lines), len(gone), [x for k, x in enumerate(lines) if k not in gone])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    found = {r["doc_id"]: (r["n_units"], r["n_removed"], [x for x in r["text"].split("\n") if x.strip()])
+             for r in repeats.remove_repeats(docs, repeats.line_runs).collect()}
+    assert found == expected and expected[60][1] == 4 and expected[62][2] == []
+    for cut in (repeats.line_runs, repeats.sentence_runs):
+        assert repeats.remove_repeats(docs.where("false"), cut).count() == 0
+
+
 def test_repeated_passages_go_from_the_middle_of_texts(spark):
     passage = " ".join(w + "." * (i % 9 == 8) for i, w in enumerate(words(3, 70)))
     unbroken = " ".join(words(5, 90))
