@@ -105,6 +105,15 @@ def _place(owner: np.ndarray, texts: int) -> np.ndarray:
     return np.searchsorted(owner, np.arange(texts))
 
 
+def _seen_before(code: np.ndarray, whose: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Which runs also stand earlier in their own text."""
+    order = np.argsort(first, kind="stable")
+    own = code[order] + whose[order].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    again = np.ones(len(code), bool)
+    again[order[np.unique(own, return_index=True)[1]]] = False
+    return again
+
+
 def _find(cut: Callable[[np.ndarray, np.ndarray], Cut]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,7 +123,8 @@ def _find(cut: Callable[[np.ndarray, np.ndarray], Cut]):
                 whose = owner[first]
                 at = first - _place(owner, len(offsets) - 1)[whose]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[row + whose]), pa.array(at.astype(np.int32)), pa.array(code.view(np.int64))], ["id", "at", "code"]
+                    [pa.array(ids[row + whose]), pa.array(at.astype(np.int32)), pa.array(code.view(np.int64)), pa.array(_seen_before(code, whose, first))],
+                    ["id", "at", "code", "again"],
                 )
 
     return run
@@ -156,16 +166,16 @@ def _strip(cut: Callable[[np.ndarray, np.ndarray], Cut]):
 
 
 def later_places(found: DataFrame) -> DataFrame:
-    """The rows of ``found (id, at, code)`` whose code also stands at an earlier
-    place, by id and position. Frequent codes, of which there are fewer than
-    ``FREQUENT``, are sent to all tasks; no other has enough rows to slow a task."""
-    place = F.struct("id", "at")
-    origins = staged(found.groupBy("code").agg(F.min(place).alias("origin"), F.max(place).alias("latest"), F.count("*").alias("places"))
-                     .where("origin < latest").select("code", "origin", "places"), "run-origins")
+    """The rows of ``found (id, at, code, again)`` whose code also stands in a text
+    of lower id, or earlier in their own, which ``again`` tells. Frequent codes, of
+    which there are fewer than ``FREQUENT``, are sent to all tasks; no other has
+    enough rows to slow a task."""
+    origins = staged(found.groupBy("code").agg(F.min("id").alias("origin"), F.max("id").alias("latest"), F.max("again").alias("twice"), F.count("*").alias("places"))
+                     .where("origin < latest or twice").select("code", "origin", "places"), "run-origins")
     frequent = F.col("places") * FREQUENT > found.count()
     looked_up = found.join(F.broadcast(origins.where(frequent).select("code", "origin")), "code", "left")
     rare = looked_up.where("origin is null").drop("origin").join(origins.where(~frequent).select("code", "origin"), "code")
-    return looked_up.where("origin is not null").unionByName(rare).where(place != F.col("origin")).drop("origin")
+    return looked_up.where("origin is not null").unionByName(rare).where("id <> origin or again").select("id", "at", "code")
 
 
 def remove_repeats(docs: DataFrame, cut: Callable[[np.ndarray, np.ndarray], Cut], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -180,7 +190,7 @@ def remove_repeats(docs: DataFrame, cut: Callable[[np.ndarray, np.ndarray], Cut]
     one document, so its copies don't remove each other. Other columns are
     ignored."""
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    found = staged(rows.where("id is not null and text is not null").mapInArrow(_find(cut), "id long, at int, code long"), "runs")
+    found = staged(rows.where("id is not null and text is not null").mapInArrow(_find(cut), "id long, at int, code long, again boolean"), "runs")
     mark = F.col("code").bitwiseXOR(F.col("at").cast("long"))
     repeated = later_places(found).groupBy("id").agg(F.collect_set(mark).alias("repeated"))
     return (
