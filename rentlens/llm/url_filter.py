@@ -2,19 +2,21 @@
 
 A curated rule names a host and the beginning of a path. URLs that no such rule
 covers are judged by association rules: FP-growth finds combinations of URL
-tokens (host parts, path parts, parameters) that labelled bad pages share. Rules
-that a shorter rule makes needless go. The rest are indexed by their rarest
+tokens (host parts, path parts, parameters) that many bad pages share, and those
+that few good pages have become rules. Rules that a shorter rule makes needless go. The rest are indexed by their rarest
 token, so a URL meets only rules whose rarest token it has.
 """
 
 from __future__ import annotations
 
+import math
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.llm.staging import staged
 from rentlens.operators.relational import checked_broadcast
 
 #: Verdict, host and beginning of the path.
@@ -25,9 +27,9 @@ CURATED = [
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 ]
-#: Bad pages that must have a combination, and their share among all that have it.
-LEAST_PAGES, LEAST_CONFIDENCE = 20, 0.8
-BAD = "is bad"
+#: A combination needs this many bad pages, this share of all bad pages, and this
+#: share of bad ones among all pages that have it.
+LEAST_PAGES, LEAST_SHARE, LEAST_CONFIDENCE = 20, 0.005, 0.8
 
 
 def url_parts(url) -> tuple:
@@ -47,34 +49,55 @@ def url_tokens(url):
     ))
 
 
-def mine_rules(labelled: DataFrame, least_pages: int = LEAST_PAGES, least_confidence: float = LEAST_CONFIDENCE) -> DataFrame:
+def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row of ``urls (tokens, ...)`` with each ``rule`` of ``rules (rarest, all,
+    ...)`` all of whose tokens it has."""
+    index = rules.groupBy("rarest").agg(F.collect_list(F.struct(*[c for c in rules.columns if c != "rarest"])).alias("rules"))
+    return (urls.withColumn("rarest", F.explode("tokens")).join(checked_broadcast(index, 10_000), "rarest")
+            .select(*urls.columns, F.explode("rules").alias("rule")).where(F.size(F.array_except("rule.all", "tokens")) == 0))
+
+
+def mine_rules(labelled: DataFrame, least_pages: int = LEAST_PAGES, least_confidence: float = LEAST_CONFIDENCE,
+               least_share: float = LEAST_SHARE) -> DataFrame:
     """Token combinations that mean a bad page, from ``labelled (url, bad)``:
-    ``tokens, confidence, pages`` and ``rarest``, the token to find a rule by."""
-    pages = labelled.where("url is not null and bad is not null").select(url_tokens(F.col("url")).alias("tokens"), F.col("bad").cast("boolean").alias("bad"))
-    total = pages.count()
-    spark = labelled.sparkSession
-    if total < least_pages:
-        return spark.createDataFrame([], "tokens array<string>, confidence double, pages double, rarest string")
-    baskets = pages.select(F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=least_pages / total, minConfidence=least_confidence).fit(baskets)
-    rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD))).select(
-        F.array_sort("antecedent").alias("tokens"), "confidence", (F.col("support") * total).alias("pages"))
-    single = model.freqItemsets.where("size(items) = 1").select(F.col("items")[0].alias("token"), "freq")
+    ``tokens, confidence, pages`` (that have them, good or bad) and ``rarest``, the
+    token to find a rule by. Only bad pages are mined, and combinations must have a
+    share of them, so their number doesn't grow with the corpus. Rows without URL or
+    label are ignored, repeated rows count each; too few bad pages give no rules."""
+    pages = staged(labelled.where("url is not null and bad is not null").select(url_tokens(F.col("url")).alias("tokens"), F.col("bad").cast("boolean").alias("bad")), "url-tokens")
+    bad = pages.where("bad").select("tokens")
+    total = bad.count()
+    least = max(least_pages, math.ceil(least_share * total))
+    if total < least:
+        return labelled.sparkSession.createDataFrame([], "tokens array<string>, confidence double, pages long, rarest string")
+    model = FPGrowth(itemsCol="tokens", minSupport=(least - 0.5) / total).fit(bad)
+    shared = staged(model.freqItemsets.select(F.array_sort("items").alias("all"), "freq"), "shared-tokens")
+    single = shared.where("size(all) = 1").select(F.col("all")[0].alias("token"), F.col("freq").alias("of_token"))
+    rarest = (shared.select("all", F.explode("all").alias("token")).join(single, "token")
+              .groupBy("all").agg(F.min(F.struct("of_token", "token"))["token"].alias("rarest")))
+    held = _matches(pages.select("tokens"), shared.join(rarest, "all")).groupBy("rule").agg(F.count("*").alias("pages"))
+    rules = staged(held.select(F.col("rule.all").alias("tokens"), (F.col("rule.freq") / F.col("pages")).alias("confidence"), "pages")
+                   .where(F.col("confidence") >= least_confidence), "url-rules")
     # A rule with a subset of the tokens and no less confidence covers all its pages.
-    subsets = rules.select("tokens", "confidence", "pages", F.explode("tokens").alias("without")).withColumn(
-        "shorter", F.array_remove("tokens", F.col("without")))
+    subsets = rules.select("tokens", "confidence", F.explode("tokens").alias("without")).withColumn("shorter", F.array_remove("tokens", F.col("without")))
     needless = subsets.join(rules.select(F.col("tokens").alias("shorter"), F.col("confidence").alias("as_sure")), "shorter").where("as_sure >= confidence")
-    kept = rules.join(needless.select("tokens").distinct(), "tokens", "left_anti")
-    rarest = (kept.select("tokens", F.explode("tokens").alias("token")).join(single, "token")
-              .groupBy("tokens").agg(F.min(F.struct("freq", "token")).alias("least")))
-    return kept.join(rarest, "tokens").select("tokens", "confidence", "pages", F.col("least.token").alias("rarest"))
+    return (rules.join(needless.select("tokens").distinct(), "tokens", "left_anti").join(rarest.withColumnRenamed("all", "tokens"), "tokens")
+            .select("tokens", "confidence", "pages", "rarest"))
+
+
+def broken_text(html):
+    """Whether the visible text of an HTML column has runs of three symbols, as
+    spam and badly converted pages do; null for a null."""
+    shown = F.regexp_replace(html, r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)", "")
+    return shown.rlike(r"(?:^|>)[^<>]*[#*$%|]{3}")
 
 
 def judge_urls(pages: DataFrame, mined: DataFrame, curated: list[tuple[str, str, str]] = CURATED, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """A verdict for every row of ``pages``: ``id_col``, ``host``, ``path``,
     ``rule`` (the longest curated rule that fits, else null), ``verdict``
     (``allow`` or ``block``) and ``reason``, the tokens of the surest mined rule
-    that blocks a URL without curated rule. A null or malformed URL has no host
+    that blocks a URL without curated rule; of equally sure ones, the last in
+    order. Repeated rows each get a verdict, an empty table gives none. A null or malformed URL has no host
     or tokens and is allowed."""
     url = F.col(url_col)
     host, path = url_parts(url)
@@ -84,11 +107,10 @@ def judge_urls(pages: DataFrame, mined: DataFrame, curated: list[tuple[str, str,
         fits = ((F.col("host") == name) | F.col("host").endswith("." + name)) & F.col("path").startswith(start)
         rule, verdict = F.when(fits, F.lit(name + start)).otherwise(rule), F.when(fits, F.lit(kind)).otherwise(verdict)
     rows = rows.select("*", rule.alias("rule"), verdict.alias("curated"))
-    index = checked_broadcast(mined.groupBy("rarest").agg(F.collect_list(F.struct("confidence", F.col("tokens").alias("all"))).alias("rules")), 10_000)
     # URLs with the same tokens share one search.
     kinds = rows.where("rule is null").select("tokens").distinct()
-    hits = (kinds.select("tokens", F.explode("tokens").alias("rarest")).join(index, "rarest").select("tokens", F.explode("rules").alias("r"))
-            .where(F.size(F.array_except("r.all", "tokens")) == 0).groupBy("tokens").agg(F.max("r").alias("r")).select("tokens", F.col("r.all").alias("reason")))
+    hits = (_matches(kinds, mined.select("rarest", "confidence", F.col("tokens").alias("all"))).groupBy("tokens")
+            .agg(F.max(F.struct("rule.confidence", "rule.all"))["all"].alias("reason")))
     reason = F.when(F.col("rule").isNull(), F.col("reason"))
     return rows.join(hits, "tokens", "left").select(
         id_col, "host", "path", "rule",
@@ -96,8 +118,7 @@ def judge_urls(pages: DataFrame, mined: DataFrame, curated: list[tuple[str, str,
 
 
 def page_verdicts(spark, base_dir: str) -> DataFrame:
-    """A verdict on every URL of ``pages``. Pages share their ids with the
-    labelled documents; those of low quality or toxic ones are bad."""
-    pages = spark.read.parquet(f"{base_dir}/pages.parquet").select("page_id", "url")
-    labels = spark.read.parquet(f"{base_dir}/labels.parquet").select(F.col("doc_id").alias("page_id"), F.expr("toxic = 1 or quality = 0").alias("bad"))
-    return judge_urls(pages, mine_rules(pages.join(labels, "page_id")))
+    """A verdict on every URL of ``pages``. Rules are mined from the pages
+    themselves: those with broken text are bad."""
+    pages = spark.read.parquet(f"{base_dir}/pages.parquet")
+    return judge_urls(pages, mine_rules(pages.select("url", broken_text(F.col("html")).alias("bad"))))

@@ -6,6 +6,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -286,6 +287,32 @@ def test_urls_meet_curated_rules_then_mined_ones(spark):
     assert (found[1]["host"], found[1]["path"], found[5]["host"]) == ("a.example.org", "/es/x", "")
 
 
+def test_mined_url_rules_equal_brute_force(spark):
+    rng = random.Random(2)
+    urls = [(f"http://{rng.choice('ab')}.{rng.choice('cde')}/{rng.choice('fgh')}/{rng.choice('ij')}?k={rng.choice('lm')}", None) for _ in range(300)]
+    urls = [(u, ("a.c" in u and "/f" in u) or ("/g/i" in u and rng.random() < 0.9) or rng.random() < 0.1) for u, _ in urls]
+    urls += [(None, True), ("http://a.c/f", None), *urls[:20]]
+    docs = spark.createDataFrame(urls, "url string, bad boolean")
+    pages = [(frozenset(r["t"]), r["bad"]) for r in docs.dropna().select(url_filter.url_tokens(F.col("url")).alias("t"), "bad").collect()]
+    sure = {}
+    for combination in {frozenset(c) for t, _ in pages for n in range(1, len(t) + 1) for c in combinations(sorted(t), n)}:
+        held = [bad for t, bad in pages if combination <= t]
+        if sum(held) >= 8 and sum(held) / len(held) >= 0.7:
+            sure[combination] = (sum(held) / len(held), len(held))
+    expected = {c: v for c, v in sure.items() if not any(sure.get(c - {t}, (0,))[0] >= v[0] for t in c)}
+    mined = url_filter.mine_rules(docs, 8, 0.7, 0.01).collect()
+    assert {frozenset(r["tokens"]): (r["confidence"], r["pages"]) for r in mined} == expected and len(expected) > 1
+    assert all(r["rarest"] in r["tokens"] for r in mined)
+    nothing = url_filter.mine_rules(docs.where("false"))
+    assert nothing.count() == 0 and url_filter.judge_urls(docs.where("false").withColumn("page_id", F.lit(1)), nothing).count() == 0
+
+
+def test_broken_text_is_seen_in_the_shown_part_only(spark):
+    rows = [("<p>win%%% big</p>", True), ("<script>a = '###'</script><p>fine</p>", False), ("<!-- *** --><a href='###'>fine", False), ("plain ***", True), ("<script>###", False), ("", False), (None, None)]
+    found = spark.createDataFrame(rows, "html string, expected boolean").select(url_filter.broken_text(F.col("html")).alias("bad"), "expected").collect()
+    assert [r["bad"] for r in found] == [r["expected"] for r in found]
+
+
 def test_pipeline_stages_pass_documents_on(spark, tmp_path):
     import corpus_pipeline
 
