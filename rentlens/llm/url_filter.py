@@ -16,7 +16,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.llm.staging import staged
+from rentlens.llm.staging import in_sample, staged
 from rentlens.operators.relational import checked_broadcast
 
 #: Verdict, host and beginning of the path.
@@ -57,6 +57,14 @@ def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
             .select(*urls.columns, F.explode("rules").alias("rule")).where(F.size(F.array_except("rule.all", "tokens")) == 0))
 
 
+def _sure(rules: DataFrame, good: DataFrame, least_confidence: float) -> DataFrame:
+    """Those of ``rules (all, freq, rarest)`` that stay sure enough when the pages
+    ``good (tokens)`` count against them, with ``good`` and ``confidence``."""
+    held = _matches(good, rules).groupBy(F.col("rule.all").alias("all")).agg(F.count("*").alias("good"))
+    return staged(rules.join(held, "all", "left").fillna(0, "good").withColumn("confidence", F.col("freq") / (F.col("freq") + F.col("good")))
+                  .where(F.col("confidence") >= least_confidence), "url-rules")
+
+
 def mine_rules(labelled: DataFrame, least_pages: int = LEAST_PAGES, least_confidence: float = LEAST_CONFIDENCE,
                least_share: float = LEAST_SHARE) -> DataFrame:
     """Token combinations that mean a bad page, from ``labelled (url, bad)``:
@@ -75,14 +83,16 @@ def mine_rules(labelled: DataFrame, least_pages: int = LEAST_PAGES, least_confid
     single = shared.where("size(all) = 1").select(F.col("all")[0].alias("token"), F.col("freq").alias("of_token"))
     rarest = (shared.select("all", F.explode("all").alias("token")).join(single, "token")
               .groupBy("all").agg(F.min(F.struct("of_token", "token"))["token"].alias("rarest")))
-    held = _matches(pages.select("tokens"), shared.join(rarest, "all")).groupBy("rule").agg(F.count("*").alias("pages"))
-    rules = staged(held.select(F.col("rule.all").alias("tokens"), (F.col("rule.freq") / F.col("pages")).alias("confidence"), "pages")
-                   .where(F.col("confidence") >= least_confidence), "url-rules")
+    # What has too many of some good pages has too many of all. As many good pages
+    # as there are bad ones rule most combinations out; the rest meet every page.
+    good = pages.where("not bad").select("tokens")
+    some = good.where(in_sample("tokens", total / max(1, good.count())))
+    likely = _sure(staged(shared.join(rarest, "all"), "url-combinations"), some, least_confidence).drop("good", "confidence")
+    rules = _sure(likely, good, least_confidence).select(F.col("all").alias("tokens"), "confidence", (F.col("freq") + F.col("good")).alias("pages"), "rarest")
     # A rule with a subset of the tokens and no less confidence covers all its pages.
     subsets = rules.select("tokens", "confidence", F.explode("tokens").alias("without")).withColumn("shorter", F.array_remove("tokens", F.col("without")))
     needless = subsets.join(rules.select(F.col("tokens").alias("shorter"), F.col("confidence").alias("as_sure")), "shorter").where("as_sure >= confidence")
-    return (rules.join(needless.select("tokens").distinct(), "tokens", "left_anti").join(rarest.withColumnRenamed("all", "tokens"), "tokens")
-            .select("tokens", "confidence", "pages", "rarest"))
+    return rules.join(needless.select("tokens").distinct(), "tokens", "left_anti")
 
 
 def broken_text(html):
