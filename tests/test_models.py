@@ -99,3 +99,16 @@ def test_forest_prefix_and_planted_signal(spark):
     assert acc > max(y.mean(), 1 - y.mean())
     again = M.probability_of_yes(M.random_forest(40, "all", seed=3, max_depth=6).fit(coded), coded)
     assert sorted(scored.collect()) == sorted(again.collect())
+
+
+def test_forests_are_grown_in_groves(spark, monkeypatch):
+    """Made-up rows; no grove draws the same samples as another."""
+    monkeypatch.setattr(M, "GROVE_TREES", 4)
+    df, _, _, _ = _planted(spark, n=300)
+    train = df.filter(F.col("x").isNotNull() & (F.col("level") != "zzz"))
+    coded = M.forest_rows(DesignEncoder.fit(train, ["x", "level"], ["level"]).ordered_codes(train, ["id", "label"]))
+    estimator = M.random_forest(10, "all", seed=3, max_depth=6)
+    forest, again = M.fit_forest(estimator, coded), M.fit_forest(estimator, coded)
+    assert forest.getNumTrees == 10 and len({t.toDebugString.split("\n", 1)[1] for t in forest.trees}) == 10
+    assert forest.toDebugString.split("\n", 1)[1] == again.toDebugString.split("\n", 1)[1]
+    assert estimator.getMaxMemoryInMB() <= 64
