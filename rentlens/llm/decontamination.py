@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.llm.staging import in_sample
+from rentlens.llm.staging import staged
 from rentlens.llm.tokens import FOLDED, IS_LETTER, CodeIndex, firsts, run_codes, runs, seeds, text_blocks
 
 #: Words of a passage, and from one passage's start to the next.
@@ -30,8 +30,6 @@ RANK, EXTRA = 128, 16
 #: Words in more than this share of all documents carry no weight, unless they
 #: are among an item's ``RAREST`` words.
 MAX_SHARE, RAREST = 0.01, 6
-#: Documents (by a hash of the id) whose passages help to fit the latent space.
-FIT_DOCUMENTS = 2000
 #: Items searched in one pass; more items take more passes. Their vocabulary,
 #: some 50 MB of latent places, is all that goes through one machine.
 ITEMS = 2000
@@ -124,34 +122,59 @@ def _document_frequency(index: CodeIndex):
     return run
 
 
-def _sketch_range(items: Items, basis: np.ndarray):
-    """Sum of a (a' basis) over passages a: one step of subspace iteration."""
+def _pair_weights(items: Items, passage: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How much each pair of words, given by their places in the vocabulary, weighs
+    in the passages: the entries other than 0 of a' a, summed over passages a of
+    length 1."""
+    if not len(place):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    weight = items.idf[place]
+    begin = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1]])
+    size, squared = np.diff(np.r_[begin, len(place)]), np.add.reduceat(weight**2, begin)
+    of = np.repeat(np.arange(len(begin)), size)
+    one = np.repeat(np.arange(len(place)), size[of])
+    other = np.arange(len(one)) - np.repeat(np.cumsum(size[of]) - size[of], size[of]) + begin[of[one]]
+    pairs, at = np.unique(place[one] * np.int64(len(items.idf)) + place[other], return_inverse=True)
+    return *np.divmod(pairs, len(items.idf)), np.bincount(at, weight[one] * weight[other] / squared[of[one]])
 
+
+def _passage_pairs(items: Items):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(basis.shape)
         for batch in batches:
             for _, raw, offsets in text_blocks(batch["text"]):
-                total += _gram(items, *_passages(items, *_words(raw, offsets))[1:], basis)
-        some = np.flatnonzero(total.any(1))
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(list(total[some]), pa.list_(pa.float64()))], ["word", "row"])
+                found = _pair_weights(items, *_passages(items, *_words(raw, offsets))[1:])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["word", "other", "weight"])
 
     return run
 
 
-def _gram(items: Items, passage: np.ndarray, place: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    out = np.zeros(basis.shape)
-    if len(place):
-        weight = items.idf[place][:, None]
-        begin = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1]])
-        norm = np.sqrt(np.add.reduceat(weight**2, begin))
-        latent = np.add.reduceat(weight * basis[place], begin) / norm**2
-        np.add.at(out, place, weight * latent[passage])
+def _times(word: np.ndarray, other: np.ndarray, weight: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The matrix with these entries times ``basis``."""
+    out, order = np.zeros(basis.shape), np.argsort(word, kind="stable")
+    for at in range(0, len(order), 1 << 16):
+        some = order[at : at + (1 << 16)]
+        begin = np.flatnonzero(np.r_[True, word[some][1:] != word[some][:-1]])
+        out[word[some][begin]] += np.add.reduceat(weight[some][:, None] * basis[other[some]], begin)
     return out
 
 
+def _image(basis: np.ndarray):
+    """The rows of a matrix, given by its entries, times ``basis``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(basis.shape)
+        for batch in batches:
+            total += _times(*(batch[c].to_numpy() for c in ("word", "other", "weight")), basis)
+        some = np.flatnonzero(total.any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(list(total[some]), pa.list_(pa.float64()))], ["word", "row"])
+
+    return run
+
+
 def fit_items(docs: DataFrame, benchmark: DataFrame) -> Items:
     """Place ``benchmark (item_id, text[, answer])`` in a latent space fitted on
-    its own passages and those of about ``FIT_DOCUMENTS`` of ``docs (id, text)``."""
+    its own passages and those of all ``docs (id, text)``. The texts are read once
+    for it: the weights of word pairs stand for all passages from then on."""
     rows = benchmark.where("text is not null").collect()
     words = [_text_words(r["text"]) for r in rows]
     named = "answer" in benchmark.columns
@@ -172,17 +195,17 @@ def fit_items(docs: DataFrame, benchmark: DataFrame) -> Items:
         weighted[at[np.argsort(seen[at], kind="stable")[:RAREST]]] = True
     items.idf = np.where(weighted, np.log((total + 1) / (seen + 1)) + 0.1, 0.0)
 
-    sample = docs.where(in_sample("id", FIT_DOCUMENTS / total))
+    pairs = staged(docs.mapInArrow(_passage_pairs(items), "word long, other long, weight double").groupBy("word", "other").agg(F.sum("weight").alias("weight")), "pairs")
     own = np.concatenate([np.full(len(w), i) for i, w in enumerate(parts)])
     hit, at = items.index.find(np.concatenate(parts))
     hit, at = hit[items.idf[at] > 0], at[items.idf[at] > 0]
-    _, own = np.unique(own[hit], return_inverse=True)
+    own = _pair_weights(items, own[hit], at)
     rank = min(RANK + EXTRA, size)
     basis = (seeds(size * rank, 31).reshape(size, rank) / 2.0**63 - 1).astype(float)
     for _ in range(2):
         basis = np.linalg.qr(basis)[0]
-        image = _gram(items, own, at, basis)
-        sums = (sample.mapInArrow(_sketch_range(items, basis), "word long, row array<double>").groupBy("word")
+        image = _times(*own, basis)
+        sums = (pairs.mapInArrow(_image(basis), "word long, row array<double>").groupBy("word")
                 .agg(F.array(*[F.sum(F.col("row")[i]) for i in range(basis.shape[1])]).alias("row")).toArrow())
         if sums.num_rows:
             image[sums["word"].to_numpy()] += sums["row"].combine_chunks().flatten().to_numpy().reshape(sums.num_rows, -1)

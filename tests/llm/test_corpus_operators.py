@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rentlens.llm import decontamination, language_id, mixing, near_duplicates, quality, repeats, sharding, toxicity, url_filter
 from rentlens.llm.components import connected_components
+from rentlens.llm.staging import in_sample
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -241,6 +242,36 @@ def test_leaks_are_found_copied_and_paraphrased(spark):
     assert decontamination.benchmark_leaks(frame, benchmark.limit(0)).count() == 0
 
 
+def test_latent_space_is_fitted_on_all_documents(spark):
+    """Every text holds two of the items' words. Other pairs in half of the texts,
+    with each word as frequent as before, must change how alike the items are."""
+    known = sorted({w for seed in range(40) for w in words(seed, 40) if len(w) > 4})[:200]
+    benchmark = spark.createDataFrame([(i, " ".join(known[i::20])) for i in range(20)], "item_id long, text string")
+    half = {r["id"] for r in spark.range(4000).where(~in_sample("id", 0.5)).collect()}
+    second = {i: known[(7 * i + i // 200) % 200] for i in range(4000)}
+    turned = second | dict(zip(sorted(half), [second[i] for i in sorted(half, reverse=True)]))
+
+    def alike(others: dict[int, str]) -> np.ndarray:
+        docs = spark.createDataFrame([(i, f"{known[i % 200]} {w}") for i, w in others.items()], "id long, text string")
+        vectors = decontamination.fit_items(docs, benchmark).vectors
+        return vectors @ vectors.T
+
+    assert np.abs(alike(second) - alike(turned)).max() > 0.01
+
+
+def test_word_pairs_stand_for_passages():
+    rng = np.random.default_rng(3)
+    passage, place = np.repeat(np.arange(50), 4), rng.integers(0, 30, 200)
+    items = decontamination.Items([], [], [], None, idf=rng.random(30) + 0.1)
+    dense = np.zeros((30, 30))
+    for at in range(50):
+        here = place[passage == at]
+        row = np.bincount(here, items.idf[here], 30)
+        dense += np.outer(row, row) / (items.idf[here] ** 2).sum()
+    basis = rng.random((30, 5))
+    assert np.allclose(decontamination._times(*decontamination._pair_weights(items, passage, place), basis), dense @ basis)
+
+
 def test_leaks_of_items_longer_than_a_passage_are_found(spark):
     items = [(i, " ".join(words(i, n))) for i, n in enumerate([150, 400, 150, 400, 40])]
     changed = items[3][1].split()
