@@ -73,3 +73,15 @@ def test_word_lists_of_any_length(spark):
     counted = lambda terms: [r["good"] for r in X.dictionary_lookup(tokens, lexicon, ["good"], terms).orderBy("id").collect()]
     assert counted(None) == [3, 0, 1]
     assert counted(["w5", "other"]) == [2, 0, 0]
+
+
+def test_vocabulary_counts_terms_without_grouping_by_document(spark):
+    df = spark.createDataFrame([(1, ["a", "b", "a"]), (2, ["a"]), (3, []), (4, None)], "id long, tokens array<string>")
+    vocabulary = X.build_vocabulary(df)
+    assert sorted(map(tuple, vocabulary.collect())) == [("a", 3, 2), ("b", 1, 1)]
+    assert X.top_term_list(df, max_terms=1) == ["a"]
+    matrix = X.document_term_matrix(df, ["a", "c"])
+    assert sorted(map(tuple, matrix.collect())) == [(1, "a", 2), (2, "a", 1)]
+    assert X.document_term_matrix(df, []).count() == 0
+    plan = lambda frame: frame._jdf.queryExecution().optimizedPlan().toString()
+    assert plan(vocabulary).count("Aggregate [") == 1 and "Aggregate [" not in plan(matrix)
