@@ -5,6 +5,7 @@ beating the base rate on a planted signal."""
 from __future__ import annotations
 
 import math
+import threading
 
 import numpy as np
 import pytest
@@ -101,6 +102,11 @@ def test_forest_prefix_and_planted_signal(spark):
     assert sorted(scored.collect()) == sorted(again.collect())
 
 
+def test_fits_run_side_by_side_in_order():
+    both = threading.Barrier(2, timeout=30)
+    assert M.side_by_side(lambda value: (both.wait(), value)[1], [3, 1], 2) == [3, 1]
+
+
 def test_forests_are_grown_in_groves(spark, monkeypatch):
     """Made-up rows; no grove draws the same samples as another."""
     monkeypatch.setattr(M, "GROVE_TREES", 4)
