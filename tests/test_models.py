@@ -102,6 +102,10 @@ def test_forest_prefix_and_planted_signal(spark):
     assert sorted(scored.collect()) == sorted(again.collect())
 
 
+def test_training_tables_use_more_than_a_few_cores(spark):
+    assert M.sized(spark.range(400_000, numPartitions=16)).rdd.getNumPartitions() == 8
+
+
 def test_fits_run_side_by_side_in_order():
     both = threading.Barrier(2, timeout=30)
     assert M.side_by_side(lambda value: (both.wait(), value)[1], [3, 1], 2) == [3, 1]
