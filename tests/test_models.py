@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import math
 import threading
+import weakref
 
 import numpy as np
 import pytest
@@ -122,3 +123,26 @@ def test_forests_are_grown_in_groves(spark, monkeypatch):
     assert forest.getNumTrees == 10 and len({t.toDebugString.split("\n", 1)[1] for t in forest.trees}) == 10
     assert forest.toDebugString.split("\n", 1)[1] == again.toDebugString.split("\n", 1)[1]
     assert estimator.getMaxMemoryInMB() <= 64
+
+
+def test_groves_vote_and_are_let_go(spark, monkeypatch):
+    """Made-up rows, one of them twice; the votes equal those of the whole forest."""
+    monkeypatch.setattr(M, "GROVE_TREES", 4)
+    df, _, _, _ = _planted(spark, n=300)
+    train = df.filter(F.col("x").isNotNull() & (F.col("level") != "zzz"))
+    coded = M.forest_rows(DesignEncoder.fit(train, ["x", "level"], ["level"]).ordered_codes(train, ["id", "label"]))
+    estimator, twice = M.random_forest(10, "all", seed=3, max_depth=6), coded.union(coded.limit(1))
+    expected = M.forest_prefix_scores(M.fit_forest(estimator, coded), [3, 8, 10], twice)
+    alive, most, vote = weakref.WeakSet(), [], M.Ballot.vote
+
+    def watched(ballot, begin, grove):
+        alive.add(grove)
+        most.append(len(alive))
+        vote(ballot, begin, grove)
+
+    monkeypatch.setattr(M.Ballot, "vote", watched)
+    monkeypatch.setattr(M, "side_by_side", lambda fit, values, _: [fit(value) for value in values])
+    found = M.forest_scores(estimator, coded, [3, 8, 10], twice)
+    rows = lambda df: sorted(map(tuple, df.select("id", "yes_3", "yes_8", "yes_10").collect()))
+    assert np.array(rows(found)) == pytest.approx(np.array(rows(expected)))
+    assert len(most) == 3 and max(most) == 1
