@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from rentlens.operators import models
 from rentlens.operators.encoding import DesignEncoder
 from rentlens.plans import alternatives, ensembles, features, modeling
 from rentlens.plans.saved_models import load_model, save_model
@@ -64,6 +65,18 @@ def test_saved_forest_scores_every_complete_listing(spark, folder, tmp_path, mon
     assert set(first) == {r["id"] for r in table.select("id").collect()}
 
 
+def test_saved_forest_is_scored_grove_by_grove(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "GROVE_TREES", 4)
+    save_model(spark, f"{tmp_path}/model", *ensembles.final_forest(spark, folder, 10))
+    saved, new = load_model(spark, f"{tmp_path}/model", folder), scoring_listings(spark, folder)
+    voted, vote = [], models.Ballot.vote
+    monkeypatch.setattr(models.Ballot, "vote", lambda ballot, begin, grove: (voted.append((begin, grove.getNumTrees)), vote(ballot, begin, grove)))
+    every = {r["id"]: r["probability"] for r in saved.probabilities(new).collect()}
+    assert sorted(voted) == [(0, 4), (4, 4), (8, 2)]
+    one = next(i for i, p in every.items() if p is not None)
+    assert [r["probability"] for r in saved.probabilities(new.where(f"id = {one}")).collect()] == [every[one]]
+
+
 def test_forest_sweeps_count_every_complete_row(spark, folder):
     table = features.features_full(spark, folder)
     expected = complete_rows(spark, folder, features.FULL_FEATURES, table)
