@@ -77,6 +77,18 @@ def test_saved_forest_is_scored_grove_by_grove(spark, folder, tmp_path, monkeypa
     assert [r["probability"] for r in saved.probabilities(new.where(f"id = {one}")).collect()] == [every[one]]
 
 
+def test_published_forest_is_never_loaded_whole(spark, folder, monkeypatch):
+    monkeypatch.setattr(models, "GROVE_TREES", 4)
+    monkeypatch.setattr(ensembles.final_forest, "__defaults__", (6,))
+    voted, vote = [], models.Ballot.vote
+    monkeypatch.setattr(models.Ballot, "vote", lambda ballot, begin, grove: (voted.append(grove.getNumTrees), vote(ballot, begin, grove)))
+    rows = ensembles.publish_rating_models(spark, folder).collect()
+    ids = {name: sorted(r["id"] for r in rows if r["model"] == name) for name in ("logistic", "forest")}
+    assert ids["logistic"] == ids["forest"] == sorted(r["id"] for r in scoring_listings(spark, folder).select("id").collect())
+    assert all(r["probability"] is None or 0 <= r["probability"] <= 1 for r in rows)
+    assert sorted(voted) == [2, 4]
+
+
 def test_forest_sweeps_count_every_complete_row(spark, folder):
     table = features.features_full(spark, folder)
     expected = complete_rows(spark, folder, features.FULL_FEATURES, table)
