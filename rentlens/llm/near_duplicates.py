@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.llm.components import connected_components
@@ -39,6 +39,7 @@ REGISTERS = BANDS * ROWS
 STEP = 1.001
 #: Nats by which the threshold similarity may be less likely than the best one.
 DOUBT = 16.0
+SIGNED = "id long, size long, hi long, lo long, sketch binary"
 
 _FACTORS = (seeds(REGISTERS, 101) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (seeds(REGISTERS, 103) >> np.uint64(32)).astype(np.uint32)
@@ -231,6 +232,20 @@ def bypassing_links(compared: DataFrame, roots: DataFrame, percent: int) -> Data
     return loose.union(every).repartition("b", "i", "j").groupBy("b", "i", "j").applyInArrow(_bypass(percent), "a long, b long")
 
 
+def _buckets(bands: int) -> Column:
+    """The buckets of a ``sketch``, one for each of its first ``bands`` bands."""
+    return F.array(*[F.xxhash64(F.expr(f"substring(sketch, {1 + 2 * ROWS * i}, {2 * ROWS})"), F.lit(i)) for i in range(bands)])
+
+
+def shared_buckets(texts: DataFrame, width: int = 5, bands: int = 8) -> DataFrame:
+    """``id, bucket`` for every bucket that different ids of ``texts (id, text)``
+    share. Texts whose sets of ``width``-word shingles overlap by 80 % share one of 8
+    with 98 % certainty; pairs are not confirmed."""
+    signed = texts.mapInArrow(_sign(width), SIGNED).where("size > 0 and id is not null")
+    banded = staged(signed.select("id", F.explode(_buckets(bands)).alias("bucket")).distinct(), "buckets")
+    return banded.join(banded.groupBy("bucket").count().where("count > 1").select("bucket"), "bucket").select("id", "bucket")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose sets of ``width``-word shingles overlap by at
     least ``percent`` of their union, directly or through others.
@@ -244,14 +259,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     gives an empty result, and other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = staged(texts.mapInArrow(_sign(width), "id long, size long, hi long, lo long, sketch binary"), "signatures")
+    signed = staged(texts.mapInArrow(_sign(width), SIGNED), "signatures")
     sets = staged(
         signed.where("size > 0 and id is not null").groupBy("hi", "lo")
         .agg(F.min("id").alias("node"), F.first("size").alias("size"), F.first("sketch").alias("sketch")),
         "sets",
     )
-    band = F.array(*[F.xxhash64(F.expr(f"substring(sketch, {1 + 2 * ROWS * i}, {2 * ROWS})"), F.lit(i)) for i in range(BANDS)])
-    banded = sets.select("node", F.explode(band).alias("bucket"))
+    banded = sets.select("node", F.explode(_buckets(BANDS)).alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = staged(banded.join(shared, "bucket"), "members")
     # The set that meets most others is the likeliest origin of its copies.

@@ -228,6 +228,30 @@ def test_copies_stay_together_where_all_texts_have_them(spark, copies):
     assert len(split) <= 16
 
 
+def test_near_copies_share_a_shard(spark):
+    """Made-up families of five texts that differ in a word or two."""
+    rows = []
+    for family in range(200):
+        for copy in range(5):
+            text = words(family, 80)
+            text[copy * 9 : copy * 9 + 1 + copy % 2] = [f"edit{copy}"]
+            rows.append((family * 5 + copy, " ".join(text)))
+    plan = sharding.shard_plan(spark.createDataFrame(rows, "doc_id long, text string"), 8).collect()
+    assert set(Counter(r["shard"] for r in plan).values()) == {125}
+    homes = Counter(family for family, _ in {(r["doc_id"] // 5, r["shard"]) for r in plan})
+    assert sum(n > 1 for n in homes.values()) <= 16
+
+
+def test_groups_follow_their_links_to_a_common_shard(spark):
+    """Linked groups that start apart: only propagation brings them together."""
+    ties = spark.range(4000).selectExpr("id as hub", "id div 4 as bucket")
+    groups = spark.range(4000).selectExpr("id as hub", "1L as n", "id div 4 as family", "cast(pmod(hash(id), 8) as int) as shard")
+    after = sharding._propagated(groups, ties, 8).collect()
+    split = lambda rows: sum(n > 1 for n in Counter(f for f, _ in {(r["family"], r["shard"]) for r in rows}).values())
+    assert len(after) == 4000 and split(groups.collect()) > 900 and split(after) < 100
+    assert max(Counter(r["shard"] for r in after).values()) < 650
+
+
 def test_leaks_are_found_copied_and_paraphrased(spark):
     items = [(i, " ".join(words(i, 40))) for i in range(20)]
     changed = items[3][1].split()
