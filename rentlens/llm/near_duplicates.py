@@ -70,11 +70,11 @@ def _place(owner: np.ndarray) -> np.ndarray:
     return at - np.maximum.accumulate(np.where(np.r_[True, owner[1:] != owner[:-1]], at, 0))
 
 
-def registers(shingles: np.ndarray, begin: np.ndarray) -> np.ndarray:
-    """SetSketch registers (sets x REGISTERS) of sets that start at ``begin``."""
+def registers(shingles: np.ndarray, begin: np.ndarray, count: int = REGISTERS) -> np.ndarray:
+    """The first ``count`` SetSketch registers (sets x count) of sets that start at ``begin``."""
     x = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.empty((len(begin), REGISTERS), np.uint32)
-    for i in range(REGISTERS):
+    least = np.empty((len(begin), count), np.uint32)
+    for i in range(count):
         h = x * _FACTORS[i] + _SHIFTS[i]
         h ^= h >> np.uint32(15)
         least[:, i] = np.minimum.reduceat(h * np.uint32(0x2C1B3C6D), begin)
@@ -83,7 +83,7 @@ def registers(shingles: np.ndarray, begin: np.ndarray) -> np.ndarray:
     return np.clip(level, 0, 2**16 - 1).astype(np.uint16)
 
 
-def _sign(width: int):
+def _sign(width: int, count: int = REGISTERS):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
@@ -98,7 +98,7 @@ def _sign(width: int):
                     begin = np.cumsum(np.r_[0, sizes[full][:-1]])
                     hi[full] = np.add.reduceat(mix(shingles), begin)
                     lo[full] = np.add.reduceat(mix(shingles ^ seeds(1, 7)), begin)
-                    for k, row in zip(full, registers(shingles, begin)):
+                    for k, row in zip(full, registers(shingles, begin, count)):
                         sketch[k] = row.tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(first, n), pa.array(sizes), pa.array(hi.view(np.int64)), pa.array(lo.view(np.int64)),
@@ -241,7 +241,7 @@ def shared_buckets(texts: DataFrame, width: int = 5, bands: int = 8) -> DataFram
     """``id, bucket`` for every bucket that different ids of ``texts (id, text)``
     share. Texts whose sets of ``width``-word shingles overlap by 80 % share one of 8
     with 98 % certainty; pairs are not confirmed."""
-    signed = texts.mapInArrow(_sign(width), SIGNED).where("size > 0 and id is not null")
+    signed = texts.mapInArrow(_sign(width, bands * ROWS), SIGNED).where("size > 0 and id is not null")
     banded = staged(signed.select("id", F.explode(_buckets(bands)).alias("bucket")).distinct(), "buckets")
     return banded.join(banded.groupBy("bucket").count().where("count > 1").select("bucket"), "bucket").select("id", "bucket")
 
