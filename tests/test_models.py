@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import math
 import threading
+import time
 import weakref
 
 import numpy as np
@@ -146,3 +147,35 @@ def test_groves_vote_and_are_let_go(spark, monkeypatch):
     rows = lambda df: sorted(map(tuple, df.select("id", "yes_3", "yes_8", "yes_10").collect()))
     assert np.array(rows(found)) == pytest.approx(np.array(rows(expected)))
     assert len(most) == 3 and max(most) == 1
+
+
+def test_trees_at_work_do_not_grow_with_the_rows(spark):
+    class Recorder:
+        """Notes the trees of each fit and how many fits run at a time."""
+
+        numTrees, seed = "trees", "seed"
+        sizes, seeds, running, most, lock = [], set(), 0, 0, threading.Lock()
+
+        def getNumTrees(self):
+            return 40
+
+        def getSeed(self):
+            return 1
+
+        def fit(self, train, params):
+            with self.lock:
+                self.sizes.append(params["trees"])
+                self.seeds.add(params["seed"])
+                self.running += 1
+                self.most = max(self.most, self.running)
+            time.sleep(0.05)
+            with self.lock:
+                self.running -= 1
+
+    rows, recorder = 200_000, Recorder()
+    begins = M.grow_forest(recorder, spark.range(0, rows, 1, 1), lambda begin, _: begin)
+    assert sum(recorder.sizes) == 40 and len(recorder.seeds) == len(recorder.sizes)
+    assert begins == list(range(0, 40, max(recorder.sizes)))
+    assert max(recorder.sizes) * rows <= M.GROVE_ROWS
+    assert recorder.most * max(recorder.sizes) * rows <= M.ROWS_AT_ONCE
+    assert M.grove_trees(8_000) == M.GROVE_TREES and M.grove_trees(10_000_000) == 1
