@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +106,12 @@ def test_neural_net_counts_every_complete_row(spark, folder):
     assert {r["split"]: r["rows"] for r in alternatives.neural_net_hidden_sweep(spark, folder, [2]).collect()} == expected
 
 
+def test_svm_summary_fits_all_its_models_side_by_side(spark, folder, monkeypatch):
+    together, fit = threading.Barrier(3, timeout=60), alternatives._svm_fit
+    monkeypatch.setattr(alternatives, "_svm_fit", lambda rows, cost: (together.wait(), fit(rows, cost))[1])
+    assert len(alternatives.svm_summary(spark, folder, folds=2).first()["fold_accuracy"]) == 2
+
+
 def test_penalty_sweep_has_one_best_point(spark, folder, monkeypatch):
     monkeypatch.setattr(modeling, "LAMBDA_GRID", [0.1, 0.01])
     rows = modeling.lasso_lambda_sweep(spark, folder).collect()

@@ -108,6 +108,13 @@ def test_training_tables_use_more_than_a_few_cores(spark):
     assert M.sized(spark.range(400_000, numPartitions=16)).rdd.getNumPartitions() == 8
 
 
+def test_training_tables_have_no_more_partitions_than_cores_until_these_get_large(spark, monkeypatch):
+    rows = spark.range(2_000_000, numPartitions=40)
+    assert M.sized(rows).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(M, "MOST_ROWS_PER_PARTITION", 100_000)
+    assert M.sized(rows).rdd.getNumPartitions() == 20
+
+
 def test_fits_run_side_by_side_in_order():
     both = threading.Barrier(2, timeout=30)
     assert M.side_by_side(lambda value: (both.wait(), value)[1], [3, 1], 2) == [3, 1]
